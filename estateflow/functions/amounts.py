@@ -129,3 +129,41 @@ def first_integer(c: ColumnLike) -> Column:
 def truncate_to_int(c: ColumnLike) -> Column:
     """A number written as text, truncated toward zero: ``2.5`` is 2."""
     return to_number(c).try_cast("int")
+
+
+def _normalized_amount_text(c: Column) -> Column:
+    return strip_unicode(F.replace(F.replace(c, F.lit(RUPEE), F.lit("")), F.lit(","), F.lit("")))
+
+
+def _amount_from_parts(s: Column, number: Column, unit: Column) -> Column:
+    with_lead = (
+        F.when(unit == "k", _scaled(number, 10**3))
+        .when(unit == "l", _scaled(number, 10**5))
+        .when(unit == "cr", _scaled(number, 10**7))
+        .otherwise(number.try_cast("double"))
+    )
+    return F.when(s.rlike("^[0-9.]"), finite(with_lead)).otherwise(finite(s.try_cast("double")))
+
+
+def with_amounts(df, sources: dict[str, Column], keep_null: dict[str, Column] | None = None):
+    """Add one :func:`parse_amount` column per source expression, in three
+    projections (normalise, extract, value).
+
+    Each stage's columns are used several times by the next, so Catalyst keeps
+    the stages apart and every regular expression runs once per row; a single
+    nested expression would repeat them in every branch. ``keep_null`` gives
+    conditions under which a result must be NULL.
+    """
+    tmp = {n: (f"_amt_s_{n}", f"_amt_n_{n}", f"_amt_u_{n}") for n in sources}
+    staged = df.withColumns({tmp[n][0]: _normalized_amount_text(c) for n, c in sources.items()})
+    staged = staged.withColumns({
+        **{tmp[n][1]: F.regexp_extract(F.col(tmp[n][0]), _LEADING_AMOUNT, 1) for n in sources},
+        **{tmp[n][2]: F.lower(F.regexp_extract(F.col(tmp[n][0]), _LEADING_AMOUNT, 2)) for n in sources},
+    })
+    values = {}
+    for n in sources:
+        v = _amount_from_parts(F.col(tmp[n][0]), F.col(tmp[n][1]), F.col(tmp[n][2]))
+        if keep_null and n in keep_null:
+            v = F.when(~keep_null[n], v)
+        values[n] = v
+    return staged.withColumns(values).drop(*[t for names in tmp.values() for t in names])

@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.operators import nested
-from estateflow.plans import bronze, gold, reports, silver, star
+from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, upsert
+from estateflow.sources import files
+from estateflow.streaming import ingest
 from estateflow.session import fresh_run_root
 from estateflow.sources.tables import TableStore, read_input
 
@@ -50,9 +52,7 @@ def silver_properties_frame(spark: SparkSession, source_dir: str, lenient: bool
 def flatten_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat listings (35 scalar and 4 nested fields), also written as JSON."""
     flat = flat_listings(spark, source_dir)
-    from estateflow.sources.files import sink_json
-
-    sink_json(flat, fresh_run_root(spark, "flatten_listings") + "/flat_listings")
+    files.sink_json(flat, fresh_run_root(spark, "flatten_listings") + "/flat_listings")
     return flat
 
 
@@ -283,3 +283,176 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def locality_accessibility(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver_frames(spark, source_dir)
     return reports.locality_accessibility(s["properties"], gold.fact_nearby_places(s["property_nearby_places"]))
+
+
+# ---- history ----------------------------------------------------------------
+
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, "listing_history")
+
+
+def history_filter_city(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
+    """Adverts of one city, also written as CSV with a header."""
+    selected = history.filter_city(listing_history(spark, source_dir), city)
+    files.sink_csv(selected, fresh_run_root(spark, "history_filter_city") + "/selected")
+    return selected
+
+
+def history_clean(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
+    cleaned = history.clean_history(history.filter_city(listing_history(spark, source_dir), city))
+    files.sink_csv(cleaned, fresh_run_root(spark, "history_clean") + "/cleaned")
+    return cleaned
+
+
+def history_listings(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
+    out = history.history_listings(listing_history(spark, source_dir), city)
+    files.sink_csv(out, fresh_run_root(spark, "history_listings") + "/history_listings")
+    return out
+
+
+def history_locality_trend(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
+    return reports.history_locality_trend(history.history_listings(listing_history(spark, source_dir), city))
+
+
+def load_history_files(spark: SparkSession, source_dir: str, pattern: str = ".*") -> DataFrame:
+    """Staged CSV files matching ``pattern`` appended to the history table."""
+    staged = read_input(spark, source_dir, "history_files")
+    return history.load_history_files(staged, _store(spark, "load_history_files"), pattern)
+
+
+# ---- scraped files ------------------------------------------------------------
+
+def scrape_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_input(spark, source_dir, "scrape_files")
+
+
+def parse_scrape_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat rows of every valid scraped file; invalid files go to a quarantine table."""
+    rows, quarantine = scrape.parse_scrape_files(scrape_files(spark, source_dir))
+    store = _store(spark, "parse_scrape_files")
+    store.overwrite("scrape_quarantine", quarantine)
+    return store.overwrite("scraped_listings", rows)
+
+
+def head_listing_records(spark: SparkSession, source_dir: str, n: int = 900) -> DataFrame:
+    return scrape.head_records(scrape_files(spark, source_dir), n)
+
+
+# ---- streaming ----------------------------------------------------------------
+
+def _input_glob(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing documents ingested as a stream into the flat listing table."""
+    root = fresh_run_root(spark, "stream_bronze_ingest")
+    stream = ingest.read_stream(spark, _input_glob(source_dir, "listing_docs"), ingest.LISTING_STREAM_SCHEMA)
+    ingest.run_to_end(ingest.ingest_listings(stream, f"{root}/flat_listings", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/flat_listings")
+
+
+def stream_scrape_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_run_root(spark, "stream_scrape_files")
+    stream = ingest.read_stream(spark, _input_glob(source_dir, "scrape_files"), ingest.SCRAPE_FILE_SCHEMA)
+    ingest.run_to_end(ingest.ingest_scrape_files(stream, f"{root}/scraped_listings", f"{root}/quarantine",
+                                                 f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/scraped_listings")
+
+
+def stream_latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_run_root(spark, "stream_latest_listings")
+    store = TableStore(spark, root)
+    stream = ingest.read_stream(spark, _input_glob(source_dir, "listing_docs"), ingest.LISTING_STREAM_SCHEMA)
+    ingest.run_to_end(ingest.maintain_latest(stream, store, f"{root}/_checkpoint"))
+    return store.read("current_listings")
+
+
+def upsert_latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All listing versions merged into the keyed current-listings table."""
+    store = _store(spark, "upsert_latest_listings")
+    parent = bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties
+    return upsert.merge_latest(store, "current_listings", parent)
+
+
+def price_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.price_change_log(listing_docs(spark, source_dir))
+
+
+# ---- quality and alternative rules -------------------------------------------------
+
+def duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from estateflow.operators.quality import duplicate_report as report
+
+    return report(listing_docs(spark, source_dir), "id", "listing_docs").unionByName(
+        report(listing_history(spark, source_dir), "Property_id", "listing_history"))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from estateflow.operators.quality import null_profile as profile
+
+    return profile(bronze_frame(spark, source_dir).properties)
+
+
+def row_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.row_funnel(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties)
+
+
+def audit_unparsed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_unparsed(bronze_frame(spark, source_dir).properties)
+
+
+def column_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.silver_column_medians(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties)
+
+
+def filter_price_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_properties_frame(spark, source_dir, lenient=True)
+
+
+def impute_by_type(spark: SparkSession, source_dir: str,
+                   as_of: dt.datetime = dt.datetime.combine(AS_OF, dt.time())) -> DataFrame:
+    return audits.impute_by_type(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties, as_of)
+
+
+def impute_price_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.impute_price_bounds(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties)
+
+
+def possession_from_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.possession_from_tags(bronze_frame(spark, source_dir).tags)
+
+
+def purge_city_properties(spark: SparkSession, source_dir: str, city: str = audits.DEFAULT_PURGED_CITY) -> DataFrame:
+    """Silver properties without one city, written to a new location that
+    becomes the properties table."""
+    store = _store(spark, "purge_city_properties")
+    current = store.overwrite("properties", silver_properties_frame(spark, source_dir))
+    return store.overwrite("properties", audits.purge_city(current, city))
+
+
+# ---- files and tables ---------------------------------------------------------------
+
+def publish_by_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat listings as JSON and the history chain as CSV under csv/ and json/;
+    the raw history (Parquet) is skipped."""
+    datasets = {
+        "flat_listings": (flat_listings(spark, source_dir), "json"),
+        "history_listings": (history.history_listings(listing_history(spark, source_dir)), "csv"),
+        "listing_history": (listing_history(spark, source_dir), "parquet"),
+    }
+    return files.publish_by_format(spark, datasets, fresh_run_root(spark, "publish_by_format"))
+
+
+def infer_listing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat listing JSON read back with the schema inferred from the data."""
+    path = files.sink_json(flat_listings(spark, source_dir), fresh_run_root(spark, "infer_listing_schema") + "/json")
+    return files.scan_json_inferred(spark, path)
+
+
+def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declare the silver and gold tables in a new catalog database; returns
+    (table_name, location, columns)."""
+    from estateflow.sources import catalog
+
+    return catalog.create_layer_tables(spark, fresh_run_root(spark, "create_layer_tables"))

@@ -19,7 +19,11 @@ MISSING_TEXT = ""
 
 
 def parsed_columns(df: DataFrame) -> dict[str, Column]:
-    """Typed values parsed from the bronze text columns."""
+    """Typed values parsed from the bronze text columns, as single expressions.
+
+    Handy for inspecting one value; whole tables go through :func:`with_parsed`,
+    which computes the same values in stages.
+    """
     lo, hi = amounts.parse_price_range("price_display_value")
     size_lo, size_hi = amounts.parse_size_range("size_range")
     posted = dates.parse_posted("posted_date")
@@ -42,16 +46,59 @@ def parsed_columns(df: DataFrame) -> dict[str, Column]:
     }
 
 
+PARSED = ["min_price_val", "max_price_val", "property_price", "avg_price_per_sqft", "property_area_sqft",
+          "min_size", "max_size", "latitude", "longitude", "bedrooms", "posted_date", "possession_date",
+          "is_active_property", "is_most_contacted", "seller_is_paid"]
+
+
+def with_parsed(df: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the parsed values (named ``prefix + name``) to bronze listing rows.
+
+    The amount parser runs in stages (see :func:`amounts.with_amounts`), the
+    posting time is parsed once and reused for the possession fallback.
+    """
+    parts = F.split("price_display_value", "-", -1)
+    staged = df.withColumns({"_price_parts": parts, "_posted": dates.parse_posted("posted_date")})
+    two = F.size("_price_parts") == 2
+    staged = amounts.with_amounts(staged, {
+        "_min": F.get(F.col("_price_parts"), 0),
+        "_max": F.get(F.col("_price_parts"), 1),
+        "_pp": F.col("property_price"),
+        "_rate": F.substring_index("avg_price_per_sqft", "/", 1),
+    }, keep_null={"_min": ~two, "_max": ~two})
+    size_lo, size_hi = amounts.parse_size_range("size_range")
+    values = {
+        "min_price_val": F.col("_min"),
+        "max_price_val": F.col("_max"),
+        "property_price": F.col("_pp"),
+        "avg_price_per_sqft": F.col("_rate"),
+        "property_area_sqft": amounts.parse_area("property_area"),
+        "min_size": size_lo,
+        "max_size": size_hi,
+        "latitude": amounts.to_number("latitude"),
+        "longitude": amounts.to_number("longitude"),
+        "bedrooms": amounts.truncate_to_int("bedrooms"),
+        "posted_date": F.col("_posted"),
+        "possession_date": dates.parse_possession("possession_date", F.col("_posted")),
+        "is_active_property": labels.parse_bool_text("is_active_property"),
+        "is_most_contacted": labels.parse_bool_text("is_most_contacted"),
+        "seller_is_paid": labels.parse_bool_text("seller_is_paid"),
+    }
+    return staged.withColumns({prefix + n: c for n, c in values.items()}).drop(
+        "_price_parts", "_posted", "_min", "_max", "_pp", "_rate")
+
+
 def parse_listing_values(bronze: DataFrame) -> DataFrame:
     """Numbers, dates and flags parsed from bronze listing text, one row per row."""
-    return bronze.select("id", *[c.alias(n) for n, c in parsed_columns(bronze).items()])
+    return with_parsed(bronze, "_p_").select(
+        "id", *[F.col("_p_" + n).alias(n) for n in PARSED])
 
 
 def clean_properties(bronze: DataFrame) -> DataFrame:
     """Trimmed, parsed and title-cased listings with the description cleaned,
     before any filter or fill. Raw text columns that were parsed are replaced."""
     trimmed = text.trim_string_columns(bronze)
-    parsed = trimmed.withColumns(parsed_columns(trimmed))
+    parsed = with_parsed(trimmed)
     return parsed.withColumns({
         **{c: text.title_case(c) for c in TITLE_CASED},
         "description_clean": text.strip_html("description"),
@@ -64,17 +111,17 @@ def dedupe_listings(bronze: DataFrame) -> DataFrame:
     return latest_per_key(bronze, ["id"], listing_version_order())
 
 
-def price_consistent(df: DataFrame | None = None) -> Column:
+def price_consistent() -> Column:
     return (F.col("min_price_val").isNotNull() & F.col("max_price_val").isNotNull()
             & (F.col("min_price_val") <= F.col("max_price_val")))
 
 
-def price_lenient(df: DataFrame | None = None) -> Column:
+def price_lenient() -> Column:
     """Drop only rows whose two known bounds are reversed."""
     return ~F.coalesce(F.col("min_price_val") > F.col("max_price_val"), F.lit(False))
 
 
-def has_location(df: DataFrame | None = None) -> Column:
+def has_location() -> Column:
     return F.col("id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
@@ -87,7 +134,7 @@ def to_silver_schema(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SILVER_PROPERTIES.fields])
 
 
-def cleaned_properties(bronze: DataFrame) -> DataFrame:
+def cleaned_properties(bronze: DataFrame, sentinels: bool = True) -> DataFrame:
     """Deduplicated, cleaned and typed listings in the silver layout, with the
     sentinel fills applied but before the price and location rules.
 
@@ -95,12 +142,13 @@ def cleaned_properties(bronze: DataFrame) -> DataFrame:
     the fill then reuses them, and filtering materialised columns keeps the
     parse expressions out of the filter condition.
     """
-    return materialize(to_silver_schema(fill_sentinels(clean_properties(dedupe_listings(bronze)))))
+    cleaned = clean_properties(dedupe_listings(bronze))
+    return materialize(to_silver_schema(fill_sentinels(cleaned) if sentinels else cleaned))
 
 
 def keep_rule(lenient: bool = False) -> Column:
-    rule = price_lenient(None) if lenient else price_consistent(None)
-    return rule & has_location(None)
+    rule = price_lenient() if lenient else price_consistent()
+    return rule & has_location()
 
 
 def silver_properties(bronze: DataFrame, lenient: bool = False) -> DataFrame:
