@@ -110,11 +110,31 @@ def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def parse_ddl(text: str) -> T.StructType:
-    return T.StructType.fromDDL(text)
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
 
 
-SILVER_PROPERTIES = parse_ddl(
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
+def flat_schema(text: str) -> T.StructType:
+    """A flat schema from ``name type, name type, ...`` (scalar types only),
+    built without a running session."""
+    fields = []
+    for part in text.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _type(type_name.strip()), True))
+    return T.StructType(fields)
+
+
+SILVER_PROPERTIES = flat_schema(
     "id string, name string, subtitle string, address string, long_address string, "
     "locality string, city string, region string, state string, currency string, emi string, "
     "url string, from_url string, brochure_url string, image_url string, seller_name string, "
@@ -125,7 +145,7 @@ SILVER_PROPERTIES = parse_ddl(
     "is_active_property boolean, is_most_contacted boolean, seller_is_paid boolean, "
     "posted_date timestamp_ntz, possession_date date"
 )
-SILVER_CONFIGURATIONS = parse_ddl(
+SILVER_CONFIGURATIONS = flat_schema(
     "id string, config_type string, config_category string, min_price_lakhs double, "
     "max_price_lakhs double"
 )
@@ -134,47 +154,47 @@ STATUS_FLAGS = [
     "has_project_tag",
 ]
 AMENITY_FLAGS = ["has_gated_community", "has_gym", "has_lift", "has_parking", "has_pool"]
-SILVER_STATUS = parse_ddl("id string, " + ", ".join(f"{c} boolean" for c in STATUS_FLAGS))
-SILVER_AMENITIES = parse_ddl("id string, " + ", ".join(f"{c} boolean" for c in AMENITY_FLAGS))
-SILVER_PLACES = parse_ddl(
+SILVER_STATUS = flat_schema("id string, " + ", ".join(f"{c} boolean" for c in STATUS_FLAGS))
+SILVER_AMENITIES = flat_schema("id string, " + ", ".join(f"{c} boolean" for c in AMENITY_FLAGS))
+SILVER_PLACES = flat_schema(
     "id string, place_type string, place_name string, distance_km double, travel_time_min int"
 )
 
-DIM_DATE = parse_ddl(
+DIM_DATE = flat_schema(
     "date_key int, full_date date, year int, quarter int, month int, month_name string, "
     "week int, day_of_month int, day_of_week int, day_name string, is_weekend boolean, "
     "is_holiday boolean, fiscal_year int, fiscal_quarter int"
 )
-DIM_CITY = parse_ddl(
+DIM_CITY = flat_schema(
     "city_key bigint, city_name string, state_name string, region string, country string"
 )
-DIM_LOCALITY = parse_ddl(
+DIM_LOCALITY = flat_schema(
     "locality_key bigint, locality_name string, city_key bigint, latitude double, "
     "longitude double, area_type string, tier string"
 )
-DIM_PROPERTY_TYPE = parse_ddl(
+DIM_PROPERTY_TYPE = flat_schema(
     "property_type_key bigint, property_type string, property_category string, is_luxury boolean"
 )
-DIM_PROPERTY_STATUS = parse_ddl(
+DIM_PROPERTY_STATUS = flat_schema(
     "status_key bigint, status_name string, " + ", ".join(f"{c} boolean" for c in STATUS_FLAGS)
 )
-DIM_BUILDER = parse_ddl(
+DIM_BUILDER = flat_schema(
     "builder_key bigint, builder_name string, builder_type string, phone string, "
     "is_verified boolean, is_paid_seller boolean, reputation_score int"
 )
-DIM_CONFIGURATION = parse_ddl("config_key bigint, config_type string, config_category string")
-DIM_AMENITIES = parse_ddl(
+DIM_CONFIGURATION = flat_schema("config_key bigint, config_type string, config_category string")
+DIM_AMENITIES = flat_schema(
     "amenity_key bigint, " + ", ".join(f"{c} boolean" for c in AMENITY_FLAGS)
     + ", amenity_score int"
 )
-FACT_LISTING_MEASURES = parse_ddl(
+FACT_LISTING_MEASURES = flat_schema(
     "property_id string, config_type string, date_key int, posted_date_key int, "
     "possession_date_key int, days_on_market int, currency string, is_active_property boolean, "
     "is_most_contacted boolean, min_price decimal(15,2), max_price decimal(15,2), "
     "avg_price decimal(15,2), price_per_sqft decimal(10,2), property_area_sqft decimal(10,2), "
     "min_size decimal(10,2), max_size decimal(10,2)"
 )
-FACT_PROPERTY_LISTINGS = parse_ddl(
+FACT_PROPERTY_LISTINGS = flat_schema(
     "listing_key bigint, property_id string, date_key int, locality_key bigint, "
     "property_type_key bigint, status_key bigint, builder_key bigint, config_key bigint, "
     "amenity_key bigint, posted_date_key int, possession_date_key int, days_on_market int, "
@@ -184,7 +204,7 @@ FACT_PROPERTY_LISTINGS = parse_ddl(
     "property_area_sqft decimal(10,2), min_size decimal(10,2), max_size decimal(10,2), "
     "created_timestamp timestamp_ntz, updated_timestamp timestamp_ntz"
 )
-FACT_NEARBY_PLACES = parse_ddl(
+FACT_NEARBY_PLACES = flat_schema(
     "property_id string, place_type string, place_name string, distance_km decimal(5,2), "
     "travel_time_min int, accessibility_score int"
 )

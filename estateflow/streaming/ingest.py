@@ -27,7 +27,7 @@ LISTING_STREAM_SCHEMA = T.StructType(
     schemas.RAW_LISTING.fields
     + [T.StructField("scraped_at", T.TimestampNTZType(), True),
        T.StructField("source_file", T.StringType(), True)])
-SCRAPE_FILE_SCHEMA = T.StructType.fromDDL(
+SCRAPE_FILE_SCHEMA = schemas.flat_schema(
     "file_id bigint, file_name string, fetched_at timestamp_ntz, payload string")
 
 
