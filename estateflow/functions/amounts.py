@@ -21,8 +21,9 @@ RUPEE = "₹"
 
 
 def finite(c: Column) -> Column:
-    """NULL for NaN and infinities."""
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    """NULL for NaN and infinities. Spark orders NaN above every number,
+    so one comparison excludes all three."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def to_number(c: ColumnLike) -> Column:
@@ -167,3 +168,32 @@ def with_amounts(df, sources: dict[str, Column], keep_null: dict[str, Column] |
             v = F.when(~keep_null[n], v)
         values[n] = v
     return staged.withColumns(values).drop(*[t for names in tmp.values() for t in names])
+
+
+def with_clean_numeric(df, columns: list[str]):
+    """:func:`clean_numeric` over whole columns, staged so the kept text is
+    computed once per value."""
+    kept = {f"_kept_{c}": F.regexp_replace(F.col(c), r"[^0-9.]", "") for c in columns}
+    staged = df.withColumns(kept)
+    values = {}
+    for c in columns:
+        k = F.col(f"_kept_{c}")
+        dots = F.length(k) - F.length(F.replace(k, F.lit("."), F.lit("")))
+        values[f"_num_{c}"] = F.when((F.length(k) > 0) & (dots <= 1), k.try_cast("double"))
+    staged = staged.withColumns(values)
+    return staged.withColumns({c: finite(F.col(f"_num_{c}")) for c in columns}).drop(
+        *kept, *values)
+
+
+def with_numbers(df, sources: dict[str, Column], as_int: tuple[str, ...] = ()):
+    """:func:`to_number` (or :func:`truncate_to_int` for names in ``as_int``)
+    of several source expressions, staged: strip, cast, then the finiteness
+    check on the cast column."""
+    text_cols = {f"_txt_{n}": strip_unicode(c) for n, c in sources.items()}
+    staged = df.withColumns(text_cols)
+    staged = staged.withColumns({f"_dbl_{n}": F.col(f"_txt_{n}").try_cast("double") for n in sources})
+    out = {}
+    for n in sources:
+        v = finite(F.col(f"_dbl_{n}"))
+        out[n] = v.try_cast("int") if n in as_int else v
+    return staged.withColumns(out).drop(*text_cols, *[f"_dbl_{n}" for n in sources])

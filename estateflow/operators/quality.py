@@ -59,3 +59,22 @@ def duplicate_report(df: DataFrame, key: str, table_name: str) -> DataFrame:
         (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
         "null_keys", "distinct_keys", "shared_keys",
     )
+
+
+def duplicate_report_sql(table: str, key: str) -> str:
+    """Reference SQL (DuckDB) of :func:`duplicate_report` for one table."""
+    return f"""
+SELECT '{table}' AS table_name,
+  (SELECT count(*) FROM {table}) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  (SELECT count(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+  (SELECT count(DISTINCT {key}) FROM {table}) AS distinct_keys,
+  (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL
+                         GROUP BY {key} HAVING count(*) >= 2)) AS shared_keys
+"""
+
+
+# Both raw listing tables, as the duplicate report job reads them.
+DUPLICATE_REPORT_SQL = (duplicate_report_sql("listing_docs", "id") + " UNION ALL "
+                        + duplicate_report_sql("listing_history", "Property_id"))

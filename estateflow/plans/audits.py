@@ -160,3 +160,13 @@ def price_change_log(docs: DataFrame) -> DataFrame:
     return pairs.filter(changed).select(
         "id", "from_scraped_at", F.col("scraped_at").alias("to_scraped_at"), "old_min_price",
         F.col("min_price").alias("new_min_price"), "old_max_price", F.col("max_price").alias("new_max_price"))
+
+
+# Reference SQL (DuckDB, over a view named listing_docs) for possession dates
+# read from tags.
+POSSESSION_FROM_TAGS_SQL = r"""
+WITH tags AS (SELECT id, trim(unnest(property_tags), ' ') AS tag FROM listing_docs)
+SELECT id, max(CAST(try_strptime(regexp_extract(tag, 'Possession: (\w+ \d{4})', 1), '%b %Y') AS DATE))
+  AS possession_date
+FROM tags WHERE contains(tag, 'Possession:') GROUP BY id
+"""

@@ -43,3 +43,65 @@ def bronze_layer(raw: DataFrame, store: TableStore, keep: tuple[str, ...] = ())
     previous version. Returns the written tables as read back."""
     flat = materialize(nested.flatten_listings(raw, keep))
     return {name: store.overwrite(name, df) for name, df in bronze_tables(flat, keep).by_name().items()}
+
+
+# Reference SQL (DuckDB, over a view named listing_docs) for the bronze child
+# tables: what each job returns, stated independently of the Spark plan.
+# Configuration and amenity keys are the lower-cased label with spaces as "_";
+# when a key repeats, the last entry wins.
+BRONZE_TAGS_SQL = """
+SELECT id, unnest(property_tags) AS tag FROM listing_docs
+"""
+
+BRONZE_PLACES_SQL = """
+SELECT id, p.establishmentType AS place_type, p.name AS place_name,
+       p.distance AS distance_km, p.duration AS travel_time_min
+FROM (SELECT id, unnest(near_by_places) AS p FROM listing_docs)
+"""
+
+BRONZE_AMENITIES_SQL = """
+WITH blocks AS (
+  SELECT id, list_filter(details.amenities,
+           lambda b: b.type IS NOT NULL AND replace(lower(b.type), ' ', '_') = 'society_amenities') AS society
+  FROM listing_docs
+)
+SELECT id, unnest(society[-1].data) AS amenity FROM blocks WHERE len(society) > 0
+"""
+
+BRONZE_CONFIGS_SQL = """
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, id, details.config.propertyConfig AS cfg FROM listing_docs
+), entries AS (
+  SELECT doc, id, unnest(cfg) AS e, unnest(range(1, len(cfg) + 1)) AS pos FROM docs
+), keyed AS (
+  SELECT doc, id, replace(lower(e.label), ' ', '_') AS config_type, e.range AS price_range, pos
+  FROM entries WHERE e IS NOT NULL AND e.label IS NOT NULL
+), last_entry AS (
+  SELECT *, row_number() OVER (PARTITION BY doc, config_type ORDER BY pos DESC) AS rn FROM keyed
+)
+SELECT id, config_type, price_range FROM last_entry WHERE rn = 1 AND price_range IS NOT NULL
+"""
+
+CONFIG_WIDE_SQL = """
+WITH docs AS (SELECT id, list_filter(details.config.propertyConfig,
+                 lambda e: e IS NOT NULL AND e.label IS NOT NULL) AS cfg FROM listing_docs)
+SELECT id,
+  list_filter(cfg, lambda e: replace(lower(e.label), ' ', '_') = '1_bhk_apartment')[-1].range
+    AS config_1_bhk_apartment_range,
+  list_filter(cfg, lambda e: replace(lower(e.label), ' ', '_') = '2_bhk_apartment')[-1].range
+    AS config_2_bhk_apartment_range,
+  list_filter(cfg, lambda e: replace(lower(e.label), ' ', '_') = '3_bhk_apartment')[-1].range
+    AS config_3_bhk_apartment_range,
+  list_filter(cfg, lambda e: replace(lower(e.label), ' ', '_') = 'studio_apartment')[-1].range
+    AS config_studio_apartment_range
+FROM docs
+"""
+
+PICK_MEDIA_URLS_SQL = """
+SELECT id,
+  list_filter(details.images, lambda b: b.type = 'property' AND len(b.images) > 0)[-1].images[1].src
+    AS main_image_url,
+  list_filter(details.images, lambda b: b.type = 'floorPlan' AND len(b.images) > 0)[-1].images[1].src
+    AS floorplan_image_url
+FROM listing_docs
+"""

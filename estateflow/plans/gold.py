@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.functions import dates, labels
+from estateflow.plans.silver import SILVER_PLACES_SQL
 from estateflow.operators.keys import (
     UNKNOWN_KEY,
     assign_keys,
@@ -319,3 +320,21 @@ def fact_nearby_places(places: DataFrame, ignore_case: bool = False) -> DataFram
         "travel_time_min",
         labels.accessibility_score("place_type", "distance_km", ignore_case).alias("accessibility_score"),
     )
+
+
+# Reference SQL (DuckDB) for the places bridge, given the silver places as a
+# relation named silver_places.
+FACT_NEARBY_PLACES_FROM_SILVER_SQL = """
+SELECT id AS property_id, place_type, place_name,
+  TRY_CAST(distance_km AS DECIMAL(5,2)) AS distance_km, travel_time_min,
+  CASE WHEN place_type IN ('Hospital', 'School', 'Metro Station') AND distance_km <= 2 THEN 10
+       WHEN place_type IN ('Hospital', 'School', 'Metro Station') AND distance_km <= 5 THEN 8
+       WHEN place_type IN ('Mall', 'Restaurant', 'Bank') AND distance_km <= 3 THEN 7
+       WHEN distance_km <= 1 THEN 9
+       WHEN distance_km <= 5 THEN 6
+       WHEN distance_km <= 10 THEN 4
+       ELSE 2 END AS accessibility_score
+FROM silver_places WHERE distance_km IS NOT NULL
+"""
+# The bridge over the raw documents: the silver places reference, then the above.
+FACT_NEARBY_PLACES_SQL = f"WITH silver_places AS ({SILVER_PLACES_SQL}) {FACT_NEARBY_PLACES_FROM_SILVER_SQL}"

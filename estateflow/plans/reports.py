@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.functions import dates, labels
+from estateflow.plans.silver import SILVER_PLACES_SQL
 
 
 def locality_tier_summary(properties: DataFrame) -> DataFrame:
@@ -132,3 +133,18 @@ def history_locality_trend(history: DataFrame) -> DataFrame:
                  F.count("Price_per_unit_area").alias("priced"),
                  F.avg("Price_per_unit_area").alias("avg_price_per_unit_area"),
                  F.avg("Price").alias("avg_price")))
+
+
+# Reference SQL (DuckDB) for the place mix, given the silver places as a
+# relation named silver_places.
+NEARBY_PLACE_MIX_FROM_SILVER_SQL = """
+SELECT place_type,
+  CASE WHEN distance_km IS NULL THEN 'unknown' WHEN distance_km <= 1 THEN '0-1'
+       WHEN distance_km <= 3 THEN '1-3' WHEN distance_km <= 5 THEN '3-5'
+       WHEN distance_km <= 10 THEN '5-10' ELSE '10+' END AS band,
+  count(*) AS places, count(DISTINCT id) AS listings,
+  avg(CASE WHEN travel_time_min <> -1 THEN travel_time_min END) AS avg_travel_time_min
+FROM silver_places GROUP BY 1, 2
+"""
+# The place mix over the raw documents.
+NEARBY_PLACE_MIX_SQL = f"WITH silver_places AS ({SILVER_PLACES_SQL}) {NEARBY_PLACE_MIX_FROM_SILVER_SQL}"

@@ -54,11 +54,15 @@ PARSED = ["min_price_val", "max_price_val", "property_price", "avg_price_per_sqf
 def with_parsed(df: DataFrame, prefix: str = "") -> DataFrame:
     """Add the parsed values (named ``prefix + name``) to bronze listing rows.
 
-    The amount parser runs in stages (see :func:`amounts.with_amounts`), the
-    posting time is parsed once and reused for the possession fallback.
+    Parsing is staged (text, then casts, then checks) so that every regular
+    expression and cast runs once per value; see :func:`amounts.with_amounts`.
+    The posting time is parsed once and reused for the possession fallback.
     """
-    parts = F.split("price_display_value", "-", -1)
-    staged = df.withColumns({"_price_parts": parts, "_posted": dates.parse_posted("posted_date")})
+    staged = df.withColumns({
+        "_price_parts": F.split("price_display_value", "-", -1),
+        "_size_parts": F.split(F.regexp_replace("size_range", r"sq\.ft\.?", ""), "-", -1),
+        "_posted": dates.parse_posted("posted_date"),
+    })
     two = F.size("_price_parts") == 2
     staged = amounts.with_amounts(staged, {
         "_min": F.get(F.col("_price_parts"), 0),
@@ -66,26 +70,34 @@ def with_parsed(df: DataFrame, prefix: str = "") -> DataFrame:
         "_pp": F.col("property_price"),
         "_rate": F.substring_index("avg_price_per_sqft", "/", 1),
     }, keep_null={"_min": ~two, "_max": ~two})
-    size_lo, size_hi = amounts.parse_size_range("size_range")
+    staged = amounts.with_numbers(staged, {
+        "_lat": F.col("latitude"),
+        "_lon": F.col("longitude"),
+        "_bed": F.col("bedrooms"),
+        "_size_lo": F.get(F.col("_size_parts"), 0),
+        "_size_hi": F.get(F.col("_size_parts"), 1),
+        "_area": F.regexp_extract("property_area", r"[0-9.]+", 0),
+    }, as_int=("_bed",))
     values = {
         "min_price_val": F.col("_min"),
         "max_price_val": F.col("_max"),
         "property_price": F.col("_pp"),
         "avg_price_per_sqft": F.col("_rate"),
-        "property_area_sqft": amounts.parse_area("property_area"),
-        "min_size": size_lo,
-        "max_size": size_hi,
-        "latitude": amounts.to_number("latitude"),
-        "longitude": amounts.to_number("longitude"),
-        "bedrooms": amounts.truncate_to_int("bedrooms"),
+        "property_area_sqft": F.col("_area"),
+        "min_size": F.col("_size_lo"),
+        "max_size": F.col("_size_hi"),
+        "latitude": F.col("_lat"),
+        "longitude": F.col("_lon"),
+        "bedrooms": F.col("_bed"),
         "posted_date": F.col("_posted"),
         "possession_date": dates.parse_possession("possession_date", F.col("_posted")),
         "is_active_property": labels.parse_bool_text("is_active_property"),
         "is_most_contacted": labels.parse_bool_text("is_most_contacted"),
         "seller_is_paid": labels.parse_bool_text("seller_is_paid"),
     }
-    return staged.withColumns({prefix + n: c for n, c in values.items()}).drop(
-        "_price_parts", "_posted", "_min", "_max", "_pp", "_rate")
+    temps = ["_price_parts", "_size_parts", "_posted", "_min", "_max", "_pp", "_rate", "_lat", "_lon", "_bed",
+             "_size_lo", "_size_hi", "_area"]
+    return staged.withColumns({prefix + n: c for n, c in values.items()}).drop(*temps)
 
 
 def parse_listing_values(bronze: DataFrame) -> DataFrame:
@@ -186,13 +198,13 @@ def normalize_places(places: DataFrame) -> DataFrame:
     """Lower-cased type, trimmed name, distance rounded half up from its
     written decimal value, travel time truncated (-1 when unknown)."""
     distance = F.round(text.strip_unicode("distance_km").try_cast("decimal(38,18)"), 2).cast("double")
-    minutes = F.coalesce(amounts.truncate_to_int("travel_time_min"), F.lit(MISSING_COUNT))
-    return places.select(
+    timed = amounts.with_numbers(places, {"_minutes": F.col("travel_time_min")}, as_int=("_minutes",))
+    return timed.select(
         "id",
         F.lower(text.trim_spaces("place_type")).alias("place_type"),
         text.trim_spaces("place_name").alias("place_name"),
         distance.alias("distance_km"),
-        minutes.alias("travel_time_min"),
+        F.coalesce(F.col("_minutes"), F.lit(MISSING_COUNT)).alias("travel_time_min"),
     )
 
 
@@ -202,3 +214,90 @@ def silver_places(places: DataFrame) -> DataFrame:
     return (normalize_places(places)
             .groupBy("id", "place_type", "place_name", "distance_km")
             .agg(F.max("travel_time_min").alias("travel_time_min")))
+
+
+# Reference SQL (DuckDB, over a view named listing_docs) for the silver child
+# tables. Tags and amenities compare exactly after trimming spaces; places
+# round the written distance half up and truncate travel times.
+_TAGS = "SELECT id, unnest(property_tags) AS tag FROM listing_docs"
+SILVER_STATUS_SQL = f"""
+SELECT id,
+  coalesce(bool_or(trim(tag, ' ') = 'RERA Approved'), false) AS is_rera_approved,
+  coalesce(bool_or(trim(tag, ' ') = 'New Booking'), false) AS is_new_booking,
+  coalesce(bool_or(trim(tag, ' ') = 'Under Construction'), false) AS is_under_construction,
+  coalesce(bool_or(trim(tag, ' ') = 'Ready to Move'), false) AS is_ready_to_move,
+  coalesce(bool_or(trim(tag, ' ') = 'Project'), false) AS has_project_tag
+FROM ({_TAGS}) GROUP BY id
+"""
+
+_SOCIETY = """
+SELECT id, unnest(society[-1].data) AS amenity FROM (
+  SELECT id, list_filter(details.amenities,
+           lambda b: b.type IS NOT NULL AND replace(lower(b.type), ' ', '_') = 'society_amenities') AS society
+  FROM listing_docs) WHERE len(society) > 0
+"""
+SILVER_AMENITIES_SQL = f"""
+SELECT id,
+  coalesce(bool_or(trim(amenity, ' ') = 'Gated Community'), false) AS has_gated_community,
+  coalesce(bool_or(trim(amenity, ' ') = 'Gym'), false) AS has_gym,
+  coalesce(bool_or(trim(amenity, ' ') = 'Lift'), false) AS has_lift,
+  coalesce(bool_or(trim(amenity, ' ') = 'Parking'), false) AS has_parking,
+  coalesce(bool_or(trim(amenity, ' ') = 'Pool'), false) AS has_pool
+FROM ({_SOCIETY}) GROUP BY id
+"""
+
+# Unicode white space, for trimming text read as numbers.
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\p{Zs}\x{85}\x{2028}\x{2029}]"
+SILVER_PLACES_SQL = f"""
+WITH places AS (
+  SELECT id, p.establishmentType AS t, p.name AS n, p.distance AS d, p.duration AS m
+  FROM (SELECT id, unnest(near_by_places) AS p FROM listing_docs)
+), cleaned AS (
+  SELECT id, lower(trim(t, ' ')) AS place_type, trim(n, ' ') AS place_name,
+    CAST(round(TRY_CAST(regexp_replace(d, '^{_WS}+|{_WS}+$', '', 'g') AS DECIMAL(38,18)), 2) AS DOUBLE)
+      AS distance_km,
+    TRY_CAST(regexp_replace(m, '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) AS minutes
+  FROM places
+)
+SELECT id, place_type, place_name, distance_km,
+  max(coalesce(CASE WHEN isfinite(minutes) THEN TRY_CAST(trunc(minutes) AS INTEGER) END, -1)) AS travel_time_min
+FROM cleaned GROUP BY id, place_type, place_name, distance_km
+"""
+
+
+
+def _title(expr: str) -> str:
+    """Per space-separated word: first character upper case, the rest lower."""
+    return f"array_to_string(list_transform(string_split({expr}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+def _lakhs(expr: str) -> str:
+    s = f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+    crore = f"regexp_replace(replace({s}, 'Cr', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+    lakh = f"regexp_replace(replace({s}, 'L', ''), '^{_WS}+|{_WS}+$', '', 'g')"
+    return (f"CASE WHEN contains({s}, 'Cr') THEN CAST(TRY_CAST({crore} AS DECIMAL(38,10)) * 100 AS DOUBLE) "
+            f"WHEN contains({s}, 'L') AND isfinite(TRY_CAST({lakh} AS DOUBLE)) THEN TRY_CAST({lakh} AS DOUBLE) END")
+
+
+def _silver_configurations_sql() -> str:
+    from estateflow.plans.bronze import BRONZE_CONFIGS_SQL
+
+    return f"""
+WITH c AS (SELECT DISTINCT id, config_type AS k, price_range FROM ({BRONZE_CONFIGS_SQL})),
+t AS (SELECT id, k, string_split(k, '_') AS tok, list_position(string_split(k, '_'), 'bhk') AS pos,
+             string_split(price_range, '-') AS parts FROM c)
+SELECT id,
+  CASE WHEN pos > 1 THEN tok[pos - 1] || ' BHK' WHEN tok[1] = 'studio' THEN 'Studio' ELSE 'Other' END
+    AS config_type,
+  CASE WHEN pos = len(tok) THEN 'Unknown'
+       WHEN pos > 0 THEN {_title("array_to_string(tok[pos + 1:], ' ')")}
+       WHEN tok[1] = 'studio' AND len(tok) > 1 THEN {_title("array_to_string(tok[2:], ' ')")}
+       ELSE {_title("array_to_string(tok, ' ')")} END AS config_category,
+  {_lakhs('parts[1]')} AS min_price_lakhs,
+  CASE WHEN len(parts) >= 2 THEN {_lakhs('parts[2]')} ELSE {_lakhs('parts[1]')} END AS max_price_lakhs
+FROM t
+"""
+
+
+# Reference SQL (DuckDB) for the cleaned configurations over the raw documents.
+SILVER_CONFIGURATIONS_SQL = _silver_configurations_sql()
