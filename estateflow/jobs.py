@@ -18,7 +18,7 @@ from estateflow.operators import nested
 from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, upsert
 from estateflow.sources import files
 from estateflow.streaming import ingest
-from estateflow.session import fresh_run_root
+from estateflow.session import fresh_run_root, spread
 from estateflow.sources.tables import TableStore, read_input
 
 # Reference date of the bundled jobs whose results depend on "today".
@@ -31,7 +31,7 @@ def _store(spark: SparkSession, job: str) -> TableStore:
 
 
 def listing_docs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "listing_docs")
+    return spread(read_input(spark, source_dir, "listing_docs"))
 
 
 def flat_listings(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -288,7 +288,7 @@ def locality_accessibility(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- history ----------------------------------------------------------------
 
 def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "listing_history")
+    return spread(read_input(spark, source_dir, "listing_history"))
 
 
 def history_filter_city(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
@@ -316,14 +316,14 @@ def history_locality_trend(spark: SparkSession, source_dir: str, city: str = his
 
 def load_history_files(spark: SparkSession, source_dir: str, pattern: str = ".*") -> DataFrame:
     """Staged CSV files matching ``pattern`` appended to the history table."""
-    staged = read_input(spark, source_dir, "history_files")
+    staged = spread(read_input(spark, source_dir, "history_files"))
     return history.load_history_files(staged, _store(spark, "load_history_files"), pattern)
 
 
 # ---- scraped files ------------------------------------------------------------
 
 def scrape_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "scrape_files")
+    return spread(read_input(spark, source_dir, "scrape_files"))
 
 
 def parse_scrape_files(spark: SparkSession, source_dir: str) -> DataFrame:

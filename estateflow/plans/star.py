@@ -19,7 +19,7 @@ from estateflow.operators import nested
 from estateflow.operators.keys import UNKNOWN_KEY
 from estateflow.operators.quality import row_counts
 from estateflow.plans import bronze, gold, silver
-from estateflow.session import materialize
+from estateflow.session import materialize, run_concurrently, spread
 from estateflow.sources.tables import TableStore
 
 SILVER_TABLES = ["properties", "property_configurations", "property_status", "property_amenities",
@@ -50,11 +50,10 @@ def _step(name: str, hook: Callable[[str], None] | None) -> None:
 def load_bronze_silver(raw: DataFrame, store: TableStore,
                        hook: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
     """Write the five bronze and five silver tables; return the silver ones."""
-    flat = materialize(nested.flatten_listings(raw, SOURCE_COLUMNS))
-    tables = bronze.bronze_tables(flat)
-    for name, df in tables.by_name().items():
-        _step(name, hook)
-        store.overwrite(name, df)
+    flat = materialize(nested.flatten_listings(spread(raw), SOURCE_COLUMNS))
+    tables = bronze.bronze_tables(flat).by_name()
+    run_concurrently({name: (lambda df=df, name=name: store.overwrite(name, df)) for name, df in tables.items()},
+                     hook)
     parent = nested.bronze_parent(flat, SOURCE_COLUMNS)
     built = {
         "properties": lambda: silver.silver_properties(parent),
@@ -63,11 +62,8 @@ def load_bronze_silver(raw: DataFrame, store: TableStore,
         "property_amenities": lambda: silver.silver_amenities(store.read("df_amenities")),
         "property_nearby_places": lambda: silver.silver_places(store.read("df_places")),
     }
-    out = {}
-    for name, build in built.items():
-        _step(name, hook)
-        out[name] = store.overwrite(name, build())
-    return out
+    return run_concurrently({name: (lambda b=build, n=name: store.overwrite(n, b())) for name, build in built.items()},
+                            hook)
 
 
 def _current(store: TableStore, name: str) -> DataFrame:
@@ -76,49 +72,52 @@ def _current(store: TableStore, name: str) -> DataFrame:
 
 def load_dimensions(silver_tables: dict[str, DataFrame], catalog: DataFrame, store: TableStore,
                     hook: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
-    """Append new members to each dimension, city before locality."""
+    """Append new members to each dimension. The dimensions are independent
+    except that localities reference cities, so all but the locality
+    dimension load concurrently, then the localities."""
     spark = catalog.sparkSession
     props = silver_tables["properties"]
 
-    def add(name: str, members: DataFrame) -> None:
-        store.append(name, members.select(*DIM_SCHEMAS[name].fieldNames()))
-
-    _step("dim_date", hook)
-    add("dim_date", gold.dim_date(spark, _current(store, "dim_date")))
-    _step("dim_city", hook)
-    add("dim_city", gold.dim_city(props, _current(store, "dim_city")))
+    def add(name: str, members: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: store.append(name, members().select(*DIM_SCHEMAS[name].fieldNames()))
+
+    def configurations() -> DataFrame:
+        if not store.exists("dim_configuration"):
+            store.overwrite("dim_configuration", catalog.select(*schemas.DIM_CONFIGURATION.fieldNames()))
+        return gold.dim_configuration(silver_tables["property_configurations"], _current(store, "dim_configuration"))
+
+    run_concurrently({
+        "dim_date": add("dim_date", lambda: gold.dim_date(spark, _current(store, "dim_date"))),
+        "dim_city": add("dim_city", lambda: gold.dim_city(props, _current(store, "dim_city"))),
+        "dim_property_type": add("dim_property_type",
+                                 lambda: gold.dim_property_type(spark, _current(store, "dim_property_type"))),
+        "dim_property_status": add("dim_property_status", lambda: gold.dim_property_status(
+            silver_tables["property_status"], _current(store, "dim_property_status"))),
+        "dim_builder": add("dim_builder", lambda: gold.dim_builder(props, _current(store, "dim_builder"))),
+        "dim_configuration": add("dim_configuration", configurations),
+        "dim_amenities": add("dim_amenities", lambda: gold.dim_amenities(
+            silver_tables["property_amenities"], _current(store, "dim_amenities"))),
+    }, hook)
     _step("dim_locality", hook)
-    add("dim_locality", gold.dim_locality(props, _current(store, "dim_city"), _current(store, "dim_locality")))
-    _step("dim_property_type", hook)
-    add("dim_property_type", gold.dim_property_type(spark, _current(store, "dim_property_type")))
-    _step("dim_property_status", hook)
-    add("dim_property_status", gold.dim_property_status(silver_tables["property_status"],
-                                                        _current(store, "dim_property_status")))
-    _step("dim_builder", hook)
-    add("dim_builder", gold.dim_builder(props, _current(store, "dim_builder")))
-    _step("dim_configuration", hook)
-    if not store.exists("dim_configuration"):
-        store.overwrite("dim_configuration", catalog.select(*schemas.DIM_CONFIGURATION.fieldNames()))
-    add("dim_configuration", gold.dim_configuration(silver_tables["property_configurations"],
-                                                    _current(store, "dim_configuration")))
-    _step("dim_amenities", hook)
-    add("dim_amenities", gold.dim_amenities(silver_tables["property_amenities"],
-                                            _current(store, "dim_amenities")))
+    add("dim_locality", lambda: gold.dim_locality(props, _current(store, "dim_city"),
+                                                  _current(store, "dim_locality")))()
     return {name: _current(store, name) for name in DIMENSIONS}
 
 
 def load_facts(silver_tables: dict[str, DataFrame], dims: dict[str, DataFrame], store: TableStore,
                as_of: dt.date, hook: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
     """Replace both fact tables; the listing fact is laid out by date and locality."""
-    _step("fact_property_listings", hook)
-    fact = gold.fact_listings(silver_tables["properties"], silver_tables["property_configurations"],
-                              silver_tables["property_status"], silver_tables["property_amenities"],
-                              dims, as_of)
-    listings = store.write_clustered("fact_property_listings", fact, FACT_LAYOUT)
-    _step("fact_property_nearby_places", hook)
-    bridge = store.overwrite("fact_property_nearby_places",
-                             gold.fact_nearby_places(silver_tables["property_nearby_places"]))
-    return {"fact_property_listings": listings, "fact_property_nearby_places": bridge}
+    def listings() -> DataFrame:
+        fact = gold.fact_listings(silver_tables["properties"], silver_tables["property_configurations"],
+                                  silver_tables["property_status"], silver_tables["property_amenities"],
+                                  dims, as_of)
+        return store.write_clustered("fact_property_listings", fact, FACT_LAYOUT)
+
+    def bridge() -> DataFrame:
+        return store.overwrite("fact_property_nearby_places",
+                               gold.fact_nearby_places(silver_tables["property_nearby_places"]))
+
+    return run_concurrently({"fact_property_listings": listings, "fact_property_nearby_places": bridge}, hook)
 
 
 def listings_to_star(raw: DataFrame, catalog: DataFrame, store: TableStore, as_of: dt.date,

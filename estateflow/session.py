@@ -81,3 +81,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when it arrives in fewer, such as one large file
+    with few row groups. Inputs already split finer are returned unchanged,
+    so large scans pay no extra shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def run_concurrently(tasks: dict, hook=None, workers: int = 8) -> dict:
+    """Run independent jobs (name -> callable) as concurrent Spark jobs on one
+    session; small jobs then share the cores instead of queueing. The first
+    failure is raised after the others finish."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(name):
+        if hook is not None:
+            hook(name)
+        return tasks[name]()
+
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(run, name) for name in tasks}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}
