@@ -53,7 +53,7 @@ def resolve_relative_time(c: ColumnLike, anchor: dt.datetime = HISTORY_ANCHOR) -
     unit = F.lower(F.get(words, 1))
     shaped = (F.size(words) == 3) & (F.get(words, 2) == "ago") & n.isNotNull() \
         & F.get(words, 0).rlike(r"^[+-]?[0-9]+$")
-    base = F.lit(anchor).cast("timestamp_ntz")
+    base = ntz_literal(anchor)
     zero = F.lit(0)
 
     def back(years=zero, months=zero, days=zero, hours=zero, mins=zero, secs=zero):
@@ -70,6 +70,12 @@ def resolve_relative_time(c: ColumnLike, anchor: dt.datetime = HISTORY_ANCHOR) -
     return F.when(shaped, F.coalesce(resolved, base)).otherwise(base)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal; built from text, so neither the Python
+    process nor the session time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def format_millis(c: ColumnLike) -> Column:
     return F.date_format(as_col(c), MILLIS_FORMAT)
 

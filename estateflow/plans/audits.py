@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estateflow import schemas
-from estateflow.functions import text
+from estateflow.functions import dates, text
 from estateflow.operators.aggregates import MEDIAN_ACCURACY, column_medians, median_values
 from estateflow.operators.dedupe import latest_per_key, listing_version_order
 from estateflow.operators.keys import assign_keys
@@ -86,7 +86,7 @@ def impute_by_type(bronze: DataFrame, as_of: dt.datetime, accuracy: int = MEDIAN
     numeric = [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.IntegerType))
                and f.name not in ("latitude", "longitude")]
     med = median_values(rows, numeric, accuracy)
-    posted = F.coalesce(F.col("posted_date"), F.lit(as_of).cast("timestamp_ntz"))
+    posted = F.coalesce(F.col("posted_date"), dates.ntz_literal(as_of))
     fills = {}
     for f in fields:
         c = F.col(f.name)

@@ -278,8 +278,8 @@ def fact_listings(properties: DataFrame, configurations: DataFrame, status: Data
         *[c.alias(n) for n, c in _measure_columns(as_of).items()],
         F.col("url").alias("listing_url"), "image_url", F.col("name").alias("property_name"),
         "locality_key", "property_type_key", "status_key", "builder_key", "config_key", "amenity_key",
-        F.lit(stamp).cast("timestamp_ntz").alias("created_timestamp"),
-        F.lit(stamp).cast("timestamp_ntz").alias("updated_timestamp"),
+        dates.ntz_literal(stamp).alias("created_timestamp"),
+        dates.ntz_literal(stamp).alias("updated_timestamp"),
     )
     keyed_fact = assign_keys(full, "listing_key", ["property_id", "config_type"])
     return keyed_fact.select(*schemas.FACT_PROPERTY_LISTINGS.fieldNames())

@@ -152,3 +152,24 @@ def test_canonical_lookup_names(spark):
         "INDEPENDENT HOUSE", "LUXURY APARTMENT", "UNKNOWN", "VILLA"]
     assert values(spark, ["2.5 BHK", "3bhk", "Studio", None, "Other"], labels.canonical_config) == [
         "2.5 BHK", "3 BHK", "1 BHK", "UNKNOWN", "OTHER"]
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark):
+    df = spark.createDataFrame([("2024-03-10T02:30:00Z", "3 months ago")], "p string, r string")
+
+    def evaluate():
+        posted = dates.parse_posted("p")
+        return df.select(posted.alias("posted"), dates.date_key(posted).alias("key"),
+                         dates.resolve_relative_time("r").alias("rel"),
+                         dates.ntz_literal(dt.datetime(2026, 1, 1)).alias("lit")).first()
+
+    before = evaluate()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = evaluate()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert after["posted"] == dt.datetime(2024, 3, 10, 2, 30) and after["key"] == 20240310
+    assert after["rel"] == dt.datetime(2021, 3, 12) and after["lit"] == dt.datetime(2026, 1, 1)
