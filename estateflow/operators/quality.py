@@ -78,3 +78,10 @@ SELECT '{table}' AS table_name,
 # Both raw listing tables, as the duplicate report job reads them.
 DUPLICATE_REPORT_SQL = (duplicate_report_sql("listing_docs", "id") + " UNION ALL "
                         + duplicate_report_sql("listing_history", "Property_id"))
+
+
+def null_profile_sql(relation: str, columns: list[str]) -> str:
+    """Reference SQL (DuckDB) of :func:`null_profile` over ``relation``."""
+    counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in columns)
+    return (f"UNPIVOT (SELECT {counts} FROM ({relation})) ON {', '.join(columns)} "
+            f"INTO NAME column_name VALUE null_count")

@@ -170,3 +170,48 @@ SELECT id, max(CAST(try_strptime(regexp_extract(tag, 'Possession: (\w+ \d{4})',
   AS possession_date
 FROM tags WHERE contains(tag, 'Possession:') GROUP BY id
 """
+
+
+def _row_funnel_sql() -> str:
+    from estateflow.plans.bronze import BRONZE_PROPERTIES_WITH_SOURCE_SQL
+    from estateflow.plans.silver import _TIEBREAK, _parsed_sql
+
+    return f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_TIEBREAK}) AS _rank
+                 FROM ({BRONZE_PROPERTIES_WITH_SOURCE_SQL})) WHERE _rank = 1
+), parsed AS ({_parsed_sql('latest')})
+SELECT 1 AS step_no, 'input' AS step, count(*) AS rows FROM listing_docs
+UNION ALL SELECT 2, 'dedupe', count(*) FROM parsed
+UNION ALL SELECT 3, 'price_consistent', count(*) FILTER (WHERE min_price_val <= max_price_val) FROM parsed
+UNION ALL SELECT 4, 'required_fields', count(*) FILTER (
+  WHERE min_price_val <= max_price_val AND id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)
+  FROM parsed
+"""
+
+
+# Reference SQL (DuckDB) of the cleaning funnel over the raw documents.
+ROW_FUNNEL_SQL = _row_funnel_sql()
+
+
+def _audit_unparsed_sql() -> str:
+    from estateflow.plans.bronze import BRONZE_PROPERTIES_SQL
+    from estateflow.plans.silver import _parsed_sql
+
+    # Failure conditions on the parsed values, per raw text field.
+    checks = {
+        "price_display_value": "min_price_val IS NULL OR max_price_val IS NULL",
+        "property_price": "property_price IS NULL", "avg_price_per_sqft": "avg_price_per_sqft IS NULL",
+        "property_area": "property_area_sqft IS NULL", "size_range": "min_size IS NULL",
+        "posted_date": "posted_date IS NULL", "possession_date": "possession_date IS NULL",
+        "latitude": "latitude IS NULL", "longitude": "longitude IS NULL", "bedrooms": "bedrooms IS NULL",
+    }
+    raw_copies = ", ".join(f"{f} AS _raw_{f}" for f in checks)
+    parts = [f"SELECT id, '{f}' AS field, _raw_{f} AS raw_value FROM parsed "
+             f"WHERE _raw_{f} IS NOT NULL AND ({failed})" for f, failed in checks.items()]
+    return (f"WITH raw AS (SELECT *, {raw_copies} FROM ({BRONZE_PROPERTIES_SQL})), "
+            f"parsed AS ({_parsed_sql('raw')}) " + " UNION ALL ".join(parts))
+
+
+# Reference SQL (DuckDB) of the unparsed-value audit over the raw documents.
+AUDIT_UNPARSED_SQL = _audit_unparsed_sql()

@@ -105,3 +105,50 @@ SELECT id,
     AS floorplan_image_url
 FROM listing_docs
 """
+
+# Unicode white space in DuckDB regular expressions (the White_Space set plus
+# the separators U+001C-U+001F), matching the Spark-side trimming.
+WS_CLASS = r"[\t\n\x0b\f\r\x1c-\x1f\p{Zs}\x{85}\x{2028}\x{2029}]"
+
+# The bronze parent of each document, with its scrape time and source file.
+BRONZE_PROPERTIES_WITH_SOURCE_SQL = r"""
+WITH s AS (
+  SELECT *, CASE WHEN json_valid(seller) THEN
+              CASE json_type(seller) WHEN 'ARRAY' THEN json_extract(seller, '$[0]')
+                                     WHEN 'OBJECT' THEN json_extract(seller, '$') END END AS _seller
+  FROM listing_docs
+)
+SELECT id, name, subtitle, description, posted_date, is_active_property, is_most_contacted,
+  price_display_value, emi, from_url, address.address AS address, address.longAddress AS long_address,
+  polygons_hash.city.name AS city, polygons_hash.locality.name AS locality,
+  polygons_hash.region.name AS region, polygons_hash.state.name AS state,
+  coords[1] AS latitude, coords[2] AS longitude, currency,
+  property_information.area AS property_area, property_information.price AS property_price,
+  property_information.bedrooms AS bedrooms,
+  list_filter(features, lambda f: f.label = 'Avg. Price')[1].description AS avg_price_per_sqft,
+  list_filter(features, lambda f: f.label = 'Possession Starts')[1].description AS possession_date,
+  list_filter(features, lambda f: f.label = 'Sizes')[1].description AS size_range,
+  json_extract_string(_seller, '$.name') AS seller_name, json_extract_string(_seller, '$.type') AS seller_type,
+  json_extract_string(_seller, '$.phone.partialValue') AS seller_phone,
+  json_extract_string(_seller, '$.isPaid') AS seller_is_paid,
+  details.brochure.pdf AS brochure_url,
+  CASE WHEN image_url = '' THEN NULL
+       ELSE replace(replace(image_url, 'is1-2.housingcdn.com', 'housing-images.n7net.in'), '/version/', '/fs/')
+  END AS image_url,
+  CASE WHEN starts_with(url, '/') THEN 'https://housing.com' || url ELSE url END AS url,
+  min_price, max_price, CAST(2 AS INTEGER) AS bathrooms, scraped_at, source_file
+FROM s
+"""
+
+BRONZE_PROPERTIES_SQL = f"SELECT * EXCLUDE (scraped_at, source_file) FROM ({BRONZE_PROPERTIES_WITH_SOURCE_SQL})"
+
+
+def _bronze_null_profile_sql() -> str:
+    from estateflow import schemas
+    from estateflow.operators.quality import null_profile_sql
+
+    return null_profile_sql(BRONZE_PROPERTIES_SQL, schemas.FLAT_SCALARS)
+
+
+# Reference SQL (DuckDB) of the NULL profile of the bronze parent table.
+BRONZE_NULL_PROFILE_SQL = _bronze_null_profile_sql()

@@ -148,3 +148,94 @@ FROM silver_places GROUP BY 1, 2
 """
 # The place mix over the raw documents.
 NEARBY_PLACE_MIX_SQL = f"WITH silver_places AS ({SILVER_PLACES_SQL}) {NEARBY_PLACE_MIX_FROM_SILVER_SQL}"
+
+
+def _over_kept(sql: str) -> str:
+    from estateflow.plans.silver import KEPT_PROPERTIES_SQL
+
+    return f"WITH properties AS ({KEPT_PROPERTIES_SQL}) {sql}"
+
+
+# Reference SQL (DuckDB, over the raw documents) of the reports that read
+# only columns the silver median fill leaves untouched.
+BUILDER_PORTFOLIO_SQL = _over_kept("""
+SELECT seller_name, count(*) AS projects, count(DISTINCT city) AS cities,
+  count(DISTINCT struct_pack(city, locality)) FILTER (WHERE city IS NOT NULL AND locality IS NOT NULL)
+    AS localities,
+  min(min_price_val) AS min_price, max(max_price_val) AS max_price,
+  bool_or(coalesce(seller_is_paid, false)) AS paid
+FROM properties WHERE seller_name IS NOT NULL GROUP BY seller_name
+""")
+
+
+def _amenity_share_sql() -> str:
+    from estateflow.plans.silver import SILVER_AMENITIES_SQL
+
+    shares = ", ".join(f"avg(CAST(coalesce(a.{flag}, false) AS DOUBLE)) AS {name}_share" for flag, name in [
+        ("has_pool", "pool"), ("has_gym", "gym"), ("has_lift", "lift"), ("has_parking", "parking"),
+        ("has_gated_community", "gated_community")])
+    return _over_kept(f"""
+, amenities AS ({SILVER_AMENITIES_SQL})
+SELECT p.city, count(*) AS listings, {shares}
+FROM properties p LEFT JOIN amenities a ON p.id = a.id GROUP BY p.city
+""")
+
+
+AMENITY_SHARE_BY_CITY_SQL = _amenity_share_sql()
+
+
+def _config_price_bands_sql() -> str:
+    from estateflow.plans.silver import SILVER_CONFIGURATIONS_SQL
+
+    return _over_kept(f"""
+, configurations AS ({SILVER_CONFIGURATIONS_SQL})
+SELECT p.city, c.config_type, count(*) AS configurations, count(DISTINCT c.id) AS projects,
+  min(c.min_price_lakhs) AS min_lakhs, quantile_disc(c.min_price_lakhs, 0.5) AS median_lakhs,
+  max(c.max_price_lakhs) AS max_lakhs
+FROM properties p JOIN configurations c ON p.id = c.id GROUP BY p.city, c.config_type
+""")
+
+
+CONFIG_PRICE_BANDS_SQL = _config_price_bands_sql()
+
+
+def _possession_schedule_sql() -> str:
+    from estateflow.plans.silver import SILVER_STATUS_SQL
+
+    shifted = "(p.possession_date - INTERVAL 3 MONTH)"
+    return _over_kept(f"""
+, status AS ({SILVER_STATUS_SQL})
+SELECT p.city, CAST(year({shifted}) AS INTEGER) AS fiscal_year, CAST(quarter({shifted}) AS INTEGER) AS fiscal_quarter,
+  count(*) AS projects,
+  count(*) FILTER (WHERE coalesce(s.is_under_construction, false)) AS under_construction,
+  count(*) FILTER (WHERE coalesce(s.is_ready_to_move, false)) AS ready_to_move
+FROM properties p LEFT JOIN status s ON p.id = s.id
+WHERE p.possession_date IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+
+POSSESSION_SCHEDULE_SQL = _possession_schedule_sql()
+
+# With the as-of date of the bundled jobs, 2026-01-01.
+DAYS_ON_MARKET_BY_CITY_SQL = _over_kept("""
+SELECT city, count(*) AS listings, count(posted_date) AS dated,
+  avg(datediff('day', CAST(posted_date AS DATE), DATE '2026-01-01')) AS avg_days,
+  CAST(max(datediff('day', CAST(posted_date AS DATE), DATE '2026-01-01')) AS INTEGER) AS max_days
+FROM properties GROUP BY city
+""")
+
+
+def _locality_accessibility_sql() -> str:
+    from estateflow.plans.gold import FACT_NEARBY_PLACES_FROM_SILVER_SQL
+    from estateflow.plans.silver import SILVER_PLACES_SQL
+
+    return _over_kept(f"""
+, silver_places AS ({SILVER_PLACES_SQL}), bridge AS ({FACT_NEARBY_PLACES_FROM_SILVER_SQL})
+SELECT p.city, p.locality, count(DISTINCT p.id) AS listings, count(*) AS places,
+  avg(b.accessibility_score) AS avg_accessibility_score,
+  count(*) FILTER (WHERE b.distance_km <= 1) AS near_places
+FROM properties p JOIN bridge b ON p.id = b.property_id GROUP BY p.city, p.locality
+""")
+
+
+LOCALITY_ACCESSIBILITY_SQL = _locality_accessibility_sql()

@@ -301,3 +301,110 @@ FROM t
 
 # Reference SQL (DuckDB) for the cleaned configurations over the raw documents.
 SILVER_CONFIGURATIONS_SQL = _silver_configurations_sql()
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _finite_sql(expr: str) -> str:
+    return f"(CASE WHEN isfinite({expr}) THEN {expr} END)"
+
+
+def _number_sql(expr: str) -> str:
+    return _finite_sql(f"TRY_CAST({_strip_sql(expr)} AS DOUBLE)")
+
+
+def _amount_sql(expr: str) -> str:
+    """Rupees from text, as :func:`estateflow.functions.amounts.parse_amount`."""
+    s = _strip_sql(f"replace(replace({expr}, '₹', ''), ',', '')")
+    lead = f"'^([0-9.]+){_WS}*([KkLl]|[Cc]r)?'"
+    num = f"regexp_extract({s}, {lead}, 1)"
+    unit = f"lower(regexp_extract({s}, {lead}, 2))"
+
+    def scaled(factor: int) -> str:
+        return f"CAST(TRY_CAST({num} AS DECIMAL(38,10)) * {factor} AS DOUBLE)"
+
+    value = (f"CASE WHEN regexp_matches({s}, '^[0-9.]') THEN CASE {unit} WHEN 'k' THEN {scaled(10**3)} "
+             f"WHEN 'l' THEN {scaled(10**5)} WHEN 'cr' THEN {scaled(10**7)} ELSE TRY_CAST({num} AS DOUBLE) END "
+             f"ELSE TRY_CAST({s} AS DOUBLE) END")
+    return _finite_sql(value)
+
+
+def _parsed_sql(relation: str) -> str:
+    """Parsed values added to the rows of ``relation`` (bronze parent columns)."""
+    parts = "string_split(price_display_value, '-')"
+    sizes = r"string_split(regexp_replace(size_range, 'sq\.ft\.?', '', 'g'), '-')"
+    posted = "try_strptime(posted_date, '%Y-%m-%dT%H:%M:%SZ')"
+    return f"""
+SELECT * REPLACE (
+  {_amount_sql('property_price')} AS property_price,
+  {_amount_sql("split_part(avg_price_per_sqft, '/', 1)")} AS avg_price_per_sqft,
+  {_number_sql('latitude')} AS latitude, {_number_sql('longitude')} AS longitude,
+  TRY_CAST(trunc({_number_sql('bedrooms')}) AS INTEGER) AS bedrooms,
+  {posted} AS posted_date,
+  CASE WHEN possession_date IS NOT NULL THEN CAST(try_strptime(possession_date, '%b, %Y') AS DATE)
+       ELSE CAST({posted} AS DATE) END AS possession_date,
+  CASE lower(is_active_property) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active_property,
+  CASE lower(is_most_contacted) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_most_contacted,
+  CASE lower(seller_is_paid) WHEN 'true' THEN true WHEN 'false' THEN false END AS seller_is_paid),
+  CASE WHEN len({parts}) = 2 THEN {_amount_sql(f'{parts}[1]')} END AS min_price_val,
+  CASE WHEN len({parts}) = 2 THEN {_amount_sql(f'{parts}[2]')} END AS max_price_val,
+  {_finite_sql("TRY_CAST(regexp_extract(property_area, '[0-9.]+', 0) AS DOUBLE)")} AS property_area_sqft,
+  {_number_sql(f'{sizes}[1]')} AS min_size, {_number_sql(f'{sizes}[2]')} AS max_size
+FROM {relation}
+"""
+
+
+def _parse_listing_values_sql() -> str:
+    from estateflow.plans.bronze import BRONZE_PROPERTIES_SQL
+
+    return (f"SELECT id, {', '.join(PARSED)} FROM ({_parsed_sql(f'({BRONZE_PROPERTIES_SQL})')})")
+
+
+# Reference SQL (DuckDB) of parse_listing_values over the raw documents.
+PARSE_LISTING_VALUES_SQL = _parse_listing_values_sql()
+
+_TEXT = ["id", "name", "subtitle", "description", "posted_date", "is_active_property", "is_most_contacted",
+         "price_display_value", "emi", "from_url", "address", "long_address", "city", "locality", "region",
+         "state", "latitude", "longitude", "currency", "property_area", "property_price", "bedrooms",
+         "avg_price_per_sqft", "possession_date", "size_range", "seller_name", "seller_type", "seller_phone",
+         "seller_is_paid", "brochure_url", "image_url", "url", "source_file"]
+# Version order of a listing, then every other column, as the Spark dedupe.
+_TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "posted_date", "scraped_at", "source_file", "name", "subtitle", "description", "is_active_property",
+    "is_most_contacted", "price_display_value", "emi", "from_url", "address", "long_address", "city",
+    "locality", "region", "state", "latitude", "longitude", "currency", "property_area", "property_price",
+    "bedrooms", "avg_price_per_sqft", "possession_date", "size_range", "seller_name", "seller_type",
+    "seller_phone", "seller_is_paid", "brochure_url", "image_url", "url", "min_price", "max_price",
+    "bathrooms"])
+
+
+def _kept_properties_sql() -> str:
+    from estateflow.plans.bronze import BRONZE_PROPERTIES_WITH_SOURCE_SQL
+
+    trimmed = ", ".join(f"trim({c}, ' ') AS {c}" for c in _TEXT)
+    cleaned = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_TIEBREAK}) AS _rank
+                 FROM ({BRONZE_PROPERTIES_WITH_SOURCE_SQL}) WHERE id IS NOT NULL) WHERE _rank = 1
+), trimmed AS (
+  SELECT * REPLACE ({trimmed}) FROM latest
+), parsed AS ({_parsed_sql('trimmed')})
+SELECT * REPLACE (
+  {", ".join(f"{_title(c)} AS {c}" for c in TITLE_CASED)},
+  coalesce(bedrooms, -1) AS bedrooms, coalesce(bathrooms, -1) AS bathrooms,
+  coalesce(brochure_url, '') AS brochure_url, coalesce(image_url, '') AS image_url),
+  coalesce({_strip_sql(f"regexp_replace(regexp_replace(description, '<[^\\n]*?>', '', 'g'), '{_WS}+', ' ', 'g')")}, '')
+    AS description_clean
+FROM parsed
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND min_price_val IS NOT NULL
+  AND max_price_val IS NOT NULL AND min_price_val <= max_price_val
+"""
+    return cleaned
+
+
+# Reference SQL (DuckDB): silver properties before the median fill, with every
+# column the fill does not touch exact. Reports that read only those columns
+# are stated over it.
+KEPT_PROPERTIES_SQL = _kept_properties_sql()

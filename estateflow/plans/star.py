@@ -180,3 +180,25 @@ def star_integrity_report(store: TableStore, as_of: dt.date) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("check_name", F.col("failing_rows").cast("bigint"))
+
+
+def _layer_row_counts_sql() -> str:
+    from estateflow.plans.bronze import (
+        BRONZE_AMENITIES_SQL, BRONZE_CONFIGS_SQL, BRONZE_PLACES_SQL, BRONZE_TAGS_SQL)
+    from estateflow.plans.silver import (
+        KEPT_PROPERTIES_SQL, SILVER_AMENITIES_SQL, SILVER_CONFIGURATIONS_SQL, SILVER_PLACES_SQL,
+        SILVER_STATUS_SQL)
+
+    tables = {
+        "df_properties": "SELECT * FROM listing_docs", "df_config": BRONZE_CONFIGS_SQL,
+        "df_tags": BRONZE_TAGS_SQL, "df_amenities": BRONZE_AMENITIES_SQL, "df_places": BRONZE_PLACES_SQL,
+        "properties": KEPT_PROPERTIES_SQL, "property_configurations": SILVER_CONFIGURATIONS_SQL,
+        "property_status": SILVER_STATUS_SQL, "property_amenities": SILVER_AMENITIES_SQL,
+        "property_nearby_places": SILVER_PLACES_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({q})"
+                              for n, q in tables.items())
+
+
+# Reference SQL (DuckDB) of the bronze and silver row counts after a load.
+LAYER_ROW_COUNTS_SQL = _layer_row_counts_sql()

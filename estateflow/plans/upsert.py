@@ -27,3 +27,19 @@ def merge_latest(store: TableStore, table: str, incoming: DataFrame) -> DataFram
     if store.exists(table):
         rows = store.read(table, incoming.schema).unionByName(rows)
     return store.overwrite(table, latest_versions(rows))
+
+
+def _latest_listings_sql() -> str:
+    from estateflow.plans.bronze import BRONZE_PROPERTIES_WITH_SOURCE_SQL
+    from estateflow.plans.silver import _TIEBREAK
+
+    return f"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_TIEBREAK}) AS _rank
+  FROM ({BRONZE_PROPERTIES_WITH_SOURCE_SQL}) WHERE id IS NOT NULL) WHERE _rank = 1
+"""
+
+
+# Reference SQL (DuckDB) of the current-listings table after merging every
+# listing version: the latest version of each non-NULL id.
+LATEST_LISTINGS_SQL = _latest_listings_sql()

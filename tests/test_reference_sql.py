@@ -11,7 +11,7 @@ import pytest
 
 from estateflow import jobs
 from estateflow.operators import quality
-from estateflow.plans import audits, bronze, gold, history, reports, silver
+from estateflow.plans import audits, bronze, gold, history, reports, silver, star, upsert
 
 CASES = {
     "bronze_tags": bronze.BRONZE_TAGS_SQL,
@@ -32,6 +32,20 @@ CASES = {
     "history_locality_trend": history.HISTORY_LOCALITY_TREND_SQL,
     "duplicate_report": quality.DUPLICATE_REPORT_SQL,
     "possession_from_tags": audits.POSSESSION_FROM_TAGS_SQL,
+    "bronze_properties": bronze.BRONZE_PROPERTIES_SQL,
+    "null_profile": bronze.BRONZE_NULL_PROFILE_SQL,
+    "parse_listing_values": silver.PARSE_LISTING_VALUES_SQL,
+    "audit_unparsed": audits.AUDIT_UNPARSED_SQL,
+    "row_funnel": audits.ROW_FUNNEL_SQL,
+    "layer_row_counts": star.LAYER_ROW_COUNTS_SQL,
+    "upsert_latest_listings": upsert.LATEST_LISTINGS_SQL,
+    "stream_latest_listings": upsert.LATEST_LISTINGS_SQL,
+    "builder_portfolio": reports.BUILDER_PORTFOLIO_SQL,
+    "amenity_share_by_city": reports.AMENITY_SHARE_BY_CITY_SQL,
+    "config_price_bands": reports.CONFIG_PRICE_BANDS_SQL,
+    "possession_schedule": reports.POSSESSION_SCHEDULE_SQL,
+    "days_on_market_by_city": reports.DAYS_ON_MARKET_BY_CITY_SQL,
+    "locality_accessibility": reports.LOCALITY_ACCESSIBILITY_SQL,
 }
 TABLES = ["listing_docs", "listing_history", "scrape_files", "history_files", "config_catalog"]
 
