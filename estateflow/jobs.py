@@ -365,7 +365,7 @@ def stream_latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, root)
     stream = ingest.read_stream(spark, _input_glob(source_dir, "listing_docs"), ingest.LISTING_STREAM_SCHEMA)
     ingest.run_to_end(ingest.maintain_latest(stream, store, f"{root}/_checkpoint"))
-    return store.read("current_listings")
+    return ingest.read_latest(store)
 
 
 def upsert_latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:

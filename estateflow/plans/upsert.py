@@ -21,6 +21,23 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], listing_version_order())
 
 
+def append_versions(store: TableStore, table: str, incoming: DataFrame) -> None:
+    """Add listing versions to ``table`` without resolving them: a write of
+    the batch only. Appending the same rows twice changes nothing once read
+    through :func:`current_listings`."""
+    store.append(table, incoming.filter(F.col("id").isNotNull()))
+
+
+def current_listings(store: TableStore, table: str, schema=None) -> DataFrame:
+    """The latest version per id over everything appended to ``table``."""
+    return latest_versions(store.read(table, schema))
+
+
+def compact(store: TableStore, table: str) -> DataFrame:
+    """Replace ``table`` by its latest versions (one row per id)."""
+    return store.overwrite(table, current_listings(store, table))
+
+
 def merge_latest(store: TableStore, table: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` listing versions into ``table``; returns the new table."""
     rows = incoming.filter(F.col("id").isNotNull())

@@ -72,15 +72,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+    """Cut the lineage of ``df`` by writing it once as a Parquet table in the
+    shared checkpoint directory and reading it back.
 
     Used where a plan would otherwise run twice (an aggregate over a result
     that is then reused) or where later steps must see fixed rows, such as
-    surrogate keys numbered per partition. The data lands in the shared
-    checkpoint directory, so a lost executor does not lose it.
+    surrogate keys numbered per partition. Unlike an eager ``checkpoint()``,
+    which computes the lineage once for the action and again to write it,
+    the write computes it once; a lost executor does not lose the rows.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = f"{checkpoint_dir(spark).rstrip('/')}/estateflow-{run_id()}"
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

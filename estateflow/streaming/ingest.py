@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estateflow import schemas
 from estateflow.operators import nested
 from estateflow.plans import scrape
-from estateflow.plans.upsert import merge_latest
+from estateflow.plans.upsert import append_versions, compact, current_listings
 from estateflow.sources.tables import TableStore
 
 SOURCE_COLUMNS = ("scraped_at", "source_file")
@@ -75,12 +75,21 @@ def ingest_scrape_files(stream: DataFrame, sink: str, quarantine: str, checkpoin
 
 
 def maintain_latest(stream: DataFrame, store: TableStore, checkpoint: str, table: str = "current_listings",
-                    available_now: bool = True,
+                    available_now: bool = True, compact_every: int = 10,
                     on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Merge every micro-batch of listings into the keyed ``table``."""
+    """Keep the keyed ``table`` up to date from a stream of listings.
+
+    Each micro-batch appends its versions (a write of the batch only) and the
+    table is read through :func:`read_latest`, which keeps the latest version
+    per id; every ``compact_every`` batches the table is rewritten as one row
+    per id. A replayed batch appends rows already present, which the latest
+    version rule absorbs, so restarts neither lose nor double-count.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = nested.bronze_parent(nested.flatten_listings(batch, SOURCE_COLUMNS), SOURCE_COLUMNS)
-        merge_latest(store, table, incoming)
+        append_versions(store, table, incoming)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(store, table)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -89,6 +98,11 @@ def maintain_latest(stream: DataFrame, store: TableStore, checkpoint: str, table
     return writer.start()
 
 
+def read_latest(store: TableStore, table: str = "current_listings") -> DataFrame:
+    """The current-listings table: latest version per id."""
+    return current_listings(store, table)
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait until available-now queries have processed everything."""
     for q in queries if isinstance(queries, list) else [queries]:

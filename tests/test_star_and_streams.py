@@ -147,8 +147,8 @@ def test_stream_latest_matches_batch_upsert(spark, odd_dir, scratch):
     raw = _split_input(spark, odd_dir, src, 5)
     store = TableStore(spark, f"{scratch}/latest-store")
     stream = ingest.read_stream(spark, src, ingest.LISTING_STREAM_SCHEMA, max_files_per_trigger=2)
-    ingest.run_to_end(ingest.maintain_latest(stream, store, f"{scratch}/latest-ckpt"))
-    streamed = store.read("current_listings")
+    ingest.run_to_end(ingest.maintain_latest(stream, store, f"{scratch}/latest-ckpt", compact_every=2))
+    streamed = ingest.read_latest(store)
     batch_store = TableStore(spark, f"{scratch}/latest-batch")
     parent = nested.bronze_parent(nested.flatten_listings(raw, ingest.SOURCE_COLUMNS), ingest.SOURCE_COLUMNS)
     batch = upsert.merge_latest(batch_store, "current_listings", parent)
