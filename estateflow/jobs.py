@@ -456,3 +456,14 @@ def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     from estateflow.sources import catalog
 
     return catalog.create_layer_tables(spark, fresh_run_root(spark, "create_layer_tables"))
+
+
+def seller_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builder, agent, owner and other seller shares per city and price tier."""
+    return reports.seller_type_mix(silver_properties_frame(spark, source_dir))
+
+
+def locality_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly median price per sq ft per locality, from real rates only."""
+    kept = audits.kept_before_fill(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties)
+    return reports.locality_rate_trend(kept)

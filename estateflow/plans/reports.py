@@ -239,3 +239,43 @@ FROM properties p JOIN bridge b ON p.id = b.property_id GROUP BY p.city, p.local
 
 
 LOCALITY_ACCESSIBILITY_SQL = _locality_accessibility_sql()
+
+
+# Seller kinds reported separately; every other type, NULL included, is "other".
+SELLER_KINDS = ["Builder", "Agent", "Owner"]
+
+
+def seller_type_mix(properties: DataFrame) -> DataFrame:
+    """Share of builder, agent, owner and other sellers per city and price
+    tier; every share is over all listings of the group, so they sum to 1."""
+    kind = F.col("seller_type")
+    shares = [F.avg(F.coalesce(kind == k, F.lit(False)).cast("double")).alias(f"{k.lower()}_share")
+              for k in SELLER_KINDS]
+    other = F.avg(F.when(kind.isin(SELLER_KINDS), 0.0).otherwise(1.0)).alias("other_share")
+    return (properties.withColumn("tier", labels.price_tier("max_price_val"))
+            .groupBy("city", "tier")
+            .agg(F.count(F.lit(1)).alias("listings"), *shares, other))
+
+
+def locality_rate_trend(kept: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Monthly listing counts and median price per sq ft per locality, by
+    posting month, over real rates only (before any median fill)."""
+    month = F.trunc(F.to_date("posted_date"), "month")
+    return (kept.filter(F.col("posted_date").isNotNull()).withColumn("month", month)
+            .groupBy("city", "locality", "month")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.count("avg_price_per_sqft").alias("priced"),
+                 F.percentile_approx("avg_price_per_sqft", 0.5, accuracy).alias("median_price_per_sqft")))
+
+
+# Reference SQL (DuckDB) of the seller mix over the raw documents.
+SELLER_TYPE_MIX_SQL = _over_kept("""
+SELECT city, CASE WHEN max_price_val > 10000000 THEN 'Tier 1' WHEN max_price_val > 5000000 THEN 'Tier 2'
+                  ELSE 'Tier 3' END AS tier,
+  count(*) AS listings,
+  avg(CASE WHEN seller_type = 'Builder' THEN 1.0 ELSE 0.0 END) AS builder_share,
+  avg(CASE WHEN seller_type = 'Agent' THEN 1.0 ELSE 0.0 END) AS agent_share,
+  avg(CASE WHEN seller_type = 'Owner' THEN 1.0 ELSE 0.0 END) AS owner_share,
+  avg(CASE WHEN seller_type IN ('Builder', 'Agent', 'Owner') THEN 0.0 ELSE 1.0 END) AS other_share
+FROM properties GROUP BY 1, 2
+""")

@@ -46,6 +46,7 @@ CASES = {
     "possession_schedule": reports.POSSESSION_SCHEDULE_SQL,
     "days_on_market_by_city": reports.DAYS_ON_MARKET_BY_CITY_SQL,
     "locality_accessibility": reports.LOCALITY_ACCESSIBILITY_SQL,
+    "seller_type_mix": reports.SELLER_TYPE_MIX_SQL,
 }
 TABLES = ["listing_docs", "listing_history", "scrape_files", "history_files", "config_catalog"]
 
@@ -76,3 +77,26 @@ def test_job_matches_reference_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     assert df.columns == want_cols
     assert Counter(tuple(_norm(x) for x in r) for r in df.collect()) == want
+
+
+def test_locality_rate_trend_medians_are_group_values(spark, folder):
+    from estateflow.plans import silver
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW listing_docs AS SELECT * FROM '{folder}/listing_docs.parquet'")
+    rows = con.execute(f"""
+        SELECT city, locality, CAST(date_trunc('month', posted_date) AS DATE) AS month,
+               count(*) AS n, list(avg_price_per_sqft ORDER BY avg_price_per_sqft) FILTER
+                 (WHERE avg_price_per_sqft IS NOT NULL) AS rates
+        FROM ({silver.KEPT_PROPERTIES_SQL}) WHERE posted_date IS NOT NULL GROUP BY 1, 2, 3""").fetchall()
+    want = {(c, loc, m): (n, rates or []) for c, loc, m, n, rates in rows}
+    got = jobs.locality_rate_trend(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, rates = want[(r["city"], r["locality"], r["month"])]
+        assert (r["listings"], r["priced"]) == (n, len(rates))
+        if rates:
+            rank = rates.index(r["median_price_per_sqft"]) + 1
+            assert abs(rank - (len(rates) + 1) / 2) <= 0.01 * len(rates) + 1
+        else:
+            assert r["median_price_per_sqft"] is None
