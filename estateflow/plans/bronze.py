@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from estateflow.operators import nested
-from estateflow.session import materialize
+from estateflow.session import materialize, run_concurrently, spread
 from estateflow.sources.tables import TableStore
 
 BRONZE_TABLES = ["df_properties", "df_config", "df_tags", "df_amenities", "df_places"]
@@ -41,8 +41,10 @@ def bronze_tables(flat: DataFrame, keep: tuple[str, ...] = ()) -> BronzeTables:
 def bronze_layer(raw: DataFrame, store: TableStore, keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Flatten once, then write the five bronze tables, each replacing its
     previous version. Returns the written tables as read back."""
-    flat = materialize(nested.flatten_listings(raw, keep))
-    return {name: store.overwrite(name, df) for name, df in bronze_tables(flat, keep).by_name().items()}
+    flat = materialize(nested.flatten_listings(spread(raw), keep))
+    tables = bronze_tables(flat, keep).by_name()
+    return run_concurrently({name: (lambda df=df, name=name: store.overwrite(name, df))
+                             for name, df in tables.items()})
 
 
 # Reference SQL (DuckDB, over a view named listing_docs) for the bronze child
