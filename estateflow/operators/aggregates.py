@@ -33,11 +33,17 @@ TRACKED_AMENITIES = {
 MEDIAN_ACCURACY = 10_000
 
 
-def value_flags(df: DataFrame, key: str, value: str, flags: Mapping[str, str]) -> DataFrame:
+def value_flags(df: DataFrame, key: str, value: str, flags: Mapping[str, str] | None = None,
+                prefix: str = "has_") -> DataFrame:
     """Per key, one flag per wanted value: true when some trimmed value equals
     it exactly. This is a pivot over fixed values, so no pass is needed to
-    discover them."""
+    discover them. With ``flags=None`` the values are discovered first (one
+    distinct aggregate, whose size is the number of distinct values) and each
+    gets a column ``prefix + value``."""
     v = trim_spaces(value)
+    if flags is None:
+        seen = [r[0] for r in df.select(v.alias("v")).filter("v IS NOT NULL").distinct().orderBy("v").collect()]
+        flags = {prefix + s: s for s in seen}
     aggs = [F.bool_or(v.eqNullSafe(F.lit(want))).alias(name) for name, want in flags.items()]
     return df.groupBy(key).agg(*aggs)
 

@@ -85,3 +85,9 @@ def null_profile_sql(relation: str, columns: list[str]) -> str:
     counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in columns)
     return (f"UNPIVOT (SELECT {counts} FROM ({relation})) ON {', '.join(columns)} "
             f"INTO NAME column_name VALUE null_count")
+
+
+def preview(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
+    """A few rows of a table for a look, ordered by ``order`` (a top-n) so the
+    preview is repeatable; without an order, any ``n`` rows."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -225,14 +225,29 @@ def fact_listing_measures(properties: DataFrame, configurations: DataFrame, as_o
     return listing_measures(fact_grain(properties, configurations), as_of)
 
 
+def lookup_parent_city(df: DataFrame, dim_city: DataFrame, dim_locality: DataFrame) -> DataFrame:
+    """Add ``city_key``: the first city member whose name matches the listing's
+    city (NULL as Unknown) and that is the parent of its locality member. The
+    listing fact does not carry it; reports that need the city member do."""
+    loc = first_key_per_name(dim_locality, "locality_key", labels.lookup_name("locality_name"), "_locality")
+    parents = dim_locality.select("locality_key", F.col("city_key").alias("_parent"))
+    city = first_key_per_name(dim_city, "city_key", labels.lookup_name("city_name"), "_city_name")
+    return (df.withColumns({"_locality": labels.lookup_name("locality"), "_city": labels.lookup_name("city")})
+            .join(loc, "_locality", "left").join(parents, "locality_key", "left")
+            .join(city, (F.col("_city") == F.col("_city_name")) & (F.col("_parent") == F.col("city_key")), "left")
+            .drop("_city_name", "_city", "_locality", "_parent", "locality_key"))
+
+
 def resolve_keys(grain: DataFrame, status: DataFrame, amenities: DataFrame,
-                 dims: dict[str, DataFrame]) -> DataFrame:
+                 dims: dict[str, DataFrame], match_city: bool = False) -> DataFrame:
     """Attach the six looked-up dimension keys to the fact grain; no match is 999.
 
     Status, amenity and property-type lookups are at most a few dozen rows
     (five flags, or a fixed list) and are broadcast; locality, builder and
     configuration lookups grow with the data, so the join strategy is left to
     adaptive execution, which also splits a hot locality across tasks.
+    Localities match by name alone, so namesakes in other cities merge;
+    ``match_city=True`` also requires the locality's parent city name to match.
     """
     s = status.filter(F.col("id").isNotNull())
     a = amenities.filter(F.col("id").isNotNull())
@@ -244,7 +259,15 @@ def resolve_keys(grain: DataFrame, status: DataFrame, amenities: DataFrame,
         "_ptype": labels.canonical_property_type("config_category"),
         "_config": labels.canonical_config("config_type"),
     })
-    loc = first_key_per_name(dims["dim_locality"], "locality_key", labels.lookup_name("locality_name"), "_locality")
+    if match_city:
+        named = dims["dim_locality"].join(dims["dim_city"].select("city_key", "city_name"), "city_key", "left")
+        df = df.withColumn("_locality", F.concat_ws("\u0000", labels.lookup_name("locality"),
+                                                    labels.lookup_name("city")))
+        loc = first_key_per_name(named, "locality_key", F.concat_ws(
+            "\u0000", labels.lookup_name("locality_name"), labels.lookup_name("city_name")), "_locality")
+    else:
+        loc = first_key_per_name(dims["dim_locality"], "locality_key", labels.lookup_name("locality_name"),
+                                 "_locality")
     bld = first_key_per_name(dims["dim_builder"], "builder_key", labels.lookup_name("builder_name"), "_builder")
     ptype = first_key_per_name(dims["dim_property_type"], "property_type_key",
                                F.upper(F.trim("property_type")), "_ptype")

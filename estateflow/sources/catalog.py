@@ -74,3 +74,15 @@ def create_layer_tables(spark: SparkSession, root: str, database: str | None = N
                   f"{layout} LOCATION '{location}'")
         rows.append((name, location, len(schema.fields)))
     return spark.createDataFrame(rows, "table_name string, location string, columns int")
+
+
+def append_with_defaults(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Insert the columns ``df`` has into a declared table; the table's column
+    defaults (audit timestamps, flags, scores) fill the others."""
+    view = "_append_" + run_id().replace("-", "_")
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    try:
+        spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM `{view}`")
+    finally:
+        spark.catalog.dropTempView(view)

@@ -1,6 +1,6 @@
 """Input tables and the layer table store.
 
-Layer tables are plain Parquet folders under one root. Each write goes to a
+Layer tables are plain file folders (Parquet by default) under one root. Each write goes to a
 new segment folder, and a segment only counts once Spark's job commit has
 written its ``_SUCCESS`` marker, so a stopped or failed write never leaves a
 partial table visible. An overwrite writes a ``base`` segment that hides
@@ -41,18 +41,15 @@ class _Fs:
             p = self._jvm.org.apache.hadoop.fs.Path(p, n)
         return bool(self._fs.exists(p))
 
-    def write_text(self, name: str, text: str) -> None:
-        out = self._fs.create(self._jvm.org.apache.hadoop.fs.Path(self._path, name), True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
 
 class TableStore:
-    """Named Parquet tables under ``root`` with atomic replace and append."""
+    """Named tables under ``root`` with atomic replace and append, stored in
+    ``fmt`` (Parquet by default, any file format Spark writes)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -76,14 +73,14 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed data under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return reader.load(paths)
 
     def _write(self, name: str, df: DataFrame, kind: str) -> str:
         target = f"{self.path(name)}/{kind}-{run_id()}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").format(self.fmt).save(target)
         return target
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
