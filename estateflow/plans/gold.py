@@ -293,8 +293,14 @@ def fact_listing_keys(grain: DataFrame, status: DataFrame, amenities: DataFrame,
 
 def fact_listings(properties: DataFrame, configurations: DataFrame, status: DataFrame,
                   amenities: DataFrame, dims: dict[str, DataFrame], as_of: dt.date,
-                  loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The listing fact: grain, seven keys, measures, date keys and audit times."""
+                  loaded_at: dt.datetime | None = None, layout: list[str] | None = None) -> DataFrame:
+    """The listing fact: grain, seven keys, measures, date keys and audit times.
+
+    With ``layout`` the rows are range-partitioned and sorted by those columns
+    and the listing keys are numbered in that order, so the fact is shuffled
+    once and can be written as it is; without it, keys follow (property,
+    configuration).
+    """
     stamp = loaded_at or dt.datetime.combine(as_of, dt.time())
     keyed = resolve_keys(fact_grain(properties, configurations), status, amenities, dims)
     full = keyed.select(
@@ -304,7 +310,11 @@ def fact_listings(properties: DataFrame, configurations: DataFrame, status: Data
         dates.ntz_literal(stamp).alias("created_timestamp"),
         dates.ntz_literal(stamp).alias("updated_timestamp"),
     )
-    keyed_fact = assign_keys(full, "listing_key", ["property_id", "config_type"])
+    if layout:
+        full = full.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        keyed_fact = assign_keys(full, "listing_key")
+    else:
+        keyed_fact = assign_keys(full, "listing_key", ["property_id", "config_type"])
     return keyed_fact.select(*schemas.FACT_PROPERTY_LISTINGS.fieldNames())
 
 

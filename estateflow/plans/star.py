@@ -110,8 +110,8 @@ def load_facts(silver_tables: dict[str, DataFrame], dims: dict[str, DataFrame],
     def listings() -> DataFrame:
         fact = gold.fact_listings(silver_tables["properties"], silver_tables["property_configurations"],
                                   silver_tables["property_status"], silver_tables["property_amenities"],
-                                  dims, as_of)
-        return store.write_clustered("fact_property_listings", fact, FACT_LAYOUT)
+                                  dims, as_of, layout=FACT_LAYOUT)
+        return store.overwrite("fact_property_listings", fact)
 
     def bridge() -> DataFrame:
         return store.overwrite("fact_property_nearby_places",

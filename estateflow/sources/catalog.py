@@ -61,7 +61,7 @@ def create_layer_tables(spark: SparkSession, root: str, database: str | None = N
     """Create the five silver and ten gold tables under ``root`` in a new
     database (replacing tables of the same name there)."""
     db = database or "estateflow_" + run_id().replace("-", "_")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root.rstrip('/')}/_database'")
     rows = []
     for name, schema in {**SILVER_DDL, **GOLD_DDL}.items():
         location = f"{root.rstrip('/')}/{name}"
