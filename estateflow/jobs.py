@@ -354,10 +354,10 @@ def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_scrape_files(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_run_root(spark, "stream_scrape_files")
+    store = TableStore(spark, root)
     stream = ingest.read_stream(spark, _input_glob(source_dir, "scrape_files"), ingest.SCRAPE_FILE_SCHEMA)
-    ingest.run_to_end(ingest.ingest_scrape_files(stream, f"{root}/scraped_listings", f"{root}/quarantine",
-                                                 f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/scraped_listings")
+    ingest.run_to_end(ingest.ingest_scrape_files(stream, store, f"{root}/_checkpoint"))
+    return store.read("scraped_listings")
 
 
 def stream_latest_listings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,27 +23,38 @@ def _parsed(payload: Column) -> Column:
     return F.from_json(payload, schemas.RAW_PAYLOAD)
 
 
-def payload_problem(payload: Column) -> Column:
+def payload_problem(payload: Column, parsed: Column | None = None) -> Column:
     """Why a payload is rejected, or NULL when it is one valid JSON array."""
     body = F.regexp_replace(payload, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     shaped = body.startswith("[") & body.endswith("]")
     length = F.json_array_length(body)
     return (F.when(~shaped, F.lit(REASON_NOT_ARRAY))
             .when(length.isNull(), F.lit(REASON_INVALID))
-            .when(_parsed(body).isNull(), F.lit(REASON_NOT_DOCUMENTS)))
+            .when((_parsed(body) if parsed is None else parsed).isNull(), F.lit(REASON_NOT_DOCUMENTS)))
 
 
-def split_payloads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(documents, quarantine): documents are (file_id, file_name, doc_index,
-    doc) for valid payloads; quarantine is (file_id, file_name, reason)."""
-    checked = files.withColumn("_problem", payload_problem(F.col("payload")))
+def check_payloads(files: DataFrame) -> DataFrame:
+    """Files with their parsed documents (``_parsed``) and rejection reason
+    (``_problem``), each payload parsed once."""
+    parsed = files.withColumn("_parsed", _parsed(F.col("payload")))
+    return parsed.withColumn("_problem", payload_problem(F.col("payload"), F.col("_parsed")))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(documents, quarantine) of checked files."""
     docs = (checked.filter(F.col("_problem").isNull())
-            .select("file_id", "file_name", F.posexplode(_parsed(F.col("payload"))).alias("doc_index", "doc")))
+            .select("file_id", "file_name", F.posexplode("_parsed").alias("doc_index", "doc")))
     quarantine = checked.filter(F.col("_problem").isNotNull()).select(
         "file_id", "file_name", F.col("_problem").alias("reason"))
     return docs, quarantine
 
 
+def split_payloads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(documents, quarantine): documents are (file_id, file_name, doc_index,
+    doc) for valid payloads; quarantine is (file_id, file_name, reason)."""
+    return split_checked(check_payloads(files))
+
+
 def flatten_documents(docs: DataFrame, keep: tuple[str, ...] = ("file_id", "doc_index")) -> DataFrame:
     """Flat listing rows of parsed documents, after the ``keep`` columns."""
     doc = F.col("doc")

@@ -92,6 +92,20 @@ class TableStore:
         self._write(name, df, "add")
         return self.read(name, df.schema)
 
+    def append_once(self, name: str, df: DataFrame, token: str) -> None:
+        """Append ``df`` unless a committed segment tagged ``token`` exists.
+
+        Streaming micro-batches pass their batch id: a batch replayed after a
+        restart finds its committed segment and writes nothing, while an
+        attempt that never committed stays invisible and is written anew.
+        """
+        fs = _Fs(self.spark, self.path(name))
+        done = any(s.startswith("add-") and s.endswith(f"-{token}") and fs.has(s, "_SUCCESS")
+                   for s in fs.children())
+        if not done:
+            target = f"{self.path(name)}/add-{run_id()}-{token}"
+            df.write.mode("errorifexists").format(self.fmt).save(target)
+
     def write_clustered(self, name: str, df: DataFrame, keys: list[str],
                         partitions: int | None = None) -> DataFrame:
         """Replace the table laid out by ``keys``: range-partitioned and sorted

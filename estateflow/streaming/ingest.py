@@ -65,13 +65,25 @@ def ingest_listings(stream: DataFrame, sink: str, checkpoint: str,
     return _start(flat, sink, checkpoint, available_now)
 
 
-def ingest_scrape_files(stream: DataFrame, sink: str, quarantine: str, checkpoint: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Parse arriving scraped files: flat rows to ``sink``, invalid payloads to
-    ``quarantine``. Each output is its own query with its own commit log."""
-    docs, bad = scrape.parse_scrape_files(stream)
-    return [_start(docs, sink, f"{checkpoint}/rows", available_now),
-            _start(bad, quarantine, f"{checkpoint}/quarantine", available_now)]
+def ingest_scrape_files(stream: DataFrame, store: TableStore, checkpoint: str, rows: str = "scraped_listings",
+                        quarantine: str = "scrape_quarantine", available_now: bool = True) -> StreamingQuery:
+    """Parse arriving scraped files once per micro-batch: flat rows to the
+    ``rows`` table, invalid payloads to the ``quarantine`` table. Both appends
+    are tagged with the batch id, so a batch replayed after a restart is not
+    written twice and a file's rows appear once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = scrape.check_payloads(batch).persist()
+        try:
+            docs, bad = scrape.split_checked(checked)
+            token = f"batch{batch_id:012d}"
+            store.append_once(rows, scrape.flatten_documents(docs), token)
+            store.append_once(quarantine, bad, token)
+        finally:
+            checked.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def maintain_latest(stream: DataFrame, store: TableStore, checkpoint: str, table: str = "current_listings",

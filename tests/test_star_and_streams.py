@@ -206,3 +206,24 @@ def test_row_funnel_steps(spark, odd_dir):
     assert got[0] == (1, "input", len(docs))
     assert got[1] == (2, "dedupe", len({d["id"] for d in docs}))
     assert got[1][2] >= got[2][2] >= got[3][2]
+
+
+def test_stream_scrape_files_once_per_file(spark, odd_dir, scratch):
+    from estateflow.plans import scrape
+
+    src = f"{scratch}/scrape-src"
+    files = spark.read.parquet(f"{odd_dir}/scrape_files.parquet")
+    files.repartition(files.count() or 1, "file_id").write.parquet(src)
+    store = TableStore(spark, f"{scratch}/scrape-store")
+    schema = ingest.SCRAPE_FILE_SCHEMA
+    q = ingest.ingest_scrape_files(ingest.read_stream(spark, src, schema, max_files_per_trigger=1), store,
+                                   f"{scratch}/scrape-ckpt", available_now=False)
+    while q.lastProgress is None:
+        q.awaitTermination(1)
+    q.stop()
+    ingest.run_to_end(ingest.ingest_scrape_files(ingest.read_stream(spark, src, schema, max_files_per_trigger=1),
+                                                 store, f"{scratch}/scrape-ckpt"))
+    rows, bad = scrape.parse_scrape_files(files)
+    got = store.read("scraped_listings")
+    assert Counter(freeze(r) for r in got.collect()) == Counter(freeze(r) for r in rows.collect())
+    assert sorted(tuple(r) for r in store.read("scrape_quarantine").collect()) == sorted(tuple(r) for r in bad.collect())
