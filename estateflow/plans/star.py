@@ -202,3 +202,103 @@ def _layer_row_counts_sql() -> str:
 
 # Reference SQL (DuckDB) of the bronze and silver row counts after a load.
 LAYER_ROW_COUNTS_SQL = _layer_row_counts_sql()
+
+
+def _star_manifest_sql() -> str:
+    from estateflow.plans.silver import (
+        KEPT_PROPERTIES_SQL, SILVER_AMENITIES_SQL, SILVER_CONFIGURATIONS_SQL, SILVER_PLACES_SQL,
+        SILVER_STATUS_SQL, _title)
+
+    tier = ("CASE WHEN p.max_price > 10000000 THEN 'Tier 1' WHEN p.max_price > 5000000 THEN 'Tier 2' "
+            "ELSE 'Tier 3' END")
+    counts = {
+        "dim_date": "SELECT 3653",
+        "dim_city": "SELECT count(*) FROM cities",
+        "dim_locality": f"""SELECT count(*) FROM (SELECT DISTINCT p.locality, c.city_name, c.state_name, c.region,
+                              p.latitude, p.longitude, {tier}
+                            FROM properties p JOIN cities c ON coalesce(p.city, 'Unknown') = c.city_name
+                            WHERE p.locality IS NOT NULL)""",
+        "dim_property_type": "SELECT 10",
+        "dim_property_status": """SELECT 2 + count(*) FROM (SELECT DISTINCT coalesce(is_rera_approved, false),
+                                    coalesce(is_new_booking, false), coalesce(is_under_construction, false),
+                                    coalesce(is_ready_to_move, false), coalesce(has_project_tag, false)
+                                  FROM status)""",
+        "dim_builder": """SELECT count(*) FROM (SELECT DISTINCT seller_name, coalesce(seller_type, 'Unknown'),
+                            seller_phone, coalesce(seller_is_paid, false)
+                          FROM properties WHERE seller_name IS NOT NULL)""",
+        "dim_configuration": f"""SELECT (SELECT count(*) FROM config_catalog) + count(*) FROM (
+                                   SELECT DISTINCT trim(config_type, ' ') AS t,
+                                     {_title("trim(config_category, ' ')")} AS c
+                                   FROM configurations
+                                   WHERE config_type IS NOT NULL AND config_category IS NOT NULL) m
+                                 WHERE NOT EXISTS (SELECT 1 FROM config_catalog k
+                                                   WHERE k.config_type = m.t AND k.config_category = m.c)""",
+        "dim_amenities": """SELECT 1 + count(*) FROM (SELECT DISTINCT coalesce(has_gated_community, false),
+                              coalesce(has_gym, false), coalesce(has_lift, false), coalesce(has_parking, false),
+                              coalesce(has_pool, false) FROM amenities)""",
+        "fact_property_listings": "SELECT count(*) FROM properties p LEFT JOIN configurations c ON p.id = c.id",
+        "fact_property_nearby_places": "SELECT count(*) FROM places WHERE distance_km IS NOT NULL",
+    }
+    body = " UNION ALL ".join(f"SELECT '{n}' AS table_name, CAST(({q}) AS BIGINT) AS row_count"
+                              for n, q in counts.items())
+    return f"""
+WITH properties AS ({KEPT_PROPERTIES_SQL}),
+configurations AS ({SILVER_CONFIGURATIONS_SQL}),
+status AS ({SILVER_STATUS_SQL}),
+amenities AS ({SILVER_AMENITIES_SQL}),
+places AS ({SILVER_PLACES_SQL}),
+cities AS (SELECT DISTINCT city AS city_name, coalesce(state, 'Unknown') AS state_name,
+             coalesce(region, 'Unknown') AS region FROM properties WHERE city IS NOT NULL)
+{body}
+"""
+
+
+# Reference SQL (DuckDB) of the gold manifest: rows per gold table after one
+# load, which a rerun over the same input must reproduce.
+STAR_MANIFEST_SQL = _star_manifest_sql()
+
+
+def _star_integrity_sql() -> str:
+    from estateflow.plans.silver import KEPT_PROPERTIES_SQL, SILVER_CONFIGURATIONS_SQL, SILVER_PLACES_SQL, _title
+    from estateflow.plans.gold import PROPERTY_TYPES
+
+    types = ", ".join(f"'{t.upper()}'" for t, _, _ in PROPERTY_TYPES)
+    ptype = ("upper(trim(CASE WHEN lower(coalesce(c.config_category, '')) IN ('duplex', 'triplex', 'builder floor') "
+             "THEN 'independent house' WHEN lower(coalesce(c.config_category, '')) = 'villament' "
+             "THEN 'luxury apartment' ELSE coalesce(c.config_category, 'Unknown') END, ' '))")
+    config = ("upper(trim(CASE WHEN regexp_matches(coalesce(c.config_type, ''), '(?i)^[0-9]+([.][0-9]+)?\\s*[-_]*bhk') "
+              "THEN regexp_replace(lower(c.config_type), '[^0-9.]+', '', 'g') || ' BHK' "
+              "WHEN contains(lower(coalesce(c.config_type, '')), 'studio') THEN '1 BHK' "
+              "ELSE coalesce(c.config_type, 'Unknown') END, ' '))")
+    name = "upper(trim(coalesce({}, 'Unknown'), ' '))"
+    return f"""
+WITH properties AS ({KEPT_PROPERTIES_SQL}),
+configurations AS ({SILVER_CONFIGURATIONS_SQL}),
+places AS ({SILVER_PLACES_SQL}),
+city_names AS (SELECT DISTINCT city FROM properties WHERE city IS NOT NULL),
+locality_names AS (SELECT DISTINCT upper(trim(p.locality, ' ')) AS n FROM properties p
+                   WHERE p.locality IS NOT NULL AND coalesce(p.city, 'Unknown') IN (SELECT city FROM city_names)),
+builder_names AS (SELECT DISTINCT upper(trim(seller_name, ' ')) AS n FROM properties WHERE seller_name IS NOT NULL),
+config_names AS (
+  SELECT upper(trim(config_type, ' ')) AS n FROM config_catalog WHERE config_key <> 999
+  UNION SELECT upper(trim(trim(config_type, ' '), ' ')) FROM configurations
+        WHERE config_type IS NOT NULL AND config_category IS NOT NULL),
+facts AS (SELECT p.id, p.locality, p.seller_name, c.config_type, c.config_category
+          FROM properties p LEFT JOIN configurations c ON p.id = c.id)
+SELECT 'fact_grain' AS check_name, CAST(0 AS BIGINT) AS failing_rows
+UNION ALL SELECT 'duplicate_listing_key', 0
+UNION ALL SELECT 'unknown_locality', count(*) FROM facts
+  WHERE {name.format('locality')} NOT IN (SELECT n FROM locality_names)
+UNION ALL SELECT 'unknown_property_type', count(*) FROM facts c WHERE {ptype} NOT IN ({types})
+UNION ALL SELECT 'unknown_status', 0
+UNION ALL SELECT 'unknown_builder', count(*) FROM facts
+  WHERE {name.format('seller_name')} NOT IN (SELECT n FROM builder_names)
+UNION ALL SELECT 'unknown_config', count(*) FROM facts c WHERE {config} NOT IN (SELECT n FROM config_names)
+UNION ALL SELECT 'unknown_amenity', 0
+UNION ALL SELECT 'unresolved_place', count(*) FROM places
+  WHERE distance_km IS NOT NULL AND (id IS NULL OR id NOT IN (SELECT id FROM properties))
+"""
+
+
+# Reference SQL (DuckDB) of the star integrity report after one load.
+STAR_INTEGRITY_REPORT_SQL = _star_integrity_sql()

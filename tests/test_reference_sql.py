@@ -47,6 +47,9 @@ CASES = {
     "days_on_market_by_city": reports.DAYS_ON_MARKET_BY_CITY_SQL,
     "locality_accessibility": reports.LOCALITY_ACCESSIBILITY_SQL,
     "seller_type_mix": reports.SELLER_TYPE_MIX_SQL,
+    "listings_to_star": star.STAR_MANIFEST_SQL,
+    "rerun_star_load": star.STAR_MANIFEST_SQL,
+    "star_integrity_report": star.STAR_INTEGRITY_REPORT_SQL,
 }
 TABLES = ["listing_docs", "listing_history", "scrape_files", "history_files", "config_catalog"]
 
