@@ -215,3 +215,28 @@ def _audit_unparsed_sql() -> str:
 
 # Reference SQL (DuckDB) of the unparsed-value audit over the raw documents.
 AUDIT_UNPARSED_SQL = _audit_unparsed_sql()
+
+
+def _impute_price_bounds_sql() -> str:
+    from estateflow.plans.silver import CLEANED_PROPERTIES_SQL
+
+    return f"""
+WITH l AS (SELECT id, locality, min_price_val AS lo, max_price_val AS hi FROM ({CLEANED_PROPERTIES_SQL})),
+g AS (SELECT quantile_disc(CASE WHEN lo IS NOT NULL AND hi IS NOT NULL AND lo <> 0 THEN hi / lo END, 0.5) AS r,
+             quantile_disc(lo, 0.5) AS g_min, quantile_disc(hi, 0.5) AS g_max FROM l),
+loc AS (SELECT locality, quantile_disc(lo, 0.5) AS l_min, quantile_disc(hi, 0.5) AS l_max FROM l GROUP BY locality),
+f AS (
+  SELECT l.id, l.locality, l.lo, l.hi,
+    coalesce(l.lo, CASE WHEN l.hi IS NOT NULL AND g.r IS NOT NULL AND g.r <> 0 THEN l.hi / g.r END,
+             loc.l_min, g.g_min) AS new_lo,
+    coalesce(l.hi, CASE WHEN l.lo IS NOT NULL AND g.r IS NOT NULL THEN l.lo * g.r END, loc.l_max, g.g_max) AS new_hi
+  FROM l CROSS JOIN g LEFT JOIN loc ON l.locality IS NOT DISTINCT FROM loc.locality
+)
+SELECT id, locality, new_lo AS min_price_val, new_hi AS max_price_val,
+  lo IS NULL AND new_lo IS NOT NULL AS min_imputed, hi IS NULL AND new_hi IS NOT NULL AS max_imputed
+FROM f
+"""
+
+
+# Reference SQL (DuckDB) of the price-bound imputation, with exact medians.
+IMPUTE_PRICE_BOUNDS_SQL = _impute_price_bounds_sql()

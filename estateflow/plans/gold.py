@@ -371,3 +371,30 @@ FROM silver_places WHERE distance_km IS NOT NULL
 """
 # The bridge over the raw documents: the silver places reference, then the above.
 FACT_NEARBY_PLACES_SQL = f"WITH silver_places AS ({SILVER_PLACES_SQL}) {FACT_NEARBY_PLACES_FROM_SILVER_SQL}"
+
+
+def _fact_listing_measures_sql() -> str:
+    from estateflow.plans.silver import SILVER_CONFIGURATIONS_SQL, SILVER_PROPERTIES_SQL
+
+    key = "CAST(strftime({}, '%Y%m%d') AS INTEGER)"
+    return f"""
+WITH p AS ({SILVER_PROPERTIES_SQL}), c AS ({SILVER_CONFIGURATIONS_SQL})
+SELECT p.id AS property_id, c.config_type,
+  coalesce({key.format('p.posted_date')}, 20260101) AS date_key, {key.format('p.posted_date')} AS posted_date_key,
+  {key.format('p.possession_date')} AS possession_date_key,
+  coalesce(datediff('day', CAST(p.posted_date AS DATE), DATE '2026-01-01'), 0) AS days_on_market,
+  coalesce(p.currency, 'INR') AS currency, coalesce(p.is_active_property, true) AS is_active_property,
+  coalesce(p.is_most_contacted, false) AS is_most_contacted,
+  TRY_CAST(p.min_price AS DECIMAL(15,2)) AS min_price, TRY_CAST(p.max_price AS DECIMAL(15,2)) AS max_price,
+  coalesce(TRY_CAST(p.property_price AS DECIMAL(15,2)),
+           TRY_CAST((CAST(p.min_price AS DECIMAL(20,0)) + CAST(p.max_price AS DECIMAL(20,0))) / 2 AS DECIMAL(15,2)))
+    AS avg_price,
+  TRY_CAST(p.avg_price_per_sqft AS DECIMAL(10,2)) AS price_per_sqft,
+  TRY_CAST(p.property_area_sqft AS DECIMAL(10,2)) AS property_area_sqft,
+  TRY_CAST(p.min_size AS DECIMAL(10,2)) AS min_size, TRY_CAST(p.max_size AS DECIMAL(10,2)) AS max_size
+FROM p LEFT JOIN c ON p.id = c.id
+"""
+
+
+# Reference SQL (DuckDB) of the fact measures as of 2026-01-01.
+FACT_LISTING_MEASURES_SQL = _fact_listing_measures_sql()

@@ -279,3 +279,22 @@ SELECT city, CASE WHEN max_price_val > 10000000 THEN 'Tier 1' WHEN max_price_val
   avg(CASE WHEN seller_type IN ('Builder', 'Agent', 'Owner') THEN 0.0 ELSE 1.0 END) AS other_share
 FROM properties GROUP BY 1, 2
 """)
+
+
+def _over_silver(sql: str) -> str:
+    from estateflow.plans.silver import SILVER_PROPERTIES_SQL
+
+    return f"WITH properties AS ({SILVER_PROPERTIES_SQL}) {sql}"
+
+
+# The flagship report and the city purge over silver properties.
+LOCALITY_TIER_SUMMARY_SQL = _over_silver("""
+SELECT city, locality, CASE WHEN max_price_val > 10000000 THEN 'Tier 1' WHEN max_price_val > 5000000 THEN 'Tier 2'
+                            ELSE 'Tier 3' END AS tier,
+  count(*) AS projects, avg((min_price_val + max_price_val) / 2) AS avg_price,
+  avg(avg_price_per_sqft) AS avg_price_per_sqft
+FROM properties GROUP BY 1, 2, 3
+""")
+
+PURGE_CITY_PROPERTIES_SQL = _over_silver(
+    "SELECT * FROM properties WHERE city IS NULL OR city <> 'Bangalore'")

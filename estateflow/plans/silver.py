@@ -380,31 +380,87 @@ _TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
     "bathrooms"])
 
 
-def _kept_properties_sql() -> str:
+def _cleaned_properties_sql() -> str:
+    """Deduplicated, trimmed, parsed and title-cased listings, before any
+    filter or fill, with description_clean added."""
     from estateflow.plans.bronze import BRONZE_PROPERTIES_WITH_SOURCE_SQL
 
     trimmed = ", ".join(f"trim({c}, ' ') AS {c}" for c in _TEXT)
-    cleaned = f"""
+    clean = _strip_sql(f"regexp_replace(regexp_replace(description, '<[^\\n]*?>', '', 'g'), '{_WS}+', ' ', 'g')")
+    return f"""
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_TIEBREAK}) AS _rank
                  FROM ({BRONZE_PROPERTIES_WITH_SOURCE_SQL}) WHERE id IS NOT NULL) WHERE _rank = 1
 ), trimmed AS (
   SELECT * REPLACE ({trimmed}) FROM latest
 ), parsed AS ({_parsed_sql('trimmed')})
-SELECT * REPLACE (
-  {", ".join(f"{_title(c)} AS {c}" for c in TITLE_CASED)},
-  coalesce(bedrooms, -1) AS bedrooms, coalesce(bathrooms, -1) AS bathrooms,
-  coalesce(brochure_url, '') AS brochure_url, coalesce(image_url, '') AS image_url),
-  coalesce({_strip_sql(f"regexp_replace(regexp_replace(description, '<[^\\n]*?>', '', 'g'), '{_WS}+', ' ', 'g')")}, '')
-    AS description_clean
+SELECT * REPLACE ({", ".join(f"{_title(c)} AS {c}" for c in TITLE_CASED)}), {clean} AS description_clean
 FROM parsed
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND min_price_val IS NOT NULL
-  AND max_price_val IS NOT NULL AND min_price_val <= max_price_val
 """
-    return cleaned
+
+
+def _kept_properties_sql(lenient: bool = False, sentinels: bool = True) -> str:
+    price = ("NOT coalesce(min_price_val > max_price_val, false)" if lenient else
+             "min_price_val IS NOT NULL AND max_price_val IS NOT NULL AND min_price_val <= max_price_val")
+    fills = ("coalesce(bedrooms, -1) AS bedrooms, coalesce(bathrooms, -1) AS bathrooms, "
+             "coalesce(brochure_url, '') AS brochure_url, coalesce(image_url, '') AS image_url, "
+             "coalesce(description_clean, '') AS description_clean")
+    select = f"SELECT * REPLACE ({fills})" if sentinels else "SELECT *"
+    return (f"{select} FROM ({_cleaned_properties_sql()}) "
+            f"WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND {price}")
 
 
 # Reference SQL (DuckDB): silver properties before the median fill, with every
 # column the fill does not touch exact. Reports that read only those columns
 # are stated over it.
 KEPT_PROPERTIES_SQL = _kept_properties_sql()
+
+
+def _filled_properties_sql(kept_sql: str) -> str:
+    """Silver properties in contract column order: the kept rows with the
+    four gap columns filled by their exact lower median over those rows, one
+    of the values the approximate median may return."""
+    from estateflow import schemas
+
+    fills = ", ".join(f"coalesce({c}, (SELECT quantile_disc({c}, 0.5) FROM kept)) AS {c}" for c in MEDIAN_FILLED)
+    cols = ", ".join(schemas.SILVER_PROPERTIES.fieldNames())
+    return f"WITH kept AS ({kept_sql}) SELECT {cols} FROM (SELECT * REPLACE ({fills}) FROM kept)"
+
+
+# Reference SQL (DuckDB) of silver properties over the raw documents, and of
+# the same cleaning with the lenient price rule.
+SILVER_PROPERTIES_SQL = _filled_properties_sql(KEPT_PROPERTIES_SQL)
+FILTER_PRICE_LENIENT_SQL = _filled_properties_sql(_kept_properties_sql(lenient=True))
+CLEANED_PROPERTIES_SQL = _cleaned_properties_sql()
+
+# The medians silver fills gaps with (exact lower medians, one admissible answer).
+COLUMN_MEDIANS_SQL = f"""
+WITH kept AS ({KEPT_PROPERTIES_SQL})
+SELECT {", ".join(f"CAST(quantile_disc({c}, 0.5) AS DOUBLE) AS median_{c}" for c in MEDIAN_FILLED)} FROM kept
+"""
+
+
+def _impute_by_type_sql() -> str:
+    from estateflow import schemas
+    from pyspark.sql import types as T
+
+    fills = []
+    for f in schemas.SILVER_PROPERTIES.fields:
+        if isinstance(f.dataType, T.StringType):
+            fills.append(f"coalesce({f.name}, 'Unknown') AS {f.name}")
+        elif isinstance(f.dataType, (T.DoubleType, T.IntegerType)) and f.name not in ("latitude", "longitude"):
+            cast = "DOUBLE" if isinstance(f.dataType, T.DoubleType) else "INTEGER"
+            fills.append(f"coalesce({f.name}, CAST(coalesce((SELECT quantile_disc({f.name}, 0.5) FROM rows), -1) "
+                         f"AS {cast})) AS {f.name}")
+        elif isinstance(f.dataType, T.BooleanType):
+            fills.append(f"coalesce({f.name}, false) AS {f.name}")
+    posted = "coalesce(posted_date, TIMESTAMP '2026-01-01 00:00:00')"
+    fills.append(f"{posted} AS posted_date")
+    fills.append(f"coalesce(possession_date, CAST({posted} AS DATE)) AS possession_date")
+    cols = ", ".join(schemas.SILVER_PROPERTIES.fieldNames())
+    return (f"WITH rows AS ({_kept_properties_sql(lenient=True, sentinels=False)}) "
+            f"SELECT {cols} FROM (SELECT * REPLACE ({', '.join(fills)}) FROM rows)")
+
+
+# Type-based gap filling of the leniently kept rows, as of 2026-01-01.
+IMPUTE_BY_TYPE_SQL = _impute_by_type_sql()

@@ -50,6 +50,14 @@ CASES = {
     "listings_to_star": star.STAR_MANIFEST_SQL,
     "rerun_star_load": star.STAR_MANIFEST_SQL,
     "star_integrity_report": star.STAR_INTEGRITY_REPORT_SQL,
+    "silver_properties": silver.SILVER_PROPERTIES_SQL,
+    "filter_price_lenient": silver.FILTER_PRICE_LENIENT_SQL,
+    "column_medians": silver.COLUMN_MEDIANS_SQL,
+    "impute_by_type": silver.IMPUTE_BY_TYPE_SQL,
+    "impute_price_bounds": audits.IMPUTE_PRICE_BOUNDS_SQL,
+    "locality_tier_summary": reports.LOCALITY_TIER_SUMMARY_SQL,
+    "purge_city_properties": reports.PURGE_CITY_PROPERTIES_SQL,
+    "fact_listing_measures": gold.FACT_LISTING_MEASURES_SQL,
 }
 TABLES = ["listing_docs", "listing_history", "scrape_files", "history_files", "config_catalog"]
 
