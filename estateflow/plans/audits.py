@@ -150,7 +150,10 @@ def price_change_log(docs: DataFrame) -> DataFrame:
     """
     versions = (docs.filter(F.col("id").isNotNull()).dropDuplicates()
                 .select("id", "scraped_at", "source_file", "posted_date", "min_price", "max_price"))
-    order = [F.col("id"), F.col("scraped_at"), F.col("source_file"), F.col("posted_date")]
+    # Versions tied on the three keys are ordered by their prices, so the
+    # output does not depend on which tied version comes first.
+    order = [F.col("id"), F.col("scraped_at"), F.col("source_file"), F.col("posted_date"),
+             F.col("min_price"), F.col("max_price")]
     seq = assign_keys(versions, "_seq", order, reserved=-1)
     prev = seq.select("id", (F.col("_seq") + 1).alias("_seq"), F.col("scraped_at").alias("from_scraped_at"),
                       F.col("min_price").alias("old_min_price"), F.col("max_price").alias("old_max_price"))
@@ -240,3 +243,23 @@ FROM f
 
 # Reference SQL (DuckDB) of the price-bound imputation, with exact medians.
 IMPUTE_PRICE_BOUNDS_SQL = _impute_price_bounds_sql()
+
+
+# Reference SQL (DuckDB) of the price changes between consecutive scrapes.
+PRICE_CHANGE_LOG_SQL = """
+WITH v AS (
+  SELECT id, scraped_at, source_file, posted_date, min_price, max_price
+  FROM (SELECT DISTINCT * FROM listing_docs) WHERE id IS NOT NULL
+), paired AS (
+  SELECT id, scraped_at,
+    lag(scraped_at) OVER w AS from_scraped_at, lag(min_price) OVER w AS old_min_price,
+    lag(max_price) OVER w AS old_max_price, min_price, max_price, row_number() OVER w AS n
+  FROM v
+  WINDOW w AS (PARTITION BY id ORDER BY scraped_at NULLS FIRST, source_file NULLS FIRST, posted_date NULLS FIRST,
+               min_price NULLS FIRST, max_price NULLS FIRST)
+)
+SELECT id, from_scraped_at, scraped_at AS to_scraped_at, old_min_price, min_price AS new_min_price,
+  old_max_price, max_price AS new_max_price
+FROM paired
+WHERE n > 1 AND (old_min_price IS DISTINCT FROM min_price OR old_max_price IS DISTINCT FROM max_price)
+"""

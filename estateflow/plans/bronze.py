@@ -154,3 +154,10 @@ def _bronze_null_profile_sql() -> str:
 
 # Reference SQL (DuckDB) of the NULL profile of the bronze parent table.
 BRONZE_NULL_PROFILE_SQL = _bronze_null_profile_sql()
+
+
+# Reference SQL (DuckDB) of the bronze load manifest: rows per bronze table.
+BRONZE_LAYER_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in [
+        ("df_properties", "SELECT * FROM listing_docs"), ("df_config", BRONZE_CONFIGS_SQL),
+        ("df_tags", BRONZE_TAGS_SQL), ("df_amenities", BRONZE_AMENITIES_SQL), ("df_places", BRONZE_PLACES_SQL)])

@@ -298,3 +298,18 @@ FROM properties GROUP BY 1, 2, 3
 
 PURGE_CITY_PROPERTIES_SQL = _over_silver(
     "SELECT * FROM properties WHERE city IS NULL OR city <> 'Bangalore'")
+
+
+def _locality_rate_trend_sql() -> str:
+    from estateflow.plans.silver import KEPT_PROPERTIES_SQL
+
+    return f"""
+WITH kept AS ({KEPT_PROPERTIES_SQL})
+SELECT city, locality, CAST(date_trunc('month', posted_date) AS DATE) AS month, count(*) AS listings,
+  count(avg_price_per_sqft) AS priced, quantile_disc(avg_price_per_sqft, 0.5) AS median_price_per_sqft
+FROM kept WHERE posted_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+# Reference SQL (DuckDB) of the rate trend, with exact lower medians.
+LOCALITY_RATE_TREND_SQL = _locality_rate_trend_sql()

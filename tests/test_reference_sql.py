@@ -58,6 +58,9 @@ CASES = {
     "locality_tier_summary": reports.LOCALITY_TIER_SUMMARY_SQL,
     "purge_city_properties": reports.PURGE_CITY_PROPERTIES_SQL,
     "fact_listing_measures": gold.FACT_LISTING_MEASURES_SQL,
+    "price_change_log": audits.PRICE_CHANGE_LOG_SQL,
+    "bronze_layer": bronze.BRONZE_LAYER_SQL,
+    "locality_rate_trend": reports.LOCALITY_RATE_TREND_SQL,
 }
 TABLES = ["listing_docs", "listing_history", "scrape_files", "history_files", "config_catalog"]
 
