@@ -1,11 +1,11 @@
 """Surrogate keys and dimension lookups.
 
 Keys are dense bigints numbered after the current maximum and skipping the
-reserved unknown-member key 999. Numbering never runs a global window: the
-members are materialised, each partition counts its rows, the (small) list of
-per-partition counts becomes running offsets on the driver, and every row
-gets offset + its position inside its partition. The materialised input
-makes the numbering repeatable if a task is recomputed.
+reserved unknown-member key 999. Numbering never runs a global window over
+the members: they are materialised, each partition counts its rows, the
+running offsets over those counts (one row per partition) are broadcast, and
+every row gets offset + its position inside its partition. The materialised
+input makes the numbering repeatable if a task is recomputed.
 """
 
 from __future__ import annotations

@@ -417,7 +417,7 @@ KEPT_PROPERTIES_SQL = _kept_properties_sql()
 
 
 def _filled_properties_sql(kept_sql: str) -> str:
-    """Silver properties in contract column order: the kept rows with the
+    """Silver properties in the silver column order: the kept rows with the
     four gap columns filled by their exact lower median over those rows, one
     of the values the approximate median may return."""
     from estateflow import schemas
