@@ -13,7 +13,7 @@ from estateflow.functions.text import strip_unicode
 TIER_1_ABOVE = 10_000_000
 TIER_2_ABOVE = 5_000_000
 
-# Place types that score by proximity, and their distance limits in km.
+# Place types with their own proximity scores (essential services, then leisure).
 ESSENTIAL_PLACES = ["Hospital", "School", "Metro Station"]
 LEISURE_PLACES = ["Mall", "Restaurant", "Bank"]
 
