@@ -181,7 +181,11 @@ def test_price_change_log_brute_force(spark, odd_dir):
         versions.setdefault(d["id"], []).append(d)
     want = Counter()
     for ident, vs in versions.items():
-        vs.sort(key=lambda v: (v["scraped_at"], v["source_file"], (v["posted_date"] is not None, v["posted_date"] or "")))
+        # Versions tied on the three keys may pair either way; the job orders
+        # them by price (NULL first), and so does this check.
+        vs.sort(key=lambda v: (v["scraped_at"], v["source_file"], (v["posted_date"] is not None, v["posted_date"] or ""),
+                               (v["min_price"] is not None, v["min_price"] or 0),
+                               (v["max_price"] is not None, v["max_price"] or 0)))
         for a, b in zip(vs, vs[1:]):
             if (a["min_price"], a["max_price"]) != (b["min_price"], b["max_price"]):
                 want[(ident, a["scraped_at"], b["scraped_at"], a["min_price"], b["min_price"],
