@@ -138,3 +138,24 @@ def test_publish_by_format(spark, small_dir):
     assert flat["rows"] == spark.read.parquet(f"{small_dir}/listing_docs.parquet").count()
     back = spark.read.schema(schemas.FLAT_LISTING).json(flat["path"])
     assert back.count() == flat["rows"]
+
+
+def test_staged_csv_files_read_like_staged_rows(spark, folder, scratch):
+    import os
+
+    stage = f"{scratch}/stage-{abs(hash(folder))}"
+    staged = ref.rows(folder, "history_files")
+    for f in staged:
+        path = os.path.join(stage, f["file_name"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(f["content"])
+    store = TableStore(spark, f"{scratch}/staged-load-{abs(hash(folder))}")
+    first = history.load_staged_csv(spark, stage, store, "past_data_*.csv")
+    n = first.count()
+    assert history.load_staged_csv(spark, stage, store, "past_data_*.csv").count() == n
+    got = Counter((r["file_name"].split("/stage-")[1].split("/", 1)[1],) + tuple(r)[1:] for r in first.collect())
+    table_rows = history.parse_history_csv(spark.read.parquet(f"{folder}/history_files.parquet")
+                                           .filter(F.col("file_name").rlike(r".*/past_data_[^/]*[.]csv$")))
+    want = Counter(tuple(r)[:1] + tuple(r)[2:] for r in table_rows.collect())
+    assert got == want
