@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estateflow import schemas
 from estateflow.operators import nested
 from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, upsert
 from estateflow.sources import files
@@ -50,10 +51,10 @@ def silver_properties_frame(spark: SparkSession, source_dir: str, lenient: bool
 # ---- bronze -----------------------------------------------------------------
 
 def flatten_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flat listings (35 scalar and 4 nested fields), also written as JSON."""
-    flat = flat_listings(spark, source_dir)
-    files.sink_json(flat, fresh_run_root(spark, "flatten_listings") + "/flat_listings")
-    return flat
+    """Flat listings (35 scalar and 4 nested fields), written as JSON and read
+    back with their schema, so the flattening runs once."""
+    path = files.sink_json(flat_listings(spark, source_dir), fresh_run_root(spark, "flatten_listings") + "/flat_listings")
+    return spark.read.schema(schemas.FLAT_LISTING).json(path)
 
 
 def bronze_properties(spark: SparkSession, source_dir: str) -> DataFrame:

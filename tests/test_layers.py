@@ -105,3 +105,17 @@ def test_layer_row_counts_match_tables(spark, folder):
     assert counts["df_tags"] == jobs.bronze_tags(spark, folder).count()
     assert counts["properties"] == jobs.silver_properties(spark, folder).count()
     assert counts["property_nearby_places"] == jobs.silver_places(spark, folder).count()
+
+
+def _freeze(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _freeze(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_freeze(x) for x in v)
+    return v
+
+
+def test_flatten_job_round_trips_through_json(spark, folder):
+    written = Counter(_freeze(r) for r in jobs.flatten_listings(spark, folder).collect())
+    computed = Counter(_freeze(r) for r in jobs.flat_listings(spark, folder).collect())
+    assert written == computed
