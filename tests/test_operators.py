@@ -86,3 +86,12 @@ def test_dim_date_calendar(spark):
     assert [r["date_key"] for r in cal] == [20240330, 20240331, 20240401, 20240402]
     assert [(r["day_name"], r["day_of_week"], r["is_weekend"]) for r in cal][:2] == [("Sat", 7, True), ("Sun", 1, True)]
     assert [(r["fiscal_year"], r["fiscal_quarter"]) for r in cal][1:3] == [(2023, 4), (2024, 1)]
+
+
+def test_append_once_skips_a_committed_batch(spark, scratch):
+    store = TableStore(spark, f"{scratch}/append-once")
+    batch = spark.createDataFrame([(1,), (2,)], "v int")
+    store.append_once("t", batch, "batch000000000007")
+    store.append_once("t", batch, "batch000000000007")
+    store.append_once("t", spark.createDataFrame([(3,)], "v int"), "batch000000000008")
+    assert sorted(r.v for r in store.read("t", batch.schema).collect()) == [1, 2, 3]
