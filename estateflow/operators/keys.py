@@ -2,10 +2,10 @@
 
 Keys are dense bigints numbered after the current maximum and skipping the
 reserved unknown-member key 999. Numbering never runs a global window over
-the members: they are materialised, each partition counts its rows, the
-running offsets over those counts (one row per partition) are broadcast, and
-every row gets offset + its position inside its partition. The materialised
-input makes the numbering repeatable if a task is recomputed.
+the members: each row is written with its partition and its position there,
+each partition counts its rows, and the running offsets over those counts (one
+row per partition) are broadcast and added to the positions. The written
+places make the numbering independent of how the files are read back.
 """
 
 from __future__ import annotations
@@ -24,33 +24,39 @@ def _skip_reserved(n: Column, reserved: int) -> Column:
     return F.when(n >= reserved, n + 1).otherwise(n)
 
 
-def assign_keys(df: DataFrame, key: str, order: Sequence[str | Column] = (), start_after: int = 0,
-                reserved: int = UNKNOWN_KEY) -> DataFrame:
-    """Add a dense bigint ``key`` column numbered from ``start_after + 1``.
+def number_rows(df: DataFrame, position: str, order: Sequence[str | Column] = ()) -> DataFrame:
+    """Add a dense bigint ``position`` from 0, following ``order`` (NULLs first).
 
-    Rows are ordered by ``order`` (NULLs first) through range partitions, so
-    keys follow that order; the numbering skips ``reserved``.
+    Rows that tie in every order column are numbered in any order; add a
+    unique column where reruns must agree.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if cols:
-        ordered = [c.asc_nulls_first() for c in cols]
+    ordered = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order]
+    if ordered:
         df = df.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
-    fixed = materialize(df)
     part = F.spark_partition_id().cast("bigint")
-    located = fixed.withColumns({
-        "_part": part,
-        # Position inside the partition: the id counts rows from part * 2^33.
-        "_pos": F.monotonically_increasing_id() - part * F.lit(1 << 33),
-    })
+    placed = materialize(df.select(
+        F.struct("*").alias("_row"), part.alias("_part"),
+        # The id counts the rows of a partition from part * 2^33.
+        (F.monotonically_increasing_id() - part * F.lit(1 << 33)).alias("_at")))
     # One row per partition, so the running offsets are tiny and broadcast safely.
-    counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
-    n = F.col("_offset") + F.col("_pos") + F.lit(start_after + 1).cast("bigint")
-    keyed = located.join(F.broadcast(offsets), "_part").withColumn(
-        key, _skip_reserved(n, reserved) if reserved > start_after else n)
-    return keyed.select(key, *df.columns)
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *[F.col("_row").getField(c).alias(c) for c in df.columns if c != position],
+        (F.col("_offset") + F.col("_at")).alias(position))
+
+
+def assign_keys(df: DataFrame, key: str, order: Sequence[str | Column] = (), start_after: int = 0,
+                reserved: int = UNKNOWN_KEY) -> DataFrame:
+    """Add a dense bigint ``key`` column numbered from ``start_after + 1``.
+
+    Keys follow ``order`` (NULLs first) and skip ``reserved``.
+    """
+    n = F.col("_position") + F.lit(start_after + 1).cast("bigint")
+    return number_rows(df, "_position", order).select(
+        (_skip_reserved(n, reserved) if reserved > start_after else n).alias(key), *df.columns)
 
 
 def max_key(df: DataFrame, key: str) -> int:
