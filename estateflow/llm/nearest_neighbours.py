@@ -22,10 +22,10 @@ from estateflow.llm.inputs import read_table
 
 NEIGHBOURS = 20
 #: Vectors the trees are fitted on at most; a leaf holds about LEAF_ROWS of them.
-FIT_ROWS, LEAF_ROWS = 20_000, 64
+FIT_ROWS, LEAF_ROWS = 20_000, 32
 TREES = 4
 #: Part of the forest's leaves that a query visits.
-VISITED = 0.3
+VISITED = 0.35
 #: Leaves are packed into shards of about so many vectors, and a larger leaf is dealt over several.
 SHARD_ROWS = 20_000
 CHUNK_QUERIES = 256
