@@ -3,8 +3,9 @@
 Every string of ``window`` bytes that starts in two places is repeated. To
 find them, texts are cut into contexts: runs of windows that contain the same
 least fingerprint of a short string. Equal windows have the same least
-fingerprint, so they meet in one group. There the windows of each new batch
-get a suffix array, which is merge-scanned against the arrays of earlier
+fingerprint, so they meet in one group. Groups are first counted by their
+numbers alone; only contexts of a group with several travel with their text.
+There the windows of each new batch get a suffix array, which is merge-scanned against the arrays of earlier
 batches; arrays of equal size are merged, so a group of any size keeps only
 logarithmically many. Windows are ordered by a 64-bit fingerprint of all their
 bytes instead of by letters, since only equality matters.
@@ -12,13 +13,14 @@ bytes instead of by letters, since only equality matters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -103,6 +105,29 @@ def contexts(pieces: list[bytes], window: int) -> Contexts:
                     [text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)])
 
 
+def chunked_contexts(texts: Iterable[tuple[bytes, bytes]], window: int) -> Iterator[tuple[Contexts, list[bytes], np.ndarray]]:
+    """The contexts of (id, text) pairs, with the id of the text of each and its place there.
+
+    A text is cut at the same places whatever comes before it.
+    """
+    pieces, owners, size = [], [], 0
+
+    def found() -> tuple[Contexts, list[bytes], np.ndarray]:
+        c = contexts(pieces, window)
+        return c, [owners[k][0] for k in c.piece], c.place + np.array([at for _, at in owners])[c.piece]
+
+    for text_id, text in texts:
+        for at in range(0, len(text) - window + 1, CHUNK_BYTES):
+            pieces.append(text[at:at + CHUNK_BYTES + window - 1])
+            owners.append((text_id, at))
+            size += len(pieces[-1])
+            if size >= CHUNK_BYTES:
+                yield found()
+                pieces, owners, size = [], [], 0
+    if pieces:
+        yield found()
+
+
 class SuffixLevels:
     """The windows of one group met so far, each once, in sorted arrays whose sizes at least double."""
 
@@ -147,45 +172,45 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
     Spans of a text may overlap. Texts that occur several times have one id.
     """
     texts = docs.filter(F.octet_length(text_col) >= window).select(F.unhex(F.md5(text_col)).alias("text_id"), F.col(text_col).alias("text"))
+    copied = texts.groupBy("text_id").agg(F.count("*").alias("n"), F.first(F.octet_length("text")).alias("size")).filter("n > 1").select(
+        "text_id", F.lit(0).cast("bigint").alias("begin"), F.col("size").cast("bigint").alias("end"))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pd.Series(batch["text_id"].to_pylist())
-            encoded = utf8(batch["text"])
-            copied = set(ids[ids.duplicated()])
-            rows = [(i, t) for i, t, again in zip(ids, encoded, ids.duplicated(), strict=True) if not again]
-            if copied:
-                whole = [(i, len(t) - window + 1) for i, t in rows if i in copied]
-                n = len(whole)
-                yield _batch(np.zeros(n, np.int64), [i for i, _ in whole], np.zeros(n, np.int64), np.array([w for _, w in whole]), np.zeros(n, bool), None)
-            pieces, owners, size = [], [], 0
-            for i, text in rows:
-                for at in range(0, len(text) - window + 1, CHUNK_BYTES):
-                    pieces.append(text[at:at + CHUNK_BYTES + window - 1])
-                    owners.append((i, at))
-                    size += len(pieces[-1])
-                    if size >= CHUNK_BYTES:
-                        yield from _contexts(pieces, owners)
-                        pieces, owners, size = [], [], 0
-            if pieces:
-                yield from _contexts(pieces, owners)
-
-    def _contexts(pieces: list[bytes], owners: list[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
-        found = contexts(pieces, window)
-        # Contexts that occur twice here repeat as a whole; one of them goes on to meet those of other tasks.
-        text = pd.Series(found.text, dtype=object)
-        ids = [owners[o][0] for o in found.piece]
-        place = found.place + np.array([at for _, at in owners])[found.piece]
-        for k, known in ((np.flatnonzero(~text.duplicated()), False), (np.flatnonzero(text.duplicated(keep=False)), True)):
-            if len(k):
-                yield _batch(found.group[k].view(np.int64), [ids[i] for i in k], place[k], found.windows[k], found.loops[k],
-                             None if known else [found.text[i] for i in k])
-
-    def _batch(group, text_id, place, windows, loops, context) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(group), pa.array(text_id, pa.binary()), pa.array(place), pa.array(windows), pa.array(loops),
-            pa.nulls(len(group), pa.binary()) if context is None else pa.array(context, pa.binary())],
-            ["group", "text_id", "place", "windows", "loops", "context"])
+            rows = dict(zip(batch["text_id"].to_pylist(), utf8(batch["text"]), strict=True))
+            for found, ids, place in chunked_contexts(rows.items(), window):
+                yield pa.RecordBatch.from_arrays([pa.array(found.group.view(np.int64)), pa.array(ids, pa.binary()), pa.array(place), pa.array(found.loops)],
+                                                 ["group", "text_id", "place", "loops"])
+
+    # Copies of a text have the same contexts at the same places, so they alone make no group.
+    order = Window.partitionBy("group").orderBy("text_id", "place")
+    here = F.struct("text_id", "place")
+    outlined = texts.mapInArrow(outline, "group bigint, text_id binary, place bigint, loops boolean")
+    met = outlined.withColumns({"before": F.lag(here).over(order), "after": F.lead(here).over(order)}).filter(
+        F.col("loops") | (F.col("before") != here) | (F.col("after") != here))
+    wanted = met.groupBy("text_id").agg(F.collect_set("place").alias("places"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows, places = [], {}
+            # Copies of a text follow each other; one of them is enough.
+            for text_id, text, at in zip(batch["text_id"].to_pylist(), batch["packed"].to_pylist(), batch["places"], strict=True):
+                if text_id != last:
+                    rows.append((text_id, zstandard.decompress(text)))
+                    places[text_id] = set(at.as_py())
+                last = text_id
+            for found, ids, place in chunked_contexts(rows, window):
+                chosen = np.flatnonzero([at in places[i] for i, at in zip(ids, place.tolist(), strict=True)])
+                # Contexts that occur twice here repeat as a whole; one of them goes on to meet those of other tasks.
+                text = pd.Series([found.text[k] for k in chosen], dtype=object)
+                for k, known in ((chosen[~text.duplicated()], False), (chosen[text.duplicated(keep=False)], True)):
+                    if len(k):
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(found.group[k].view(np.int64)), pa.array([ids[i] for i in k], pa.binary()), pa.array(place[k]),
+                            pa.array(found.windows[k]), pa.array(found.loops[k]),
+                            pa.nulls(len(k), pa.binary()) if known else pa.array([found.text[i] for i in k], pa.binary())],
+                            ["group", "text_id", "place", "windows", "loops", "context"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, going_on = SuffixLevels(), None
@@ -236,12 +261,24 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
         return pa.RecordBatch.from_arrays([pa.array(spans["text_id"], pa.binary()), pa.array(spans["begin"], pa.int64()), pa.array(spans["end"], pa.int64())],
                                           ["text_id", "begin", "end"])
 
-    cut = texts.mapInArrow(split, "group bigint, text_id binary, place bigint, windows bigint, loops boolean, context binary")
-    return cut.repartition("group").sortWithinPartitions("group").mapInArrow(match, "text_id binary, begin bigint, end bigint")
+    crowded = texts.select("text_id", _packed("text").alias("packed")).join(wanted, "text_id").mapInArrow(
+        cut, "group bigint, text_id binary, place bigint, windows bigint, loops boolean, context binary")
+    return crowded.repartition("group").sortWithinPartitions("group").mapInArrow(match, "text_id binary, begin bigint, end bigint").unionByName(copied)
+
+
+def _packed(text_col: str) -> Column:
+    """Compressed texts, for the way through a shuffle."""
+
+    @arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return pa.array([compressor.compress(t) for t in utf8(texts)], pa.binary())
+
+    return pack(text_col)
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """``docs`` with ``repeats``, the spans of repeated bytes, and ``kept``, the remaining bytes.
+    """``docs`` with three columns in place of the text: ``n_bytes``, ``repeats`` (spans of repeated bytes) and ``kept`` (the remaining bytes).
 
     A byte is removed if some string of ``window`` bytes covers it that also
     starts anywhere else, in the same text or another; overlaps count, and
@@ -256,9 +293,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW
     spans = find_repeats(docs, text_col, window).groupBy("text_id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
 
     @arrow_udf("struct<repeats:array<struct<begin:bigint,end:bigint>>,kept:binary>")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def cut(packed: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for text, spans in zip(utf8(texts), found.to_pylist(), strict=True):
+        for text, spans in zip(map(zstandard.decompress, packed.to_pylist()), found.to_pylist(), strict=True):
             runs: list[dict[str, int]] = []
             for span in sorted(spans or [], key=lambda s: s["begin"]):
                 if runs and span["begin"] <= runs[-1]["end"]:
@@ -270,14 +307,15 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW
         span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
         return pa.array(out, pa.struct([("repeats", pa.list_(span)), ("kept", pa.binary())]))
 
-    named = docs.withColumn("_text_id", F.unhex(F.md5(text_col)))
-    return named.join(spans.withColumnRenamed("text_id", "_text_id"), "_text_id", "left").withColumn("_cut", cut(text_col, "_spans")).withColumns({
-        "repeats": F.col("_cut.repeats"), "kept": F.col("_cut.kept")}).drop("_text_id", "_spans", "_cut")
+    # The text travels packed and comes back from there, so that it is shuffled once and small.
+    named = docs.withColumns({"_text_id": F.unhex(F.md5(text_col)), "_packed": _packed(text_col),
+                              "n_bytes": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")}).drop(text_col)
+    joined = named.join(spans.withColumnRenamed("text_id", "_text_id"), "_text_id", "left").withColumn("_cut", cut("_packed", "_spans"))
+    return joined.withColumns({"repeats": F.col("_cut.repeats"), "kept": F.col("_cut.kept")}).drop("_text_id", "_packed", "_spans", "_cut")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once repeated passages are removed."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("repeats").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
