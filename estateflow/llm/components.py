@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     around its smallest node. Passes are written to the shared checkpoint
     folder, so plans stay short and lost executors lose nothing.
     """
-    links = links.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    # Every pass reads the links several times.
+    links = materialize(links.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     state = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
