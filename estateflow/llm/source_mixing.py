@@ -19,8 +19,8 @@ from estateflow.session import materialize
 
 #: No source gives more than this many times its words.
 MAX_REPEATS = 3
-#: Each refinement cuts a bucket into 2^10; four of them resolve 40 bits of the hash.
-BUCKET_BITS, REFINEMENTS = 10, 4
+#: Each refinement cuts a bucket into 2^13; three of them resolve 39 bits of the hash.
+BUCKET_BITS, REFINEMENTS = 13, 3
 HASH_BITS = BUCKET_BITS * REFINEMENTS
 
 
@@ -79,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
         if step > 1:
             inside = inside.filter(F.shiftright("place", shift + BUCKET_BITS) == F.shiftright("low", shift + BUCKET_BITS))
         buckets = inside.groupBy("source", "budget", F.shiftright("place", shift).alias("bucket")).agg(F.sum("size").alias("words"))
-        # At most 2^10 buckets of a source.
+        # At most 2^13 buckets of a source.
         upto = buckets.withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("bucket")))
         # The budget runs out in the first bucket whose running sum is above it.
         cut = upto.filter(F.col("upto") > F.col("budget")).groupBy("source").agg(

@@ -97,14 +97,16 @@ def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", limit
     """``docs`` with ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) of each text.
 
     ``vocabulary`` is the path of a tokenizer file of the ``tokenizers``
-    library whose splitter drops white space. Counts equal those of the
+    library whose splitter drops white space; others raise a ValueError. Counts equal those of the
     library for the whole text, without begin, end or padding tokens; special
     strings inside a text count as it treats them. A null text counts as
     empty. Repeated rows each keep their row; columns of the added names are
     replaced.
     """
     spec = Path(vocabulary).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((spec, whole_tokens(Tokenizer.from_str(spec))))
+    tokenizer = Tokenizer.from_str(spec)
+    counter = TokenCounter(tokenizer, whole_tokens(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast((spec, counter.costs.whole))
 
     @arrow_udf("bigint")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
