@@ -26,10 +26,19 @@ def finite(c: Column) -> Column:
     return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
+# Casts also read suffixed and hexadecimal numbers such as 12d and 0x1p3.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def plain_double(text: Column) -> Column:
+    """Text in plain or exponent notation as a double; other text gives NULL."""
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+
+
 def to_number(c: ColumnLike) -> Column:
     """Text as a double the way a lenient reader takes it: outer white space is
     ignored; unreadable or non-finite text gives NULL."""
-    return finite(strip_unicode(as_col(c)).try_cast("double"))
+    return finite(plain_double(strip_unicode(as_col(c))))
 
 
 def _scaled(number_text: Column, factor: int) -> Column:
@@ -191,7 +200,7 @@ def with_numbers(df, sources: dict[str, Column], as_int: tuple[str, ...] = ()):
     check on the cast column."""
     text_cols = {f"_txt_{n}": strip_unicode(c) for n, c in sources.items()}
     staged = df.withColumns(text_cols)
-    staged = staged.withColumns({f"_dbl_{n}": F.col(f"_txt_{n}").try_cast("double") for n in sources})
+    staged = staged.withColumns({f"_dbl_{n}": plain_double(F.col(f"_txt_{n}")) for n in sources})
     out = {}
     for n in sources:
         v = finite(F.col(f"_dbl_{n}"))

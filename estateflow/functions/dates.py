@@ -46,7 +46,8 @@ def resolve_relative_time(c: ColumnLike, anchor: dt.datetime = HISTORY_ANCHOR) -
     The text must split on white space into exactly three words: an integer, a
     unit starting (in any case) with second, minute, hour, day, month or year,
     and ``ago``. Months and years keep the day of month, clamped to month end.
-    Weeks, ``a month ago`` and NULL give the anchor.
+    Weeks, ``a month ago``, NULL and spans of more than 2,000 years give the
+    anchor.
     """
     words = F.split(strip_unicode(as_col(c)), rf"(?U){UNICODE_WS}+", -1)
     n = F.get(words, 0).try_cast("int")
@@ -59,13 +60,16 @@ def resolve_relative_time(c: ColumnLike, anchor: dt.datetime = HISTORY_ANCHOR) -
     def back(years=zero, months=zero, days=zero, hours=zero, mins=zero, secs=zero):
         return base - F.make_interval(years, months, zero, days, hours, mins, secs)
 
+    def within(most: int) -> Column:
+        return n.between(-most, most)
+
     resolved = (
         F.when(unit.startswith("second"), back(secs=n))
-        .when(unit.startswith("minute"), back(mins=n))
-        .when(unit.startswith("hour"), back(hours=n))
-        .when(unit.startswith("day"), back(days=n))
-        .when(unit.startswith("month"), back(months=n))
-        .when(unit.startswith("year"), back(years=n))
+        .when(unit.startswith("minute") & within(1_051_200_000), back(mins=n))
+        .when(unit.startswith("hour") & within(17_520_000), back(hours=n))
+        .when(unit.startswith("day") & within(730_000), back(days=n))
+        .when(unit.startswith("month") & within(24_000), back(months=n))
+        .when(unit.startswith("year") & within(2_000), back(years=n))
     )
     return F.when(shaped, F.coalesce(resolved, base)).otherwise(base)
 

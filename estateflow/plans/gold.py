@@ -336,7 +336,7 @@ def _measure_columns(as_of: dt.date) -> dict[str, Column]:
         "is_most_contacted": F.coalesce("is_most_contacted", F.lit(False)),
         "min_price": _dec(F.col("min_price"), 15, 2),
         "max_price": _dec(F.col("max_price"), 15, 2),
-        "avg_price": F.coalesce(_dec(F.col("property_price"), 15, 2), _dec(raw_mid, 15, 2)),
+        "avg_price": F.when(F.col("property_price").isNull(), _dec(raw_mid, 15, 2)).otherwise(_dec(F.col("property_price"), 15, 2)),
         "price_per_sqft": _dec(F.col("avg_price_per_sqft"), 10, 2),
         "property_area_sqft": _dec(F.col("property_area_sqft"), 10, 2),
         "min_size": _dec(F.col("min_size"), 10, 2),
