@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estateflow import schemas
+from estateflow.functions.json_text import is_json
 from estateflow.functions.labels import config_key_label
 from estateflow.functions.text import absolutize_url, rewrite_image_url
 
@@ -47,7 +48,10 @@ def keyed_map(blocks: Column, key_field: str, value_field: str, value_type: str)
 def seller_fields(seller_text: Column) -> dict[str, Column]:
     """Seller name, type, masked phone and paid flag from the seller JSON text:
     the first of a list, the object itself, else NULL."""
-    s = F.get(F.from_json(seller_text, schemas.SELLER_LIST), 0)
+    # An object, or a list that begins with one.
+    shaped = seller_text.rlike(r"^[ \t\r\n]*(\[[ \t\r\n]*)?\{")
+    first = F.coalesce(F.get_json_object(seller_text, "$[0]"), seller_text)
+    s = F.when(shaped & is_json(seller_text), F.from_json(first, schemas.SELLER))
     return {
         "seller_name": s["name"],
         "seller_type": s["type"],

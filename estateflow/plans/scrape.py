@@ -12,32 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estateflow import schemas
+from estateflow.functions.json_text import is_json, quote_numbers
 from estateflow.operators import nested
+from estateflow.session import materialize
 
 REASON_NOT_ARRAY = "payload is not a JSON array"
 REASON_INVALID = "payload is not valid JSON"
 REASON_NOT_DOCUMENTS = "array elements are not listing documents"
 
 
-def _parsed(payload: Column) -> Column:
-    return F.from_json(payload, schemas.RAW_PAYLOAD)
-
-
-def payload_problem(payload: Column, parsed: Column | None = None) -> Column:
-    """Why a payload is rejected, or NULL when it is one valid JSON array."""
-    body = F.regexp_replace(payload, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    shaped = body.startswith("[") & body.endswith("]")
-    length = F.json_array_length(body)
-    return (F.when(~shaped, F.lit(REASON_NOT_ARRAY))
-            .when(length.isNull(), F.lit(REASON_INVALID))
-            .when((_parsed(body) if parsed is None else parsed).isNull(), F.lit(REASON_NOT_DOCUMENTS)))
-
-
 def check_payloads(files: DataFrame) -> DataFrame:
     """Files with their parsed documents (``_parsed``) and rejection reason
-    (``_problem``), each payload parsed once."""
-    parsed = files.withColumn("_parsed", _parsed(F.col("payload")))
-    return parsed.withColumn("_problem", payload_problem(F.col("payload"), F.col("_parsed")))
+    (``_problem``), NULL when the payload is one valid JSON array.
+
+    Numbers are read as text in the payload's own spelling.
+    """
+    payload = F.col("payload")
+    shaped = payload.rlike(r"^[ \t\r\n]*\[") & payload.rlike(r"\][ \t\r\n]*$")
+    checked = files.withColumn("_problem", F.when(~F.coalesce(shaped, F.lit(False)), F.lit(REASON_NOT_ARRAY))
+                               .when(~is_json(payload), F.lit(REASON_INVALID)))
+    parsed = checked.withColumn("_parsed", F.when(
+        F.col("_problem").isNull(), F.from_json(quote_numbers(payload), schemas.RAW_PAYLOAD)))
+    return parsed.withColumn("_problem", F.coalesce("_problem", F.when(F.col("_parsed").isNull(), F.lit(REASON_NOT_DOCUMENTS))))
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,8 +62,9 @@ def flatten_documents(docs: DataFrame, keep: tuple[str, ...] = ("file_id", "doc_
 
 
 def parse_scrape_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(flat listings keyed by file_id and doc_index, quarantine)."""
-    docs, quarantine = split_payloads(files)
+    """(flat listings keyed by file_id and doc_index, quarantine). The payloads
+    are parsed once and written, so both results read the parsed documents."""
+    docs, quarantine = split_checked(materialize(check_payloads(files).drop("payload")))
     return flatten_documents(docs), quarantine
 
 

@@ -34,9 +34,7 @@ NEARBY_PLACE_RAW = _struct(("establishmentType", S), ("name", S), ("distance", S
 
 # Seller text holds a JSON list of sellers or one seller object; from_json with
 # an array schema accepts both shapes (an object becomes a one-element list).
-SELLER_LIST = T.ArrayType(
-    _struct(("name", S), ("type", S), ("phone", _struct(("partialValue", S))), ("isPaid", S))
-)
+SELLER = _struct(("name", S), ("type", S), ("phone", _struct(("partialValue", S))), ("isPaid", S))
 
 # One scraped listing document, as delivered by the scraper.
 _RAW_FIELDS: list[tuple[str, T.DataType]] = [

@@ -10,6 +10,7 @@ merges the same rows again and gives the same table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,17 +66,23 @@ def ingest_listings(stream: DataFrame, sink: str, checkpoint: str,
     return _start(flat, sink, checkpoint, available_now)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave a stream when it first used ``checkpoint``; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+
+
 def ingest_scrape_files(stream: DataFrame, store: TableStore, checkpoint: str, rows: str = "scraped_listings",
                         quarantine: str = "scrape_quarantine", available_now: bool = True) -> StreamingQuery:
     """Parse arriving scraped files once per micro-batch: flat rows to the
     ``rows`` table, invalid payloads to the ``quarantine`` table. Both appends
-    are tagged with the batch id, so a batch replayed after a restart is not
-    written twice and a file's rows appear once."""
+    are tagged with the stream's id and the batch id, so a batch replayed after
+    a restart is not written twice, a file's rows appear once, and several
+    streams can fill one table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = scrape.check_payloads(batch).persist()
         try:
             docs, bad = scrape.split_checked(checked)
-            token = f"batch{batch_id:012d}"
+            token = f"{_stream_id(batch.sparkSession, checkpoint)}-batch{batch_id:012d}"
             store.append_once(rows, scrape.flatten_documents(docs), token)
             store.append_once(quarantine, bad, token)
         finally:
