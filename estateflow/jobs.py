@@ -19,7 +19,7 @@ from estateflow.operators import nested
 from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, upsert
 from estateflow.sources import files
 from estateflow.streaming import ingest
-from estateflow.session import fresh_run_root, spread
+from estateflow.session import fresh_run_root, materialize, spread
 from estateflow.sources.tables import TableStore, read_input
 
 # Reference date of the bundled jobs whose results depend on "today".
@@ -294,19 +294,19 @@ def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def history_filter_city(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
     """Adverts of one city, also written as CSV with a header."""
-    selected = history.filter_city(listing_history(spark, source_dir), city)
+    selected = materialize(history.filter_city(listing_history(spark, source_dir), city))
     files.sink_csv(selected, fresh_run_root(spark, "history_filter_city") + "/selected")
     return selected
 
 
 def history_clean(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
-    cleaned = history.clean_history(history.filter_city(listing_history(spark, source_dir), city))
+    cleaned = materialize(history.clean_history(history.filter_city(listing_history(spark, source_dir), city)))
     files.sink_csv(cleaned, fresh_run_root(spark, "history_clean") + "/cleaned")
     return cleaned
 
 
 def history_listings(spark: SparkSession, source_dir: str, city: str = history.DEFAULT_CITY) -> DataFrame:
-    out = history.history_listings(listing_history(spark, source_dir), city)
+    out = materialize(history.history_listings(listing_history(spark, source_dir), city))
     files.sink_csv(out, fresh_run_root(spark, "history_listings") + "/history_listings")
     return out
 

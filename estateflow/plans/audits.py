@@ -17,6 +17,7 @@ from estateflow.operators.dedupe import latest_per_key, listing_version_order
 from estateflow.operators.keys import assign_keys
 from estateflow.operators.quality import audit_unparsed as audit_rows
 from estateflow.plans import silver
+from estateflow.session import materialize
 
 POSSESSION_TAG = r"Possession: (\w+ \d{4})"
 POSSESSION_TAG_FORMAT = "MMM yyyy"
@@ -34,13 +35,12 @@ def row_funnel(bronze: DataFrame) -> DataFrame:
         F.count_if(price_ok).alias("price_consistent"),
         F.count_if(price_ok & silver.has_location()).alias("required_fields"),
     )
+    named = ["dedupe", "price_consistent", "required_fields"]
+    left = steps.select(F.inline(F.array(*[
+        F.struct(F.lit(no).alias("step_no"), F.lit(name).alias("step"), F.col(name).alias("rows"))
+        for no, name in enumerate(named, 2)])))
     total = bronze.agg(F.count(F.lit(1)).alias("rows"))
-    named = [(2, "dedupe"), (3, "price_consistent"), (4, "required_fields")]
-    out = total.select(F.lit(1).alias("step_no"), F.lit("input").alias("step"), "rows")
-    for no, name in named:
-        out = out.unionByName(steps.select(F.lit(no).alias("step_no"), F.lit(name).alias("step"),
-                                           F.col(name).alias("rows")))
-    return out
+    return total.select(F.lit(1).alias("step_no"), F.lit("input").alias("step"), "rows").unionByName(left)
 
 
 def audit_unparsed(bronze: DataFrame) -> DataFrame:
@@ -105,8 +105,8 @@ def impute_by_type(bronze: DataFrame, as_of: dt.datetime, accuracy: int = MEDIAN
 def impute_price_bounds(bronze: DataFrame, accuracy: int = FINE_MEDIAN_ACCURACY) -> DataFrame:
     """Fill a missing price bound from the other bound and the median max/min
     ratio, else the locality median, else the global median."""
-    listings = silver.clean_properties(silver.dedupe_listings(bronze)).select(
-        "id", "locality", "min_price_val", "max_price_val")
+    listings = materialize(silver.clean_properties(silver.dedupe_listings(bronze)).select(
+        "id", "locality", "min_price_val", "max_price_val"))
     lo, hi = F.col("min_price_val"), F.col("max_price_val")
     ratio = F.try_divide(hi, lo)
     glob = listings.agg(
@@ -148,8 +148,10 @@ def price_change_log(docs: DataFrame) -> DataFrame:
     (id, sequence + 1). The join key is unique, so a project with a very long
     history spreads over many tasks instead of one window partition.
     """
-    versions = (docs.filter(F.col("id").isNotNull()).dropDuplicates()
-                .select("id", "scraped_at", "source_file", "posted_date", "min_price", "max_price"))
+    # Versions alike in these columns differ in nothing the log shows, and no
+    # price changes between them, so only these columns are shuffled.
+    versions = (docs.filter(F.col("id").isNotNull())
+                .select("id", "scraped_at", "source_file", "posted_date", "min_price", "max_price").dropDuplicates())
     # Versions tied on the three keys are ordered by their prices, so the
     # output does not depend on which tied version comes first.
     order = [F.col("id"), F.col("scraped_at"), F.col("source_file"), F.col("posted_date"),

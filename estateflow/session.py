@@ -65,8 +65,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    target = configured or f"{warehouse_root(spark)}/estateflow/_checkpoints"
+    target = sc.getConf().get("spark.checkpoint.dir", None)
+    if target is None:
+        target = f"{warehouse_root(spark)}/estateflow/_checkpoints"
+        if not sc.master.startswith("local") and target.startswith("file:"):
+            raise ValueError(f"executors may not share {target}: set spark.checkpoint.dir to shared storage")
     sc.setCheckpointDir(target)
     return sc._jsc.sc().getCheckpointDir().get()
 
