@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estateflow import schemas
 from estateflow.operators import nested
-from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, upsert
+from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, star_reports, upsert
 from estateflow.sources import files
 from estateflow.streaming import ingest
 from estateflow.session import fresh_run_root, materialize, spread
@@ -272,6 +272,39 @@ def star_integrity_report(spark: SparkSession, source_dir: str, as_of: dt.date =
     return star.star_integrity_report(_star(spark, source_dir, "star_integrity_report", as_of), as_of)
 
 
+def property_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts, projects and price span of each property type of the loaded star schema."""
+    store = _star(spark, source_dir, "property_type_summary", AS_OF)
+    return star_reports.property_type_summary(store.read("dim_property_type"), store.read("fact_property_listings"))
+
+
+def fact_listings_by_locality(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Monthly facts, projects and average price per locality of the loaded star schema."""
+    store = _star(spark, source_dir, "fact_listings_by_locality", as_of)
+    return star_reports.fact_listings_by_locality(store.read("fact_property_listings"), store.read("dim_locality"))
+
+
+def listing_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension with the projects posted and due for possession each day."""
+    calendar = _store(spark, "listing_calendar").overwrite("dim_date", gold.dim_date(spark))
+    return star_reports.listing_calendar(calendar, silver_properties_frame(spark, source_dir))
+
+
+def namesake_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locality names that several cities share."""
+    store = _store(spark, "namesake_localities")
+    props = store.overwrite("properties", silver_properties_frame(spark, source_dir))
+    cities = store.append("dim_city", gold.dim_city(props, _empty(spark, "dim_city")))
+    localities = store.append("dim_locality", gold.dim_locality(props, cities, _empty(spark, "dim_locality")))
+    return star_reports.namesake_localities(localities, cities, props)
+
+
+def stale_listings(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Projects not scraped for more than ``days`` days before the reference date."""
+    as_of = dt.datetime.combine(AS_OF, dt.time())
+    return star_reports.stale_listings(read_input(spark, source_dir, "listing_docs"), as_of, days)
+
+
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the five bronze and five silver tables after a load."""
     from estateflow.operators.quality import row_counts
