@@ -22,10 +22,26 @@ from estateflow.llm.inputs import read_table, utf8
 from estateflow.session import materialize
 
 UNKNOWN = "und"
-#: A declared language is known once this share of the declarations names it, so there are at most 1,000.
+#: The codes of ISO 639-1, and those of ISO 639-2 for languages that have no shorter one. They are known however rare they are.
+LANGUAGES = frozenset("""
+aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu fa ff fi fj fo fr fy
+ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo
+lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg sh si sk
+sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+ace ach ada ady afh ain akk ale alt ang anp arc arn arp arw ast awa bal ban bas bej bem bho bik bin bla bra bua bug byn cad car ceb chb chg chk
+chm chn cho chp chr chy cnr cop crh csb dak dar del den dgr din doi dsb dua dum dyu efi egy eka elx enm ewo fan fat fil fon frm fro frr frs fur
+gaa gay gba gez gil gmh goh gon gor got grb grc gsw gwi hai haw hil hit hmn hsb hup iba ilo inh jbo jpr jrb kaa kab kac kam kaw kbd kha kho kmb
+kok kos kpe krc krl kru kum kut lad lah lam lez lol loz lua lui lun luo lus mad mag mai mak man mas mdf mdr men mga mic min mnc mni moh mos mus
+mwl mwr myv nap nds new nia niu nog non nqo nso nwc nym nyn nyo nzi osa ota pag pal pam pap pau peo phn pon pro raj rap rar rom rup sad sah sam
+sas sat scn sco sel sga shn sid sma smj smn sms snk sog srn srr suk sus sux syc syr tem ter tet tig tiv tkl tlh tli tmh tog tpi tsi tum tvl tyv
+udm uga umb vai vot wal war was xal yao yap zap zbl zen zgh zun zza
+""".split())
+#: Any other declared name is known once this share of the declarations names it, so there are at most 1,000 more.
 LEAST_SHARE = 0.001
 #: Three-byte strings are counted in so many buckets.
 BUCKETS = 4096
+#: What a bucket counts in a language before any text.
+NEVER_SEEN = 0.5
 #: Neighbouring three-byte strings overlap, so each counts for a third.
 TEXT_WEIGHT = 1 / 3
 #: How often a declaration and an address suffix are right.
@@ -50,18 +66,28 @@ def _buckets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Profiles(NamedTuple):
-    """Known languages and the log probability of each bucket in each; the last row is for text in none of them."""
+    """Known languages, and how often each bucket occurs in each with its log probability; the last row is for text in none of them."""
 
     languages: list[str]
+    table: np.ndarray
     weights: np.ndarray
 
-    def score(self, text: bytes) -> np.ndarray:
-        """Log likelihood of a text in each language, up to a constant."""
+    def score(self, text: bytes, declared: str | None) -> np.ndarray:
+        """Log likelihood of a text in each language, up to a constant.
+
+        The text itself is left out of the profile of its declared language:
+        else a wrong declaration of a rare language would confirm itself.
+        """
         counts = np.zeros(BUCKETS)
         for at in range(0, len(text) - 2, CHUNK_BYTES):
             bucket, inside = _buckets(text[at:at + CHUNK_BYTES + 2])
             counts += np.bincount(bucket[inside], minlength=BUCKETS)
-        return self.weights @ counts * TEXT_WEIGHT
+        scores = self.weights @ counts
+        if declared in self.languages:
+            own = self.languages.index(declared)
+            others = np.maximum(self.table[own] - counts, NEVER_SEEN)
+            scores[own] = np.log(others / others.sum()) @ counts
+        return scores * TEXT_WEIGHT
 
 
 def language_code(declared: Column) -> Column:
@@ -80,11 +106,11 @@ def markup_text(html: Column) -> Column:
 
 
 def fit_profiles(docs: DataFrame, text_col: str, declared_col: str) -> Profiles:
-    """Language profiles of all texts that declare a common language, by grouped sums."""
+    """Language profiles of all texts that declare a known language, by grouped sums."""
     named = docs.select(F.col(text_col).alias("text"), language_code(F.col(declared_col)).alias("language")).filter("text is not null and language is not null")
     counted = materialize(named.groupBy("language").count())
     total = counted.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r[0] for r in counted.filter(F.col("count") >= max(1, LEAST_SHARE * total)).collect())
+    languages = sorted(r[0] for r in counted.filter(F.col("language").isin(*LANGUAGES) | (F.col("count") >= LEAST_SHARE * total)).collect())
     number = {name: k for k, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +127,9 @@ def fit_profiles(docs: DataFrame, text_col: str, declared_col: str) -> Profiles:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(bucket), k)), pa.array(bucket), pa.array(total[bucket])], ["language", "bucket", "n"])
 
     sums = named.mapInArrow(count, "language bigint, bucket bigint, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    table = np.full((len(languages) + 1, BUCKETS), 0.5)
+    table = np.full((len(languages) + 1, BUCKETS), NEVER_SEEN)
     table[sums["language"].to_numpy(), sums["bucket"].to_numpy()] += sums["n"].to_numpy()
-    return Profiles(languages, np.log(table / table.sum(axis=1, keepdims=True)))
+    return Profiles(languages, table, np.log(table / table.sum(axis=1, keepdims=True)))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -139,7 +165,7 @@ def identify_languages(docs: DataFrame, text_col: str = "text", declared_col: st
     name the domain, its last label the address suffix. ``language`` is the
     most probable known language, or ``und`` for text unlike any of them.
     Documents of a known language with a probability of one half or more are
-    accepted.
+    accepted. Each declared language of ``LANGUAGES`` is known, however rare.
 
     Null or empty texts are judged by the other evidence, null or unknown
     declarations count for nothing, and a null host has the prior of the
@@ -149,12 +175,13 @@ def identify_languages(docs: DataFrame, text_col: str = "text", declared_col: st
     profiles = fit_profiles(docs, text_col, declared_col)
     if not profiles.languages:
         return docs.withColumns({"language": F.lit(UNKNOWN), "confidence": F.lit(0.0), "accepted": F.lit(False)})
-    names = [*profiles.languages, UNKNOWN]
+    languages = profiles.languages
+    names = [*languages, UNKNOWN]
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @arrow_udf("array<double>")
-    def text_scores(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(t) for t in utf8(texts)], pa.list_(pa.float64()))
+    def text_scores(texts: pa.Array, declared: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(t, d) for t, d in zip(utf8(texts), declared.to_pylist(), strict=True)], pa.list_(pa.float64()))
 
     @arrow_udf("array<double>")
     def belief(scores: pa.Array) -> pa.Array:
@@ -165,8 +192,8 @@ def identify_languages(docs: DataFrame, text_col: str = "text", declared_col: st
         total = np.array(scores.to_pylist()).reshape(-1, len(names)) + np.log(np.array(priors.to_pylist()).reshape(-1, len(names)))
         for claims, right in ((declared.to_pylist(), DECLARED_RIGHT), ([SUFFIX_LANGUAGES.get(s) for s in suffixes.to_pylist()], SUFFIX_RIGHT)):
             for row, claim in enumerate(claims):
-                if claim in profiles.languages:
-                    total[row] += np.log(np.where(np.array(names) == claim, right, (1 - right) / len(profiles.languages)))
+                if claim in languages:
+                    total[row] += np.log(np.where(np.array(names) == claim, right, (1 - right) / len(languages)))
         chance = _softmax(total)
         best = chance.argmax(axis=1)
         return pa.array([{"language": names[b], "confidence": c[b]} for b, c in zip(best, chance, strict=True)],
@@ -175,7 +202,7 @@ def identify_languages(docs: DataFrame, text_col: str = "text", declared_col: st
     host = F.lower(F.col(host_col))
     labels = F.split(host, "\\.")
     placed = docs.withColumns({"_host": host, "_domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")})
-    scored = placed.withColumn("_scores", text_scores(text_col))
+    scored = placed.withColumn("_scores", text_scores(text_col, language_code(F.col(declared_col))))
     priors, corpus = host_priors(scored.select(F.col("_host").alias("host"), F.col("_domain").alias("domain"), belief("_scores").alias("belief")), len(names))
     joined = scored.join(priors.select(F.col("host").alias("_host"), F.col("prior").alias("_prior")), "_host", "left")
     prior = F.coalesce("_prior", F.array(*map(F.lit, corpus)))

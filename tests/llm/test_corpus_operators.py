@@ -70,6 +70,19 @@ def test_language_needs_more_than_a_wrong_declaration(spark):
     assert undeclared.filter("accepted").count() == 0
 
 
+def test_rare_languages_are_known_and_rare_wrong_declarations_are_not(spark):
+    # Words and declarations are made up for this test.
+    rng = random.Random(4)
+    syllables = {"en": ["ka", "lo", "mi"], "el": ["λό", "γος", "και"], "ceb": ["ngà", "ug", "sâ"]}
+    text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(60))
+    common = [(k, text("en"), "en", f"h{k % 50}.example.org") for k in range(5000)]
+    rare = [(10_000 + k, text(lang), lang, None) for k, lang in enumerate(["el", "ceb"] * 3)]
+    wrong = [(20_000, text("en"), "la", None)]
+    found = language_id.identify_languages(spark.createDataFrame([*common, *rare, *wrong], "doc_id long, text string, lang string, source string"))
+    language = {r.doc_id: (r.language, r.accepted) for r in found.filter("doc_id >= 10000").collect()}
+    assert language == {**{r[0]: (r[2], True) for r in rare}, 20_000: ("en", True)}
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(["plain", "words", "of", "a", "text,"], k=50)) + "."
