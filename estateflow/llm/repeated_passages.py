@@ -7,7 +7,9 @@ fingerprint, so they meet in one group. Groups are first counted by their
 numbers alone; only contexts of a group with several travel with their text.
 There the windows of each new batch get a suffix array, which is merge-scanned against the arrays of earlier
 batches; arrays of equal size are merged, so a group of any size keeps only
-logarithmically many. Windows are ordered by a 64-bit fingerprint of all their
+logarithmically many. A short string that is common in the corpus makes a group
+too large for one task. Its windows are dealt by their own fingerprints to
+several groups, where equal ones still meet. Windows are ordered by a 64-bit fingerprint of all their
 bytes instead of by letters, since only equality matters.
 """
 
@@ -31,6 +33,13 @@ WINDOW = 200
 ANCHOR = 24
 #: Bytes of text whose fingerprints are held at once.
 CHUNK_BYTES = 2_000_000
+#: Windows that a group may have before it is divided; a task holds the distinct windows of one group.
+GROUP_WINDOWS = 2_000_000
+#: Contexts whose windows are dealt out at once.
+DEALT_CONTEXTS = 1_000
+
+#: A window of a divided group: its fingerprint, and its place in the context.
+_MARK = np.dtype([("window", "<u8"), ("offset", "<u4")])
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -128,6 +137,27 @@ def chunked_contexts(texts: Iterable[tuple[bytes, bytes]], window: int) -> Itera
         yield found()
 
 
+def context_windows(texts: Iterable[bytes], count: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fingerprint of each window of some contexts, the number of its context, and its place there."""
+    row = np.repeat(np.arange(len(count)), count)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    begins = np.cumsum(count + window - 1) - count - window + 1
+    return fingerprints(np.frombuffer(b"".join(texts), np.uint8), window)[begins[row] + offset], row, offset
+
+
+def deal_windows(group: np.ndarray, parts: np.ndarray, texts: list[bytes], count: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The windows of contexts whose groups are divided into ``parts``: the new group, the number of the context, the number of windows, and their marks."""
+    value, row, offset = context_windows(texts, count, window)
+    part = (value >> np.uint64(32)) % parts.astype(np.uint64)[row]
+    order = np.lexsort((part, row))
+    row, part = row[order], part[order]
+    marks = np.empty(len(order), _MARK)
+    marks["window"], marks["offset"] = value[order], offset[order]
+    new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (part[1:] != part[:-1])]))
+    end = np.append(new[1:], len(order))
+    return _joined(group[row[new]], part[new]), row[new], end - new, [marks[a:b].tobytes() for a, b in zip(new.tolist(), end.tolist(), strict=True)]
+
+
 class SuffixLevels:
     """The windows of one group met so far, each once, in sorted arrays whose sizes at least double."""
 
@@ -166,51 +196,74 @@ def repeated_spans(windows: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame({"text_id": text[first], "begin": place[first], "end": place[last] + window})
 
 
-def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Spans of bytes covered by strings that start in several places: ``text_id`` (MD5 of the text), ``begin``, ``end``.
+def shared_contexts(texts: DataFrame, window: int = WINDOW, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """The contexts of ``texts`` (``text_id``, ``text``) that have to meet others of their ``group``.
 
-    Spans of a text may overlap. Texts that occur several times have one id.
+    ``context`` is the text or, where the group is ``divided``, the marks of
+    its windows. It is null where the whole context is known to repeat.
     """
-    texts = docs.filter(F.octet_length(text_col) >= window).select(F.unhex(F.md5(text_col)).alias("text_id"), F.col(text_col).alias("text"))
-    copied = texts.groupBy("text_id").agg(F.count("*").alias("n"), F.first(F.octet_length("text")).alias("size")).filter("n > 1").select(
-        "text_id", F.lit(0).cast("bigint").alias("begin"), F.col("size").cast("bigint").alias("end"))
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = dict(zip(batch["text_id"].to_pylist(), utf8(batch["text"]), strict=True))
             for found, ids, place in chunked_contexts(rows.items(), window):
-                yield pa.RecordBatch.from_arrays([pa.array(found.group.view(np.int64)), pa.array(ids, pa.binary()), pa.array(place), pa.array(found.loops)],
-                                                 ["group", "text_id", "place", "loops"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.group.view(np.int64)), pa.array(ids, pa.binary()), pa.array(place), pa.array(found.windows), pa.array(found.loops)],
+                                                 ["group", "text_id", "place", "windows", "loops"])
 
     # Copies of a text have the same contexts at the same places, so they alone make no group.
     order = Window.partitionBy("group").orderBy("text_id", "place")
     here = F.struct("text_id", "place")
-    outlined = texts.mapInArrow(outline, "group bigint, text_id binary, place bigint, loops boolean")
-    met = outlined.withColumns({"before": F.lag(here).over(order), "after": F.lead(here).over(order)}).filter(
+    outlined = texts.mapInArrow(outline, "group bigint, text_id binary, place bigint, windows bigint, loops boolean")
+    size = F.sum("windows").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    met = outlined.withColumns({"before": F.lag(here).over(order), "after": F.lead(here).over(order), "parts": F.ceil(size / group_windows)}).filter(
         F.col("loops") | (F.col("before") != here) | (F.col("after") != here))
-    wanted = met.groupBy("text_id").agg(F.collect_set("place").alias("places"))
+    wanted = met.groupBy("text_id").agg(F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("parts") > 1, F.struct("place", "parts"))).alias("divided"))
+
+    names = ["group", "text_id", "place", "windows", "loops", "divided", "context"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            rows, places = [], {}
+            rows, places, divided = [], {}, {}
             # Copies of a text follow each other; one of them is enough.
-            for text_id, text, at in zip(batch["text_id"].to_pylist(), batch["packed"].to_pylist(), batch["places"], strict=True):
+            for text_id, text, at, parts in zip(batch["text_id"].to_pylist(), batch["packed"].to_pylist(), batch["places"], batch["divided"], strict=True):
                 if text_id != last:
                     rows.append((text_id, zstandard.decompress(text)))
                     places[text_id] = set(at.as_py())
+                    divided[text_id] = {d["place"]: d["parts"] for d in parts.as_py()}
                 last = text_id
             for found, ids, place in chunked_contexts(rows, window):
                 chosen = np.flatnonzero([at in places[i] for i, at in zip(ids, place.tolist(), strict=True)])
                 # Contexts that occur twice here repeat as a whole; one of them goes on to meet those of other tasks.
                 text = pd.Series([found.text[k] for k in chosen], dtype=object)
-                for k, known in ((chosen[~text.duplicated()], False), (chosen[text.duplicated(keep=False)], True)):
+                parts = np.array([divided[ids[k]].get(int(place[k]), 1) for k in chosen], np.int64)
+                going, repeated = ~text.duplicated().to_numpy(bool), text.duplicated(keep=False).to_numpy(bool)
+                for k, known in ((chosen[going & (parts == 1)], False), (chosen[repeated], True)):
                     if len(k):
                         yield pa.RecordBatch.from_arrays([
                             pa.array(found.group[k].view(np.int64)), pa.array([ids[i] for i in k], pa.binary()), pa.array(place[k]),
                             pa.array(found.windows[k]), pa.array(found.loops[k]),
-                            pa.nulls(len(k), pa.binary()) if known else pa.array([found.text[i] for i in k], pa.binary())],
-                            ["group", "text_id", "place", "windows", "loops", "context"])
+                            pa.array(np.zeros(len(k), bool)), pa.nulls(len(k), pa.binary()) if known else pa.array([found.text[i] for i in k], pa.binary())], names)
+                large, parts = chosen[going & (parts > 1)], parts[going & (parts > 1)]
+                for at in range(0, len(large), DEALT_CONTEXTS):
+                    k = large[at:at + DEALT_CONTEXTS]
+                    group, row, count, marks = deal_windows(found.group[k], parts[at:at + DEALT_CONTEXTS], [found.text[i] for i in k], found.windows[k], window)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(group.view(np.int64)), pa.array([ids[i] for i in k[row]], pa.binary()), pa.array(place[k[row]]),
+                        pa.array(count), pa.array(found.loops[k[row]]), pa.array(np.ones(len(row), bool)), pa.array(marks, pa.binary())], names)
+
+    return texts.select("text_id", _packed("text").alias("packed")).join(wanted, "text_id").mapInArrow(
+        cut, "group bigint, text_id binary, place bigint, windows bigint, loops boolean, divided boolean, context binary")
+
+
+def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW, group_windows: int = GROUP_WINDOWS) -> DataFrame:
+    """Spans of bytes covered by strings that start in several places: ``text_id`` (MD5 of the text), ``begin``, ``end``.
+
+    Spans of a text may overlap. Texts that occur several times have one id.
+    """
+    texts = docs.filter(F.octet_length(text_col) >= window).select(F.unhex(F.md5(text_col)).alias("text_id"), F.col(text_col).alias("text"))
+    copied = texts.groupBy("text_id").agg(F.count("*").alias("n"), F.first(F.octet_length("text")).alias("size")).filter("n > 1").select(
+        "text_id", F.lit(0).cast("bigint").alias("begin"), F.col("size").cast("bigint").alias("end"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, going_on = SuffixLevels(), None
@@ -247,11 +300,11 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
 
     def _windows(rows: pd.DataFrame) -> pd.DataFrame:
         """Every window of the contexts, sorted by fingerprint."""
-        count = rows["windows"].to_numpy()
-        row = np.repeat(np.arange(len(rows)), count)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        begins = np.cumsum(count + window - 1) - count - window + 1
-        value = fingerprints(np.frombuffer(b"".join(rows["context"]), np.uint8), window)[begins[row] + offset]
+        divided, count = rows["divided"].to_numpy(bool), rows["windows"].to_numpy()
+        value, row, offset = context_windows(rows["context"][~divided], count[~divided], window)
+        marks = np.frombuffer(b"".join(rows["context"][divided]), _MARK)
+        row = np.concatenate([np.flatnonzero(~divided)[row], np.repeat(np.flatnonzero(divided), count[divided])])
+        value, offset = np.concatenate([value, marks["window"]]), np.concatenate([offset, marks["offset"].astype(np.int64)])
         order = np.argsort(value, kind="stable")
         row = row[order]
         return pd.DataFrame({"window": value[order], "group": rows["group"].to_numpy()[row], "text_id": rows["text_id"].to_numpy()[row],
@@ -261,9 +314,7 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW)
         return pa.RecordBatch.from_arrays([pa.array(spans["text_id"], pa.binary()), pa.array(spans["begin"], pa.int64()), pa.array(spans["end"], pa.int64())],
                                           ["text_id", "begin", "end"])
 
-    crowded = texts.select("text_id", _packed("text").alias("packed")).join(wanted, "text_id").mapInArrow(
-        cut, "group bigint, text_id binary, place bigint, windows bigint, loops boolean, context binary")
-    return crowded.repartition("group").sortWithinPartitions("group").mapInArrow(match, "text_id binary, begin bigint, end bigint").unionByName(copied)
+    return shared_contexts(texts, window, group_windows).repartition("group").sortWithinPartitions("group").mapInArrow(match, "text_id binary, begin bigint, end bigint").unionByName(copied)
 
 
 def _packed(text_col: str) -> Column:
@@ -277,7 +328,7 @@ def _packed(text_col: str) -> Column:
     return pack(text_col)
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW, group_windows: int = GROUP_WINDOWS) -> DataFrame:
     """``docs`` with three columns in place of the text: ``n_bytes``, ``repeats`` (spans of repeated bytes) and ``kept`` (the remaining bytes).
 
     A byte is removed if some string of ``window`` bytes covers it that also
@@ -289,8 +340,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW
 
     Repeated rows count as repeats of each other. Two different strings are
     taken for equal with a chance of about 2^-64 for each pair in a group.
+    A group of more than ``group_windows`` strings is divided among tasks.
     """
-    spans = find_repeats(docs, text_col, window).groupBy("text_id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
+    spans = find_repeats(docs, text_col, window, group_windows).groupBy("text_id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
 
     @arrow_udf("struct<repeats:array<struct<begin:bigint,end:bigint>>,kept:binary>")
     def cut(packed: pa.Array, found: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from estateflow.llm import chat_format, decontamination, near_duplicates, repeated_passages, token_counts
 from estateflow.llm.gray_index import link_close
@@ -62,7 +63,8 @@ def test_no_benchmark_items_leave_all_documents(spark, docs):
     assert decontamination.remove_contaminated(docs, none).count() == docs.count()
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("group_windows", [repeated_passages.GROUP_WINDOWS, 7])
+def test_repeated_passages_equal_brute_force(docs, group_windows):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[k:k + 50] for _, t in rows for k in range(len(t) - 49))
     expected = Counter()
@@ -72,11 +74,23 @@ def test_repeated_passages_equal_brute_force(docs):
             if seen[text[k:k + 50]] > 1:
                 gone[k:k + 50] = True
         expected[doc_id, len(text), int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()), bytes(b for b, g in zip(text, gone, strict=True) if not g)] += 1
-    found = repeated_passages.remove_repeats(docs, window=50)
+    found = repeated_passages.remove_repeats(docs, window=50, group_windows=group_windows)
     assert Counter((r.doc_id, r.n_bytes, len(r.repeats), bytes(r.kept)) for r in found.collect()) == expected
     assert found.columns == ["doc_id", "lang", "source", "count", "n_bytes", "repeats", "kept"]
 
 
+def test_a_common_line_does_not_gather_in_one_group(spark):
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    line = letters(45)
+    texts = spark.createDataFrame([(b"%d" % k, letters(60) + line + letters(60)) for k in range(400)], "text_id binary, text string")
+    groups = lambda **limit: repeated_passages.shared_contexts(texts, 50, **limit).filter("context is not null").groupBy("group").agg(F.sum("windows")).collect()
+    whole, divided = groups(), groups(group_windows=200)
+    assert max(n for _, n in whole) > 1000
+    assert max(n for _, n in divided) < 400
+    assert sum(n for _, n in divided) == sum(n for _, n in whole)
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     text = "A b C d e f\tg"
     words = text.lower().split()
