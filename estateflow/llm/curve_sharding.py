@@ -12,11 +12,13 @@ from functools import reduce
 from itertools import product
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from estateflow.llm.inputs import read_table
 from estateflow.operators.keys import number_rows
+from estateflow.session import materialize
 
 SHARDS = 24
 #: Each dimension is cut into 2^4 ranges.
@@ -47,22 +49,34 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return int("".join(str((v ^ turned) >> level & 1) for level in range(bits - 1, -1, -1) for v in x), 2)
 
 
-def text_order(text: Column) -> Column:
-    """A number that orders texts like their first seven UTF-8 bytes; null and empty texts come first."""
-    head = F.rpad(F.hex(F.substring(F.encode(text, "utf-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("bigint"), F.lit(0))
+def text_cuts(docs: DataFrame, text: Column, cells: int) -> list[str]:
+    """Texts that cut the rows, in code-point order, into ``cells`` ranges of about as many rows."""
+    counts = docs.groupBy(text.alias("value")).agg(F.count("*").alias("n"))
+    parts = materialize(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    total, before = 0, {}
+    for part, n in sorted(parts.groupBy("part").agg(F.sum("n")).collect()):
+        before[part] = total
+        total += n
+    if not total:
+        return []
+    offset = F.create_map(*[F.lit(v) for pair in before.items() for v in pair])[F.col("part")]
+    running = parts.withColumn("upto", offset + F.sum("n").over(Window.partitionBy("part").orderBy("value")))
+    return list(running.agg(*[F.min(F.when(F.col("upto") * cells >= k * total, F.col("value"))).alias(f"_{k}") for k in range(1, cells)]).first())
 
 
 def curve_position(docs: DataFrame, dimensions: list[Column], bits: int = GRID_BITS) -> Column:
-    """The place of each row on the Hilbert curve over numeric ``dimensions``, each cut into ranges of about as many rows.
+    """The place of each row on the Hilbert curve over ``dimensions`` of numbers or texts, each cut into ranges of about as many rows.
 
-    One pass over the rows finds the cuts. A value that many rows share lies
-    in one range, however many they are. Null counts as zero.
+    One pass over the rows finds the cuts of all numbers, and one those of
+    each text. A value that many rows share lies in one range, however many
+    they are. Null counts as zero or as an empty text.
     """
     cells = 1 << bits
-    values = [F.coalesce(d.cast("double"), F.lit(0.0)) for d in dimensions]
+    texts = [isinstance(f.dataType, StringType) for f in docs.select(*[d.alias(f"_{k}") for k, d in enumerate(dimensions)]).schema]
+    values = [F.coalesce(d, F.lit("")) if text else F.coalesce(d.cast("double"), F.lit(0.0)) for d, text in zip(dimensions, texts, strict=True)]
     quantiles = [k / cells for k in range(1, cells)]
-    cuts = docs.agg(*[F.percentile_approx(v, quantiles).alias(f"_{k}") for k, v in enumerate(values)]).first()
+    numbers = iter(docs.agg(F.count("*"), *[F.percentile_approx(v, quantiles) for v, text in zip(values, texts, strict=True) if not text]).first()[1:])
+    cuts = [text_cuts(docs, v, cells) if text else next(numbers) for v, text in zip(values, texts, strict=True)]
     ranges = [reduce(add, [(v > cut).cast("int") for cut in sorted(set(c or []))], F.lit(0)) for v, c in zip(values, cuts, strict=True)]
     cell = reduce(lambda a, b: a * cells + b, ranges)
     # Constant, so Spark evaluates it once.
@@ -87,7 +101,7 @@ def shard_by_curve(docs: DataFrame, dimensions: list[Column], tie_break: list[st
 
 def document_dimensions(source: str = "source", language: str = "lang", size: str | Column = "size") -> list[Column]:
     """Source, language and size: what corpus readers filter by."""
-    return [text_order(F.col(source)), text_order(F.col(language)), F.col(size) if isinstance(size, str) else size]
+    return [F.col(source), F.col(language), F.col(size) if isinstance(size, str) else size]
 
 
 def text_size(text: Column) -> Column:

@@ -56,6 +56,14 @@ def test_shards_are_even_gapless_and_free_of_python(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_sources_that_begin_alike_lie_in_different_ranges(spark):
+    rows = [(k, f"https://www.example.org/{k % 16:02}") for k in range(320)]
+    placed = spark.createDataFrame([*rows, (None, None)], "doc_id long, source string")
+    places = placed.withColumn("place", curve_sharding.curve_position(placed, [F.col("source")])).groupBy("source").agg(F.collect_set("place").alias("places")).collect()
+    assert all(len(r.places) == 1 for r in places)
+    assert len({r.places[0] for r in places}) == 16
+
+
 def test_language_needs_more_than_a_wrong_declaration(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["zwe", "trü", "gst"]}
