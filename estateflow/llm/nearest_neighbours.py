@@ -1,10 +1,11 @@
 """Approximate nearest neighbours with a forest of random-projection trees.
 
 The trees are fitted on a bounded sample and every vector is filed in one
-leaf of each tree. A query walks all trees at once: one priority queue holds
-the open branches of the whole forest, ordered by how far the query lies on
-the wrong side of the planes passed. The vectors in the leaves reached first
-are then ranked by their exact inner product.
+leaf of each tree. A query visits the leaves of the whole forest in the order
+of their cost: how far the query lies on the wrong side of the planes passed.
+The costs of all leaves are computed and sorted, which gives the order in which
+a priority queue of open branches would reach them. The vectors in the first
+leaves are then ranked by their exact inner product.
 """
 
 from __future__ import annotations
