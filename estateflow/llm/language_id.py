@@ -52,8 +52,15 @@ UNKNOWN_PRIOR = 0.001
 LEAST_CONFIDENCE = 0.5
 CHUNK_BYTES = 4_000_000
 
-#: Languages that country suffixes of addresses suggest.
-SUFFIX_LANGUAGES = {"at": "de", "de": "de", "es": "es", "fr": "fr", "mx": "es", "uk": "en", "us": "en"}
+#: Languages that country suffixes of addresses suggest. Countries with several main languages, and suffixes sold for any use, suggest none.
+SUFFIX_LANGUAGES = {suffix: language for language, suffixes in {
+    "ar": "ae bh eg iq jo kw om qa sa sd sy ye", "az": "az", "bg": "bg", "bn": "bd", "cs": "cz", "da": "dk", "de": "at de li", "el": "gr",
+    "en": "au bb bs gh gy ie jm ng nz tt uk us", "es": "ar bo cl cr cu do ec es gt hn mx ni pa pe sv uy ve", "et": "ee", "fa": "ir", "fi": "fi",
+    "fr": "bf bj ci fr ga gf gp mc mq ne re sn tg", "he": "il", "hr": "hr", "hu": "hu", "hy": "am", "id": "id", "is": "is", "it": "it sm va",
+    "ja": "jp", "ka": "ge", "km": "kh", "ko": "kp kr", "lt": "lt", "lv": "lv", "mk": "mk", "mn": "mn", "ms": "my", "my": "mm", "ne": "np", "nl": "nl sr",
+    "no": "no", "pl": "pl", "pt": "ao br cv mz pt", "ro": "md ro", "ru": "ru su", "sk": "sk", "sl": "si", "sq": "al", "sr": "rs", "sv": "se",
+    "th": "th", "tr": "tr", "uk": "ua", "uz": "uz", "vi": "vn", "zh": "cn hk mo tw",
+}.items() for suffix in suffixes.split()}
 
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 

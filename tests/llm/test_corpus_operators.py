@@ -91,6 +91,14 @@ def test_rare_languages_are_known_and_rare_wrong_declarations_are_not(spark):
     assert language == {**{r[0]: (r[2], True) for r in rare}, 20_000: ("en", True)}
 
 
+def test_country_suffixes_decide_where_nothing_else_does(spark):
+    # Words and hosts are made up for this test.
+    rows = [(k, text * 20, lang, None) for k in range(20) for lang, text in (("cs", "kalo mika "), ("pl", "zwetu gstu "))]
+    bare = [(100, None, None, "new.cz"), (101, None, None, "new.pl")]
+    found = language_id.identify_languages(spark.createDataFrame([*rows, *bare], "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id: r.language for r in found.filter("doc_id >= 100").collect()} == {100: "cs", 101: "pl"}
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choices(["plain", "words", "of", "a", "text,"], k=50)) + "."
