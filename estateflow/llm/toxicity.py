@@ -80,8 +80,13 @@ class Sentences(NamedTuple):
         sentence = np.cumsum(stop | (code == 10))
         # Whatever stands between two words counts as one gap.
         kept = np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0) | (sentence[1:] != sentence[:-1]))[:len(code)]
-        new = np.append(True, np.diff(sentence[kept]) > 0)[:len(code)]
-        return cls(symbols[kept], np.cumsum(new) - 1, text[kept][new])
+        symbols, sentence, text = symbols[kept], sentence[kept], text[kept]
+        # Single letters with gaps between them spell a word.
+        gap = np.pad(symbols == 0, 2, constant_values=True)
+        spelled = gap[2:-2] & gap[:-4] & ~gap[1:-3] & ~gap[3:-1] & gap[4:]
+        symbols, sentence, text = symbols[~spelled], sentence[~spelled], text[~spelled]
+        new = np.append(True, np.diff(sentence) > 0)[:len(symbols)]
+        return cls(symbols, np.cumsum(new) - 1, text[new])
 
     @classmethod
     def of_passages(cls, passages: list[bytes]) -> Sentences:
