@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.operators import nested
-from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, star_reports, upsert
+from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, star_reports, star_updates, upsert
 from estateflow.sources import files
 from estateflow.streaming import ingest
 from estateflow.session import fresh_run_root, materialize, spread
@@ -257,6 +258,32 @@ def rerun_star_load(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF
                                  store, as_of, stop_at)
 
 
+def incremental_star_load(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                          cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The star schema of the listings scraped before ``cutoff``, then updated
+    with the later ones; rows per gold table before and after the update."""
+    store, docs, catalog = _store(spark, "incremental_star_load"), listing_docs(spark, source_dir), config_catalog(spark, source_dir)
+    later = F.col("scraped_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    star.listings_to_star(docs.filter(~later), catalog, store, as_of)
+    before = star_updates.table_counts(store, star.GOLD_TABLES)
+    star_updates.add_listings(docs.filter(later), catalog, store, as_of, f"since-{cutoff[:10]}")
+    return star_updates.compare_counts(before, store, star.GOLD_TABLES)
+
+
+def retract_scrape_run(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                       prefix: str = "raw/listings/2025/06/") -> DataFrame:
+    """All layers loaded, then the source files under ``prefix`` withdrawn; rows
+    per table of each layer before and after."""
+    store, catalog = _store(spark, "retract_scrape_run"), config_catalog(spark, source_dir)
+    layers = {"bronze": bronze.BRONZE_TABLES, "silver": star.SILVER_TABLES, "gold": star.GOLD_TABLES}
+    names = [n for tables in layers.values() for n in tables]
+    star.listings_to_star(listing_docs(spark, source_dir), catalog, store, as_of)
+    before = star_updates.table_counts(store, names)
+    star_updates.withdraw_files(prefix, catalog, store, as_of)
+    layer = F.create_map(*[F.lit(x) for layer, tables in layers.items() for n in tables for x in (n, layer)])
+    return star_updates.compare_counts(before, store, names).select(layer[F.col("table_name")].alias("layer"), "*")
+
+
 def fact_listings(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     return _star(spark, source_dir, "fact_listings", as_of).read("fact_property_listings")
 

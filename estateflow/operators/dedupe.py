@@ -41,8 +41,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-def listing_version_order() -> list[Column]:
+def listing_version_order(source: Sequence[str] = ("scraped_at", "source_file")) -> list[Column]:
     """Latest listing version first: greatest posting text (NULL lowest), then
-    latest scrape time, then greatest source file."""
-    return [F.col("posted_date").desc_nulls_last(), F.col("scraped_at").desc_nulls_last(),
-            F.col("source_file").desc_nulls_last()]
+    the greatest ``source`` columns, by default scrape time and source file."""
+    return [F.col(c).desc_nulls_last() for c in ("posted_date", *source)]

@@ -59,6 +59,16 @@ def assign_keys(df: DataFrame, key: str, order: Sequence[str | Column] = (), sta
         (_skip_reserved(n, reserved) if reserved > start_after else n).alias(key), *df.columns)
 
 
+def clustered_keys(df: DataFrame, key: str, layout: Sequence[str], reserved: int = UNKNOWN_KEY) -> DataFrame:
+    """``df`` laid out by ``layout`` for one write, with a unique bigint ``key`` that rises in that order.
+
+    The keys have gaps between the files, which saves counting the rows of
+    each file before they are written. They start after ``reserved``.
+    """
+    laid_out = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    return laid_out.select((F.monotonically_increasing_id() + (reserved + 1)).alias(key), *df.columns)
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Largest key in use, ignoring the reserved unknown-member key."""
     row = df.filter(F.col(key) != UNKNOWN_KEY).agg(F.max(key).alias("m")).first()

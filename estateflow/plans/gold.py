@@ -18,6 +18,7 @@ from estateflow.plans.silver import SILVER_PLACES_SQL
 from estateflow.operators.keys import (
     UNKNOWN_KEY,
     assign_keys,
+    clustered_keys,
     first_key_per_flags,
     first_key_per_name,
     max_key,
@@ -291,31 +292,34 @@ def fact_listing_keys(grain: DataFrame, status: DataFrame, amenities: DataFrame,
         "status_key", "builder_key", "config_key", "amenity_key")
 
 
-def fact_listings(properties: DataFrame, configurations: DataFrame, status: DataFrame,
-                  amenities: DataFrame, dims: dict[str, DataFrame], as_of: dt.date,
-                  loaded_at: dt.datetime | None = None, layout: list[str] | None = None) -> DataFrame:
-    """The listing fact: grain, seven keys, measures, date keys and audit times.
-
-    With ``layout`` the rows are range-partitioned and sorted by those columns
-    and the listing keys are numbered in that order, so the fact is shuffled
-    once and can be written as it is; without it, keys follow (property,
-    configuration).
-    """
+def fact_rows(properties: DataFrame, configurations: DataFrame, status: DataFrame, amenities: DataFrame,
+              dims: dict[str, DataFrame], as_of: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The listing fact without its own key: grain, dimension keys, measures, date keys and audit times."""
     stamp = loaded_at or dt.datetime.combine(as_of, dt.time())
     keyed = resolve_keys(fact_grain(properties, configurations), status, amenities, dims)
-    full = keyed.select(
+    return keyed.select(
         *[c.alias(n) for n, c in _measure_columns(as_of).items()],
         F.col("url").alias("listing_url"), "image_url", F.col("name").alias("property_name"),
         "locality_key", "property_type_key", "status_key", "builder_key", "config_key", "amenity_key",
         dates.ntz_literal(stamp).alias("created_timestamp"),
         dates.ntz_literal(stamp).alias("updated_timestamp"),
     )
-    if layout:
-        full = full.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        keyed_fact = assign_keys(full, "listing_key")
-    else:
-        keyed_fact = assign_keys(full, "listing_key", ["property_id", "config_type"])
-    return keyed_fact.select(*schemas.FACT_PROPERTY_LISTINGS.fieldNames())
+
+
+def fact_listings(properties: DataFrame, configurations: DataFrame, status: DataFrame,
+                  amenities: DataFrame, dims: dict[str, DataFrame], as_of: dt.date,
+                  loaded_at: dt.datetime | None = None, layout: list[str] | None = None) -> DataFrame:
+    """The listing fact with its key.
+
+    With ``layout`` the rows are range-partitioned and sorted by those columns
+    and the keys rise in that order, so the fact is shuffled and written once
+    and its files hardly overlap; without it, dense keys follow (property,
+    configuration).
+    """
+    rows = fact_rows(properties, configurations, status, amenities, dims, as_of, loaded_at)
+    keyed = (clustered_keys(rows, "listing_key", layout) if layout
+             else assign_keys(rows, "listing_key", ["property_id", "config_type"]))
+    return keyed.select(*schemas.FACT_PROPERTY_LISTINGS.fieldNames())
 
 
 def _measure_columns(as_of: dt.date) -> dict[str, Column]:

@@ -117,10 +117,10 @@ def clean_properties(bronze: DataFrame) -> DataFrame:
     })
 
 
-def dedupe_listings(bronze: DataFrame) -> DataFrame:
-    """One row per non-NULL id: the latest version by posting text, scrape time
-    and source file."""
-    return latest_per_key(bronze, ["id"], listing_version_order())
+def dedupe_listings(bronze: DataFrame, source: tuple[str, ...] = ("scraped_at", "source_file")) -> DataFrame:
+    """One row per non-NULL id: the latest version by posting text and the
+    ``source`` columns."""
+    return latest_per_key(bronze, ["id"], listing_version_order(source))
 
 
 def price_consistent() -> Column:
@@ -146,6 +146,20 @@ def to_silver_schema(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SILVER_PROPERTIES.fields])
 
 
+def latest_cleaned(bronze: DataFrame, sentinels: bool = True,
+                   source: tuple[str, ...] = ("scraped_at", "source_file")) -> DataFrame:
+    """The latest version of each listing, cleaned and typed, before the price
+    and location rules; each depends on its own project alone."""
+    cleaned = clean_properties(dedupe_listings(bronze, source))
+    return to_silver_schema(fill_sentinels(cleaned) if sentinels else cleaned)
+
+
+def keep_and_fill(cleaned: DataFrame, lenient: bool = False) -> DataFrame:
+    """Silver properties of written, cleaned listings: those that pass the
+    rules, their gaps filled with medians."""
+    return fill_with_medians(cleaned.filter(keep_rule(lenient)), MEDIAN_FILLED)
+
+
 def cleaned_properties(bronze: DataFrame, sentinels: bool = True) -> DataFrame:
     """Deduplicated, cleaned and typed listings in the silver layout, with the
     sentinel fills applied but before the price and location rules.
@@ -154,8 +168,7 @@ def cleaned_properties(bronze: DataFrame, sentinels: bool = True) -> DataFrame:
     the fill then reuses them, and filtering materialised columns keeps the
     parse expressions out of the filter condition.
     """
-    cleaned = clean_properties(dedupe_listings(bronze))
-    return materialize(to_silver_schema(fill_sentinels(cleaned) if sentinels else cleaned))
+    return materialize(latest_cleaned(bronze, sentinels))
 
 
 def keep_rule(lenient: bool = False) -> Column:
@@ -166,8 +179,7 @@ def keep_rule(lenient: bool = False) -> Column:
 def silver_properties(bronze: DataFrame, lenient: bool = False) -> DataFrame:
     """Bronze listings to silver properties, one per id: cleaned, filtered on
     price and location, and gaps filled with medians over the kept rows."""
-    kept = cleaned_properties(bronze).filter(keep_rule(lenient))
-    return fill_with_medians(kept, MEDIAN_FILLED)
+    return keep_and_fill(cleaned_properties(bronze), lenient)
 
 
 def silver_configurations(configs: DataFrame) -> DataFrame:

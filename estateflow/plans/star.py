@@ -19,7 +19,7 @@ from estateflow.operators import nested
 from estateflow.operators.keys import UNKNOWN_KEY
 from estateflow.operators.quality import row_counts
 from estateflow.plans import bronze, gold, silver
-from estateflow.session import materialize, run_concurrently, spread
+from estateflow.session import run_concurrently, spread
 from estateflow.sources.tables import TableStore
 
 SILVER_TABLES = ["properties", "property_configurations", "property_status", "property_amenities",
@@ -36,6 +36,7 @@ DIM_SCHEMAS = {
 }
 FACT_LAYOUT = ["date_key", "locality_key"]
 SOURCE_COLUMNS = ("scraped_at", "source_file")
+FLAT_TABLE, CLEANED_TABLE = "flat_listings", "cleaned_properties"
 
 
 class StopRequested(RuntimeError):
@@ -50,13 +51,25 @@ def _step(name: str, hook: Callable[[str], None] | None) -> None:
 def load_bronze_silver(raw: DataFrame, store: TableStore,
                        hook: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
     """Write the five bronze and five silver tables; return the silver ones."""
-    flat = materialize(nested.flatten_listings(spread(raw), SOURCE_COLUMNS))
+    return load_layers(nested.flatten_listings(spread(raw), SOURCE_COLUMNS), store, hook)
+
+
+def load_layers(flat: DataFrame, store: TableStore, hook: Callable[[str], None] | None = None,
+                source: tuple[str, ...] = SOURCE_COLUMNS) -> dict[str, DataFrame]:
+    """Write the bronze and silver tables of flat listings; return the silver ones.
+
+    ``source`` names the columns that order versions with the same posting
+    text. Two more tables keep what later updates start from: every flat
+    listing with its source, and the cleaned listings before any fill.
+    """
+    flat = store.overwrite(FLAT_TABLE, flat)
     tables = bronze.bronze_tables(flat).by_name()
     run_concurrently({name: (lambda df=df, name=name: store.overwrite(name, df)) for name, df in tables.items()},
                      hook)
-    parent = nested.bronze_parent(flat, SOURCE_COLUMNS)
+    parent = nested.bronze_parent(flat, source)
     built = {
-        "properties": lambda: silver.silver_properties(parent),
+        "properties": lambda: silver.keep_and_fill(
+            store.overwrite(CLEANED_TABLE, silver.latest_cleaned(parent, source=source))),
         "property_configurations": lambda: silver.silver_configurations(store.read("df_config")),
         "property_status": lambda: silver.silver_status(store.read("df_tags")),
         "property_amenities": lambda: silver.silver_amenities(store.read("df_amenities")),
@@ -123,7 +136,12 @@ def load_facts(silver_tables: dict[str, DataFrame], dims: dict[str, DataFrame],
 def listings_to_star(raw: DataFrame, catalog: DataFrame, store: TableStore, as_of: dt.date,
                      hook: Callable[[str], None] | None = None) -> DataFrame:
     """Run the whole chain; returns (table_name, row_count) per gold table."""
-    silver_tables = load_bronze_silver(raw, store, hook)
+    return load_gold(load_bronze_silver(raw, store, hook), catalog, store, as_of, hook)
+
+
+def load_gold(silver_tables: dict[str, DataFrame], catalog: DataFrame, store: TableStore, as_of: dt.date,
+              hook: Callable[[str], None] | None = None) -> DataFrame:
+    """Load the dimensions, then the facts; returns (table_name, row_count) per gold table."""
     dims = load_dimensions(silver_tables, catalog, store, hook)
     facts = load_facts(silver_tables, dims, store, as_of, hook)
     return gold_manifest(store, {**dims, **facts})
