@@ -52,7 +52,8 @@ def title_case(c: ColumnLike) -> Column:
 def strip_html(c: ColumnLike) -> Column:
     """Delete tags that open and close on one line, collapse white space, trim.
 
-    Entities such as ``&amp;`` and tags spanning a line break stay.
+    Entities such as ``&amp;`` and tags spanning a line break stay. No-break
+    and other Unicode spaces are white space here, unlike in plain text columns.
     """
     no_tags = F.regexp_replace(as_col(c), r"<[^\n]*?>", "")
     return strip_unicode(collapse_whitespace(no_tags))

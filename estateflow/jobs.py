@@ -20,7 +20,7 @@ from estateflow.operators import nested
 from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, star_reports, star_updates, upsert
 from estateflow.sources import files
 from estateflow.streaming import ingest
-from estateflow.session import fresh_run_root, materialize, spread
+from estateflow.session import fresh_run_root, materialize, run_id, spread
 from estateflow.sources.tables import TableStore, read_input
 
 # Reference date of the bundled jobs whose results depend on "today".
@@ -512,11 +512,13 @@ def infer_listing_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Declare the silver and gold tables in a new catalog database; returns
-    (table_name, location, columns)."""
+    """Declare the silver and gold tables in a new catalog database and fill them
+    from a star load; returns (table_name, location, columns, row_count)."""
     from estateflow.sources import catalog
 
-    return catalog.create_layer_tables(spark, fresh_run_root(spark, "create_layer_tables"))
+    store, database = _star(spark, source_dir, "create_layer_tables"), "estateflow_" + run_id().replace("-", "_")
+    declared = catalog.create_layer_tables(spark, f"{store.root}/declared", database)
+    return catalog.fill_layer_tables(spark, declared, database, {n: store.read(n) for n in star.SILVER_TABLES + star.GOLD_TABLES})
 
 
 def seller_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:

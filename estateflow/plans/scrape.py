@@ -8,17 +8,27 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.functions.json_text import is_json, quote_numbers
 from estateflow.operators import nested
+from estateflow.operators.quality import row_counts
+from estateflow.plans import star
+from estateflow.plans.bronze import BRONZE_TABLES
 from estateflow.session import materialize
+from estateflow.sources.files import scan_files
+from estateflow.sources.tables import TableStore
 
 REASON_NOT_ARRAY = "payload is not a JSON array"
 REASON_INVALID = "payload is not valid JSON"
 REASON_NOT_DOCUMENTS = "array elements are not listing documents"
+# Where a document was found.
+PLACE = ("file_name", "file_id", "doc_index")
 
 
 def check_payloads(files: DataFrame) -> DataFrame:
@@ -68,9 +78,59 @@ def parse_scrape_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flatten_documents(docs), quarantine
 
 
+def scan_scraped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Scraped JSON files below ``folder``, which holds each file under a folder
+    named by the file's number: ``<file_id>/<file_name>``."""
+    name = F.col("file_name")
+    return scan_files(spark, folder).select(
+        F.substring_index(name, "/", 1).try_cast("bigint").alias("file_id"),
+        F.regexp_replace(name, "^[^/]*/", "").alias("file_name"), F.col("content").cast("string").alias("payload"))
+
+
+def files_to_star(spark: SparkSession, folder: str, catalog: DataFrame, store: TableStore, as_of: dt.date) -> DataFrame:
+    """The whole main chain from scraped JSON files to the gold star schema.
+
+    Files that are not valid go to the ``scrape_quarantine`` table with the
+    reason. Of several versions of a project with the same posting text, the
+    one in the greatest file name, file number and position counts. Returns
+    (layer, table_name, row_count) of all tables.
+    """
+    docs, quarantine = split_checked(materialize(check_payloads(scan_scraped_files(spark, folder)).drop("payload")))
+    store.overwrite("scrape_quarantine", quarantine)
+    silver_tables = star.load_layers(flatten_documents(docs, PLACE), store, source=PLACE)
+    star.load_gold(silver_tables, catalog, store, as_of)
+    layers = {"bronze": BRONZE_TABLES, "silver": star.SILVER_TABLES, "gold": star.GOLD_TABLES}
+    counts = [row_counts({n: store.read(n) for n in names}).select(F.lit(layer).alias("layer"), "table_name", "row_count")
+              for layer, names in layers.items()]
+    counts.append(row_counts({"quarantine": store.read("scrape_quarantine")}).select(F.lit("quarantine").alias("layer"), "table_name", "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def head_records(files: DataFrame, n: int = 900) -> DataFrame:
     """The first ``n`` parsed documents ordered by file name, file id and
-    position in the file: a top-n, planned as a per-task partial top-n."""
-    docs, _ = split_payloads(files)
-    flat = flatten_documents(docs, ("file_name", "file_id", "doc_index"))
-    return flat.orderBy("file_name", "file_id", "doc_index").limit(n)
+    position in the file.
+
+    The files are first counted by the length of their arrays alone, and only
+    those that hold the first ``n`` documents are parsed in full. Should some
+    of them turn out invalid, so that documents are missing, all files are.
+    """
+    length = F.json_array_length("payload")
+    first = (files.select("file_name", "file_id", length.alias("documents")).filter("documents > 0")
+             .orderBy("file_name", "file_id").limit(n).collect())
+    last, held = None, 0
+    for last in first:
+        held += last["documents"]
+        if held >= n:
+            break
+    if held >= n:
+        name, number = F.col("file_name"), F.col("file_id")
+        needed = files.filter((name < last["file_name"]) | ((name == last["file_name"]) & (number <= last["file_id"])))
+        head = materialize(_first_records(needed, n))
+        if head.count() == n:
+            return head
+    return _first_records(files, n)
+
+
+def _first_records(files: DataFrame, n: int) -> DataFrame:
+    flat = flatten_documents(split_payloads(files)[0], PLACE)
+    return flat.orderBy(*PLACE).limit(n)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from estateflow import schemas
+from estateflow.operators.quality import row_counts
 from estateflow.session import run_id
 
 SILVER_DDL = {
@@ -41,8 +42,12 @@ DEFAULTS = {
     "is_holiday": "false",
     "reputation_score": "3",
     "currency": "'INR'",
+    "is_active_property": "true",
+    "is_most_contacted": "false",
     **{c: "false" for c in schemas.STATUS_FLAGS + schemas.AMENITY_FLAGS},
 }
+# Defaults of the listing fact; silver columns of these names have none.
+FACT_DEFAULTS = ("currency", "is_active_property", "is_most_contacted")
 FACT_LAYOUT = ("date_key", "locality_key")
 FACT_BUCKETS = 64
 
@@ -51,7 +56,7 @@ def column_ddl(schema: T.StructType, table: str) -> str:
     cols = []
     for f in schema.fields:
         d = DEFAULTS.get(f.name)
-        if f.name == "currency" and table != "fact_property_listings":
+        if f.name in FACT_DEFAULTS and table != "fact_property_listings":
             d = None
         cols.append(f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {d}" if d else ""))
     return ", ".join(cols)
@@ -76,6 +81,15 @@ def create_layer_tables(spark: SparkSession, root: str, database: str | None = N
     return spark.createDataFrame(rows, "table_name string, location string, columns int")
 
 
+def fill_layer_tables(spark: SparkSession, declared: DataFrame, database: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Insert loaded layer tables into their declared ones, leaving the audit
+    times to the declared defaults; returns ``declared`` with ``row_count``."""
+    for name, df in tables.items():
+        append_with_defaults(spark, f"`{database}`.`{name}`", df.drop("created_timestamp", "updated_timestamp"))
+    counts = row_counts({name: spark.table(f"`{database}`.`{name}`") for name in tables})
+    return declared.join(counts, "table_name", "left")
+
+
 def append_with_defaults(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Insert the columns ``df`` has into a declared table; the table's column
     defaults (audit timestamps, flags, scores) fill the others."""

@@ -23,8 +23,8 @@ def pairs(spark, inputs, fn):
 
 
 def test_strip_html(spark):
-    got = values(spark, ["<p>Big  <b>home</b></p>", "a<br>b", "&amp; x", "<a\nhref='x'>t</a>", None], text.strip_html)
-    assert got == ["Big home", "ab", "&amp; x", "<a href='x'>t", None]
+    got = values(spark, ["<p>Big  <b>home</b></p>", "a<br>b", "&amp; x", "<a\nhref='x'>t</a>", None, "\u00a0a \u00a0\u2003b\u00a0"], text.strip_html)
+    assert got == ["Big home", "ab", "&amp; x", "<a href='x'>t", None, "a b"]
 
 
 def test_urls(spark):

@@ -35,7 +35,8 @@ def test_append_with_defaults_fills_audit_columns(spark, scratch):
     catalog.append_with_defaults(spark, "estateflow_defaults_test.fact_property_listings", row)
     got = spark.table("estateflow_defaults_test.fact_property_listings").first()
     assert got["property_id"] == "p1" and got["currency"] == "INR"
-    assert got["created_timestamp"] is not None and got["is_active_property"] is None
+    assert got["created_timestamp"] is not None and got["is_active_property"] is True
+    assert got["is_most_contacted"] is False
 
 
 def test_lookup_parent_city(spark):
