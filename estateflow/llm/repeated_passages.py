@@ -8,8 +8,9 @@ numbers alone; only contexts of a group with several travel with their text.
 There the windows of each new batch get a suffix array, which is merge-scanned against the arrays of earlier
 batches; arrays of equal size are merged, so a group of any size keeps only
 logarithmically many. A short string that is common in the corpus makes a group
-too large for one task. Its windows are dealt by their own fingerprints to
-several groups, where equal ones still meet. Windows are ordered by a 64-bit fingerprint of all their
+too large for one task. Its windows are dealt to several groups by the least
+fingerprint of a longer string inside them, so equal windows still meet and
+neighbours mostly stay together. Windows are ordered by a 64-bit fingerprint of all their
 bytes instead of by letters, since only equality matters.
 """
 
@@ -35,6 +36,8 @@ ANCHOR = 24
 CHUNK_BYTES = 2_000_000
 #: Windows that a group may have before it is divided; a task holds the distinct windows of one group.
 GROUP_WINDOWS = 2_000_000
+#: Length of the strings that deal out the windows of a divided group, in hundredths of a window.
+LONGER = 64
 #: Contexts whose windows are dealt out at once.
 DEALT_CONTEXTS = 1_000
 
@@ -137,18 +140,20 @@ def chunked_contexts(texts: Iterable[tuple[bytes, bytes]], window: int) -> Itera
         yield found()
 
 
-def context_windows(texts: Iterable[bytes], count: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fingerprint of each window of some contexts, the number of its context, and its place there."""
+def window_places(count: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of some contexts the number of its context, its place there, and its place in their joined text."""
     row = np.repeat(np.arange(len(count)), count)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     begins = np.cumsum(count + window - 1) - count - window + 1
-    return fingerprints(np.frombuffer(b"".join(texts), np.uint8), window)[begins[row] + offset], row, offset
+    return row, offset, begins[row] + offset
 
 
 def deal_windows(group: np.ndarray, parts: np.ndarray, texts: list[bytes], count: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     """The windows of contexts whose groups are divided into ``parts``: the new group, the number of the context, the number of windows, and their marks."""
-    value, row, offset = context_windows(texts, count, window)
-    part = (value >> np.uint64(32)) % parts.astype(np.uint64)[row]
+    row, offset, at = window_places(count, window)
+    text, longer = np.frombuffer(b"".join(texts), np.uint8), window * LONGER // 100
+    value, inner = fingerprints(text, window)[at], _least(fingerprints(text, longer), window - longer + 1)[at]
+    part = (inner >> np.uint64(16)) % parts.astype(np.uint64)[row]
     order = np.lexsort((part, row))
     row, part = row[order], part[order]
     marks = np.empty(len(order), _MARK)
@@ -301,7 +306,8 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW,
     def _windows(rows: pd.DataFrame) -> pd.DataFrame:
         """Every window of the contexts, sorted by fingerprint."""
         divided, count = rows["divided"].to_numpy(bool), rows["windows"].to_numpy()
-        value, row, offset = context_windows(rows["context"][~divided], count[~divided], window)
+        row, offset, at = window_places(count[~divided], window)
+        value = fingerprints(np.frombuffer(b"".join(rows["context"][~divided]), np.uint8), window)[at]
         marks = np.frombuffer(b"".join(rows["context"][divided]), _MARK)
         row = np.concatenate([np.flatnonzero(~divided)[row], np.repeat(np.flatnonzero(divided), count[divided])])
         value, offset = np.concatenate([value, marks["window"]]), np.concatenate([offset, marks["offset"].astype(np.int64)])

@@ -63,6 +63,15 @@ def test_no_benchmark_items_leave_all_documents(spark, docs):
     assert decontamination.remove_contaminated(docs, none).count() == docs.count()
 
 
+def test_dividing_groups_keeps_runs_together(spark):
+    rng = random.Random(4)
+    passage = _text(rng, 120)
+    rows = [(k, f"{_text(rng, 30)} {passage} {_text(rng, 30)}") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    whole, divided = (repeated_passages.find_repeats(docs, group_windows=n).count() for n in (repeated_passages.GROUP_WINDOWS, 500))
+    assert whole <= divided < 5 * whole
+
+
 @pytest.mark.parametrize("group_windows", [repeated_passages.GROUP_WINDOWS, 7])
 def test_repeated_passages_equal_brute_force(docs, group_windows):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
