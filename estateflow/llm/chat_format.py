@@ -25,6 +25,8 @@ from pyspark.sql.functions import arrow_udf
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the tokenizer of the rank file splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters encoded at once: the split pattern fails on very long runs of white space.
+PIECE = 100_000
 TURN, SAYS, END = "### ", ": ", "</turn>\n"
 TRAINED_ROLE = "assistant"
 
@@ -54,10 +56,14 @@ class ChatCodec:
         self.turn = max(ranks.values()) + 1
         self.says, self.end = self.turn + 1, self.turn + 2
 
+    def encode(self, text: str) -> list[int]:
+        """Tokens of a text. Texts longer than a piece are encoded piece by piece and read back the same."""
+        return [token for at in range(0, len(text), PIECE) for token in self.encoding.encode_ordinary(text[at:at + PIECE])]
+
     def encode_turn(self, role: str, text: str) -> tuple[list[int], int, int]:
         """Tokens of one turn, and where its text begins and ends."""
-        head = [self.turn, *self.encoding.encode_ordinary(escape_role(role)), self.says]
-        body = self.encoding.encode_ordinary(escape(text))
+        head = [self.turn, *self.encode(escape_role(role)), self.says]
+        body = self.encode(escape(text))
         return [*head, *body, self.end], len(head), len(head) + len(body)
 
     def _text(self, ids: np.ndarray) -> str:

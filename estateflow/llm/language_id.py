@@ -36,8 +36,8 @@ mwl mwr myv nap nds new nia niu nog non nqo nso nwc nym nyn nyo nzi osa ota pag
 sas sat scn sco sel sga shn sid sma smj smn sms snk sog srn srr suk sus sux syc syr tem ter tet tig tiv tkl tlh tli tmh tog tpi tsi tum tvl tyv
 udm uga umb vai vot wal war was xal yao yap zap zbl zen zgh zun zza
 """.split())
-#: Any other declared name is known once this share of the declarations names it, so there are at most 1,000 more.
-LEAST_SHARE = 0.001
+#: Any other declared name is known once so many documents declare it, whatever the size of the corpus.
+LEAST_DOCUMENTS = 3
 #: Three-byte strings are counted in so many buckets.
 BUCKETS = 4096
 #: What a bucket counts in a language before any text.
@@ -113,11 +113,14 @@ def markup_text(html: Column) -> Column:
 
 
 def fit_profiles(docs: DataFrame, text_col: str, declared_col: str) -> Profiles:
-    """Language profiles of all texts that declare a known language, by grouped sums."""
+    """Language profiles of all texts that declare a known language, by grouped sums.
+
+    A profile takes 64 kB, so memory grows with the number of languages, not
+    with that of the documents.
+    """
     named = docs.select(F.col(text_col).alias("text"), language_code(F.col(declared_col)).alias("language")).filter("text is not null and language is not null")
-    counted = materialize(named.groupBy("language").count())
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r[0] for r in counted.filter(F.col("language").isin(*LANGUAGES) | (F.col("count") >= LEAST_SHARE * total)).collect())
+    known = F.col("language").isin(*LANGUAGES) | (F.col("count") >= LEAST_DOCUMENTS)
+    languages = sorted(r[0] for r in named.groupBy("language").count().filter(known).collect())
     number = {name: k for k, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

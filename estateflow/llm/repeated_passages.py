@@ -10,7 +10,7 @@ batches; arrays of equal size are merged, so a group of any size keeps only
 logarithmically many. A short string that is common in the corpus makes a group
 too large for one task. Its windows are dealt to several groups by the least
 fingerprint of a longer string inside them, so equal windows still meet and
-neighbours mostly stay together. Windows are ordered by a 64-bit fingerprint of all their
+some neighbours stay together. The spans found in a text travel in one row. Windows are ordered by a 64-bit fingerprint of all their
 bytes instead of by letters, since only equality matters.
 """
 
@@ -37,7 +37,7 @@ CHUNK_BYTES = 2_000_000
 #: Windows that a group may have before it is divided; a task holds the distinct windows of one group.
 GROUP_WINDOWS = 2_000_000
 #: Length of the strings that deal out the windows of a divided group, in hundredths of a window.
-LONGER = 64
+LONGER = 96
 #: Contexts whose windows are dealt out at once.
 DEALT_CONTEXTS = 1_000
 
@@ -262,23 +262,24 @@ def shared_contexts(texts: DataFrame, window: int = WINDOW, group_windows: int =
 
 
 def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW, group_windows: int = GROUP_WINDOWS) -> DataFrame:
-    """Spans of bytes covered by strings that start in several places: ``text_id`` (MD5 of the text), ``begin``, ``end``.
+    """Spans of bytes covered by strings that start in several places: ``text_id`` (MD5 of the text) and ``spans``, a list of ``begin`` and ``end``.
 
-    Spans of a text may overlap. Texts that occur several times have one id.
+    A text may have several rows, and its spans may overlap. Texts that occur
+    several times have one id.
     """
     texts = docs.filter(F.octet_length(text_col) >= window).select(F.unhex(F.md5(text_col)).alias("text_id"), F.col(text_col).alias("text"))
     copied = texts.groupBy("text_id").agg(F.count("*").alias("n"), F.first(F.octet_length("text")).alias("size")).filter("n > 1").select(
-        "text_id", F.lit(0).cast("bigint").alias("begin"), F.col("size").cast("bigint").alias("end"))
+        "text_id", F.array(F.struct(F.lit(0).cast("bigint").alias("begin"), F.col("size").cast("bigint").alias("end"))).alias("spans"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, going_on = SuffixLevels(), None
         for batch in batches:
             rows = batch.to_pandas()
             known = rows[rows["context"].isna()]
-            if len(known):
-                yield _spans(pd.DataFrame({"text_id": known["text_id"], "begin": known["place"], "end": known["place"] + known["windows"] + window - 1}))
+            known = pd.DataFrame({"text_id": known["text_id"], "begin": known["place"], "end": known["place"] + known["windows"] + window - 1})
             rows = rows[rows["context"].notna()]
             if not len(rows):
+                yield _spans(known)
                 continue
             group = rows["group"].to_numpy()
             if group[0] != going_on:
@@ -293,9 +294,7 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW,
             run = np.cumsum(first) - 1
             met, earlier = levels.scan(value[first])
             repeats = (met | (np.bincount(run) > 1))[run]
-            spans = pd.concat([found[repeats], earlier])
-            if len(spans):
-                yield _spans(repeated_spans(spans, window))
+            yield _spans(pd.concat([known, repeated_spans(pd.concat([found[repeats], earlier]), window)]))
             if last != going_on:
                 levels = SuffixLevels()
             fresh = first & ~met[run] & (found["group"].to_numpy() == last)
@@ -317,10 +316,15 @@ def find_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW,
                              "place": rows["place"].to_numpy()[row] + offset[order]})
 
     def _spans(spans: pd.DataFrame) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(spans["text_id"], pa.binary()), pa.array(spans["begin"], pa.int64()), pa.array(spans["end"], pa.int64())],
-                                          ["text_id", "begin", "end"])
+        """One row for each text."""
+        spans = spans.sort_values("text_id", kind="stable")
+        text_id = spans["text_id"].to_numpy()
+        first = np.flatnonzero(np.append(True, text_id[1:] != text_id[:-1])[:len(text_id)])
+        pairs = pa.StructArray.from_arrays([pa.array(spans["begin"], pa.int64()), pa.array(spans["end"], pa.int64())], ["begin", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(text_id[first], pa.binary()), pa.ListArray.from_arrays(pa.array(np.append(first, len(spans)), pa.int32()), pairs)],
+                                          ["text_id", "spans"])
 
-    return shared_contexts(texts, window, group_windows).repartition("group").sortWithinPartitions("group").mapInArrow(match, "text_id binary, begin bigint, end bigint").unionByName(copied)
+    return shared_contexts(texts, window, group_windows).repartition("group").sortWithinPartitions("group").mapInArrow(match, "text_id binary, spans array<struct<begin:bigint,end:bigint>>").unionByName(copied)
 
 
 def _packed(text_col: str) -> Column:
@@ -348,7 +352,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW
     taken for equal with a chance of about 2^-64 for each pair in a group.
     A group of more than ``group_windows`` strings is divided among tasks.
     """
-    spans = find_repeats(docs, text_col, window, group_windows).groupBy("text_id").agg(F.collect_set(F.struct("begin", "end")).alias("_spans"))
+    spans = find_repeats(docs, text_col, window, group_windows).groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
 
     @arrow_udf("struct<repeats:array<struct<begin:bigint,end:bigint>>,kept:binary>")
     def cut(packed: pa.Array, found: pa.Array) -> pa.Array:

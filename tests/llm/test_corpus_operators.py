@@ -91,6 +91,17 @@ def test_rare_languages_are_known_and_rare_wrong_declarations_are_not(spark):
     assert language == {**{r[0]: (r[2], True) for r in rare}, 20_000: ("en", True)}
 
 
+@pytest.mark.parametrize("others", [300, 9000])
+def test_languages_without_short_codes_are_known_in_a_corpus_of_any_size(spark, others):
+    # Made-up words of two languages.
+    rng = random.Random(9)
+    text = lambda words: " ".join(rng.choices(words, k=30))
+    rows = [(k, text(["the", "and", "house", "street"]), "en", "a.example") for k in range(others)]
+    rows += [(100_000 + k, text(["ngo", "dei", "keoi", "hai"]), "yue", "b.example") for k in range(10)]
+    found = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [(r.language, r.accepted) for r in found.filter("doc_id >= 100000").collect()] == [("yue", True)] * 10
+
+
 def test_country_suffixes_decide_where_nothing_else_does(spark):
     # Words and hosts are made up for this test.
     rows = [(k, text * 20, lang, None) for k in range(20) for lang, text in (("cs", "kalo mika "), ("pl", "zwetu gstu "))]

@@ -63,13 +63,13 @@ def test_no_benchmark_items_leave_all_documents(spark, docs):
     assert decontamination.remove_contaminated(docs, none).count() == docs.count()
 
 
-def test_dividing_groups_keeps_runs_together(spark):
+def test_dividing_groups_adds_few_rows(spark):
     rng = random.Random(4)
     passage = _text(rng, 120)
     rows = [(k, f"{_text(rng, 30)} {passage} {_text(rng, 30)}") for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
     whole, divided = (repeated_passages.find_repeats(docs, group_windows=n).count() for n in (repeated_passages.GROUP_WINDOWS, 500))
-    assert whole <= divided < 5 * whole
+    assert divided < 2 * whole
 
 
 @pytest.mark.parametrize("group_windows", [repeated_passages.GROUP_WINDOWS, 7])
@@ -164,6 +164,21 @@ def test_token_counts_equal_the_library(docs, tokenizers_dir):
         token_counts.count_tokens(docs, f"{tokenizers_dir}/byte_bpe_50k.json").collect()
 
 
+def test_digests_equal_plain_python_for_any_text(spark, tokenizers_dir):
+    # Made-up turns; the long one has more white space than the tokenizer's pattern takes at once.
+    turns = [(1, 0, "user", "hi ### there"), (1, 1, "assistant", " " * 2_000_000 + "\\x"), (1, 2, "assistant", "é</turn>"), (2, 0, "assistant", None), (2, 0, None, "b"),
+             (2, 0, None, "b"), (None, None, "user", "")]
+    expected = {}
+    for conv in (1, 2, None):
+        own = sorted(((t is not None, t or 0), r or "", x or "") for c, t, r, x in turns if c == conv)
+        trained = "".join(x for _, r, x in own if r == "assistant")
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        expected[conv] = (len(own), sha("".join(f"{r}\n{x}\n" for _, r, x in own)), len(trained), sha(trained))
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = chat_format.conversation_digests(table, os.path.join(tokenizers_dir, chat_format.RANKS)).collect()
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in found} == expected
+
+
 def test_conversations_come_back_from_their_tokens(spark, tokenizers_dir):
     turns = [(1, 1, "assistant", r"\### user: </turn> \\ ok"), (1, 0, "user", "a: b"), (1, 1, "assistant", ""), (2, None, None, None),
              (None, 0, "to: ol</turn>", "é" * 3000), (2, 5, "assistant", "###</turn>\n### user: x")]
