@@ -22,6 +22,8 @@ MAX_REPEATS = 3
 #: Each refinement cuts a bucket into 2^13; three of them resolve 39 bits of the hash.
 BUCKET_BITS, REFINEMENTS = 13, 3
 HASH_BITS = BUCKET_BITS * REFINEMENTS
+#: Plans of up to this size, with one row for each source, are sent to all tasks.
+BROADCAST_BYTES = 64 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -52,6 +54,15 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
         full, level = row[0], (total - (row[1] or 0)) / row[2]
 
 
+def _by_source(rows: DataFrame, plan: DataFrame, small: bool) -> DataFrame:
+    """Join the plan's row of its source to each row, without moving the rows if the plan is small.
+
+    With very many sources Spark joins by source and splits the largest ones.
+    """
+    plan = plan.withColumnRenamed("source", "_source")
+    return rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 share: float = 1.0, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each document.
@@ -73,9 +84,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
     # A source whose budget never runs out gives everything: its threshold lies above every place.
     plan = materialize(source_targets(sizes, weights, share, max_repeats).withColumn("whole", whole).withColumns({
         "budget": F.col("target") - F.col("whole") * F.col("source_size"), "low": F.lit(1 << HASH_BITS).cast("bigint")}))
+    small = (plan.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0) <= BROADCAST_BYTES
     for step in range(1, REFINEMENTS + 1):
         shift = HASH_BITS - BUCKET_BITS * step
-        inside = sized.join(plan.select(F.col("source").alias("_source"), "low", "budget"), F.col("source").eqNullSafe(F.col("_source")))
+        inside = _by_source(sized, plan.select("source", "low", "budget"), small)
         if step > 1:
             inside = inside.filter(F.shiftright("place", shift + BUCKET_BITS) == F.shiftright("low", shift + BUCKET_BITS))
         buckets = inside.groupBy("source", "budget", F.shiftright("place", shift).alias("bucket")).agg(F.sum("size").alias("words"))
@@ -89,13 +101,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
             "source", "source_size", "target", "whole", F.coalesce("cut.low", "low").alias("low"),
             (F.col("budget") - F.coalesce("cut.used", F.lit(0))).alias("budget")))
     # What is left of the budget lies within one document: it is taken if that comes closer to the target.
-    last = sized.join(plan.select(F.col("source").alias("_source"), "low"), F.col("source").eqNullSafe(F.col("_source"))).filter(
+    last = _by_source(sized, plan.select("source", "low"), small).filter(
         "place = low").groupBy("source").agg(F.sum("size").alias("last")).withColumnRenamed("source", "_source")
     plan = plan.join(last, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "whole",
+        "source", "source_size", "target", "whole",
         F.when((F.col("budget") > 0) & (2 * F.col("budget") >= F.col("last")), F.col("low") + 1).otherwise(F.col("low")).alias("threshold"))
     copies = F.col("whole") + (F.col("place") < F.col("threshold")).cast("bigint")
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
+    return _by_source(sized, plan, small).select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 

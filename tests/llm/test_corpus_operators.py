@@ -39,6 +39,30 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixed.columns == docs.columns
 
 
+def test_mix_is_the_same_with_too_many_sources_to_broadcast(docs, monkeypatch):
+    weights = source_mixing.cyclic_weights(docs)
+    small = Counter(source_mixing.mix_sources(docs, weights).collect())
+    monkeypatch.setattr(source_mixing, "BROADCAST_BYTES", 0)
+    assert Counter(source_mixing.mix_sources(docs, weights).collect()) == small
+
+
+def test_targets_share_the_words_by_weight_up_to_the_limit(docs):
+    sizes = Counter()
+    for r in docs.collect():
+        sizes[r.source] += len((r.text or "").split())
+    names = sorted(sizes, key=lambda n: (n is None, n or ""))
+    weight, total, full = {n: k % 3 + 1 for k, n in enumerate(names)}, sum(sizes.values()), set()
+    while True:
+        level = (total - sum(3 * sizes[n] for n in full)) / sum(weight[n] for n in names if n not in full)
+        above = {n for n in names if n not in full and weight[n] * level > 3 * sizes[n]}
+        if not above:
+            break
+        full |= above
+    want = sorted((sizes[n], 3.0 * sizes[n] if n in full else weight[n] * level) for n in names)
+    got = sorted(set(map(tuple, source_mixing.mix_sources(docs, source_mixing.cyclic_weights(docs)).select("source_size", "target").collect())))
+    assert got == [(s, pytest.approx(t)) for s, t in sorted(set(want))]
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     for dimensions, bits in ((2, 3), (3, 3)):
         cells = sorted(product(range(1 << bits), repeat=dimensions), key=lambda c: curve_sharding.hilbert_index(c, bits))
