@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.operators import nested
-from estateflow.plans import audits, bronze, gold, history, reports, scrape, silver, star, star_reports, star_updates, upsert
+from estateflow.plans import (
+    audits, bronze, gold, history, market_reports, reports, scrape, silver, star, star_reports, star_updates, upsert, versions)
 from estateflow.sources import files
 from estateflow.streaming import ingest
 from estateflow.session import fresh_run_root, materialize, run_id, spread
@@ -288,11 +289,13 @@ def fact_listings(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF)
     return _star(spark, source_dir, "fact_listings", as_of).read("fact_property_listings")
 
 
-def fact_listing_keys(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    store = _star(spark, source_dir, "fact_listing_keys", as_of)
-    dims = {n: store.read(n) for n in star.DIMENSIONS}
-    grain = gold.fact_grain(store.read("properties"), store.read("property_configurations"))
-    return gold.fact_listing_keys(grain, store.read("property_status"), store.read("property_amenities"), dims)
+def fact_listing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dimension keys of each fact row; the facts themselves are not loaded."""
+    store = _store(spark, "fact_listing_keys")
+    layers = star.load_bronze_silver(listing_docs(spark, source_dir), store)
+    dims = star.load_dimensions(layers, config_catalog(spark, source_dir), store)
+    grain = gold.fact_grain(layers["properties"], layers["property_configurations"])
+    return gold.fact_listing_keys(grain, layers["property_status"], layers["property_amenities"], dims)
 
 
 def star_integrity_report(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -326,6 +329,32 @@ def namesake_localities(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_reports.namesake_localities(localities, cities, props)
 
 
+def locality_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past and current price per square foot of each locality with both."""
+    current = audits.kept_before_fill(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties)
+    return market_reports.locality_price_growth(listing_history(spark, source_dir), current)
+
+
+def market_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projects and prices by city, tier, status and configuration, with every subtotal."""
+    s = _silver_frames(spark, source_dir)
+    return market_reports.market_cube(s["properties"], s["property_status"], s["property_configurations"])
+
+
+def listing_versions(spark: SparkSession, source_dir: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Dated versions of every project: the later listings first, then the
+    earlier ones as late arrivals."""
+    store, parent = _store(spark, "listing_versions"), bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties
+    later = F.col("scraped_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    versions.add_versions(parent.filter(later), store, "later")
+    return versions.add_versions(parent.filter(~later), store, "earlier")
+
+
+def scrape_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and value types found in the raw scraped files."""
+    return scrape.field_profile(scrape_files(spark, source_dir))
+
+
 def stale_listings(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
     """Projects not scraped for more than ``days`` days before the reference date."""
     as_of = dt.datetime.combine(AS_OF, dt.time())

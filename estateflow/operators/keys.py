@@ -93,3 +93,14 @@ def new_members(members: DataFrame, dim: DataFrame, keys: Sequence[str]) -> Data
         c = members[k].eqNullSafe(dim[k])
         cond = c if cond is None else cond & c
     return members.join(dim.select(*keys), cond, "left_anti")
+
+
+def match_rows(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``df`` that have (``left_semi``) or lack (``left_anti``) a row in
+    ``keys``, NULL equal to NULL."""
+    keys = keys.select(*[F.col(c).alias(f"_k_{c}") for c in keys.columns])
+    same = None
+    for c in keys.columns:
+        equal = df[c[3:]].eqNullSafe(keys[c])
+        same = equal if same is None else same & equal
+    return df.join(keys, same, how)

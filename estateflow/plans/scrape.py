@@ -9,8 +9,12 @@ failing the job.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +35,22 @@ REASON_NOT_DOCUMENTS = "array elements are not listing documents"
 PLACE = ("file_name", "file_id", "doc_index")
 
 
+def check_json(files: DataFrame) -> DataFrame:
+    """Files with ``_problem``: why the payload is not one valid JSON array, else NULL."""
+    payload = F.col("payload")
+    shaped = payload.rlike(r"^[ \t\r\n]*\[") & payload.rlike(r"\][ \t\r\n]*$")
+    return files.withColumn("_problem", F.when(~F.coalesce(shaped, F.lit(False)), F.lit(REASON_NOT_ARRAY))
+                            .when(~is_json(payload), F.lit(REASON_INVALID)))
+
+
 def check_payloads(files: DataFrame) -> DataFrame:
     """Files with their parsed documents (``_parsed``) and rejection reason
     (``_problem``), NULL when the payload is one valid JSON array.
 
     Numbers are read as text in the payload's own spelling.
     """
-    payload = F.col("payload")
-    shaped = payload.rlike(r"^[ \t\r\n]*\[") & payload.rlike(r"\][ \t\r\n]*$")
-    checked = files.withColumn("_problem", F.when(~F.coalesce(shaped, F.lit(False)), F.lit(REASON_NOT_ARRAY))
-                               .when(~is_json(payload), F.lit(REASON_INVALID)))
-    parsed = checked.withColumn("_parsed", F.when(
-        F.col("_problem").isNull(), F.from_json(quote_numbers(payload), schemas.RAW_PAYLOAD)))
+    parsed = check_json(files).withColumn("_parsed", F.when(
+        F.col("_problem").isNull(), F.from_json(quote_numbers(F.col("payload")), schemas.RAW_PAYLOAD)))
     return parsed.withColumn("_problem", F.coalesce("_problem", F.when(F.col("_parsed").isNull(), F.lit(REASON_NOT_DOCUMENTS))))
 
 
@@ -134,3 +142,45 @@ def head_records(files: DataFrame, n: int = 900) -> DataFrame:
 def _first_records(files: DataFrame, n: int) -> DataFrame:
     flat = flatten_documents(split_payloads(files)[0], PLACE)
     return flat.orderBy(*PLACE).limit(n)
+
+
+def _json_type(value: object) -> str:
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return kinds.get(type(value), "number")
+
+
+def document_fields(document: dict) -> set[tuple[str, str]]:
+    """(path, JSON type) of every value inside a document, at any depth."""
+    found, left = set(), [("", document)]
+    while left:
+        path, value = left.pop()
+        inner = value.items() if isinstance(value, dict) else [("[]", v) for v in value]
+        for key, child in inner:
+            at = f"{path}[]" if isinstance(value, list) else f"{path}.{key}" if path else key
+            found.add((at, _json_type(child)))
+            if isinstance(child, (dict, list)):
+                left.append((at, child))
+    return found
+
+
+def field_profile(files: DataFrame) -> DataFrame:
+    """The fields found in scraped files, by path and JSON type: documents and
+    files that have them, and when such files were first and last fetched.
+
+    Files that are not JSON arrays and elements that are not objects are left out. Each
+    file is read in its task and gives one row per field.
+    """
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for payload, fetched in zip(batch["payload"].to_pylist(), batch["fetched_at"], strict=True):
+                counts = Counter(f for d in json.loads(payload) if isinstance(d, dict) for f in document_fields(d))
+                rows += [(path, kind, n, fetched.as_py()) for (path, kind), n in counts.items()]
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            types = [pa.string(), pa.string(), pa.int64(), pa.timestamp("us")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["path", "json_type", "n", "fetched_at"])
+
+    valid = check_json(files).filter(F.col("_problem").isNull()).select("payload", "fetched_at")
+    found = valid.mapInArrow(profile, "path string, json_type string, n bigint, fetched_at timestamp_ntz")
+    return found.groupBy("path", "json_type").agg(
+        F.sum("n").alias("documents"), F.count(F.lit(1)).alias("files"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))

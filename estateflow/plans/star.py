@@ -177,27 +177,20 @@ def star_integrity_report(store: TableStore, as_of: dt.date) -> DataFrame:
     keys = ["locality_key", "property_type_key", "status_key", "builder_key", "config_key", "amenity_key"]
     names = ["unknown_locality", "unknown_property_type", "unknown_status", "unknown_builder",
              "unknown_config", "unknown_amenity"]
-    fact_checks = fact.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(k) == UNKNOWN_KEY).alias(n) for k, n in zip(keys, names)])
+    # One pass over the fact counts its rows and unknown keys; each part is a one-row aggregate.
+    counted = fact.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(k) == UNKNOWN_KEY).alias(n) for k, n in zip(keys, names)])
+    counted = counted.crossJoin(F.broadcast(expected)).withColumn("fact_grain", F.abs(F.col("rows") - F.col("n")))
     dup = (fact.groupBy("listing_key").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-           .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("duplicate_listing_key")))
+           .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("duplicate_listing_key")))
     unresolved = (bridge.join(props.select(F.col("id").alias("property_id")), "property_id", "left_anti")
                   .agg(F.count(F.lit(1)).alias("unresolved_place")))
-    grain = fact_checks.select("_rows").unionByName(expected.select(F.col("n").alias("_rows")))
-    grain_diff = grain.agg((F.max("_rows") - F.min("_rows")).alias("fact_grain"))
-    # Each part is a one-row aggregate; stack them as (check_name, failing_rows).
-    parts = [grain_diff.select(F.lit("fact_grain").alias("check_name"), F.col("fact_grain").alias("failing_rows")),
-             dup.select(F.lit("duplicate_listing_key").alias("check_name"),
-                        F.col("duplicate_listing_key").alias("failing_rows"))]
-    for n in names:
-        parts.append(fact_checks.select(F.lit(n).alias("check_name"), F.col(n).alias("failing_rows")))
-    parts.append(unresolved.select(F.lit("unresolved_place").alias("check_name"),
-                                   F.col("unresolved_place").alias("failing_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", F.col("failing_rows").cast("bigint"))
+
+    def as_rows(row: DataFrame, checks: list[str]) -> DataFrame:
+        return row.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("failing_rows"))
+                                             for c in checks])))
+
+    return (as_rows(counted, ["fact_grain", *names]).unionByName(as_rows(dup, ["duplicate_listing_key"]))
+            .unionByName(as_rows(unresolved, ["unresolved_place"])))
 
 
 def _layer_row_counts_sql() -> str:

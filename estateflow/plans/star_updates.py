@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.operators import nested
-from estateflow.operators.keys import UNKNOWN_KEY, assign_keys
+from estateflow.operators.keys import UNKNOWN_KEY, assign_keys, match_rows
 from estateflow.operators.quality import row_counts
 from estateflow.plans import bronze, gold, silver, star
 from estateflow.session import materialize, run_concurrently, spread
@@ -31,32 +31,21 @@ FACT_KEYS = {
 SEED_KEYS = {"dim_property_status": gold.STATUS_SEED_KEYS, "dim_amenities": (gold.AMENITY_DEFAULT_KEY,)}
 
 
-def _of(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows of ``df`` that have (``left_semi``) or lack (``left_anti``) a row in
-    ``keys``, NULL equal to NULL."""
-    keys = keys.select(*[F.col(c).alias(f"_k_{c}") for c in keys.columns])
-    same = None
-    for c in keys.columns:
-        equal = df[c[3:]].eqNullSafe(keys[c])
-        same = equal if same is None else same & equal
-    return df.join(keys, same, how)
-
-
-def _replace(store: TableStore, name: str, changed: DataFrame, fresh: DataFrame) -> DataFrame:
+def replace_rows(store: TableStore, name: str, changed: DataFrame, fresh: DataFrame) -> DataFrame:
     """Replace the rows of the ``changed`` projects in a table by ``fresh`` ones."""
-    kept = _of(store.read(name), changed, "left_anti")
+    kept = match_rows(store.read(name), changed, "left_anti")
     return store.overwrite(name, kept.unionByName(fresh.select(*kept.columns)))
 
 
 def refresh_silver(store: TableStore, changed: DataFrame, replace_bronze: bool) -> dict[str, DataFrame]:
     """Bring the silver tables (and the bronze ones, if asked) to the state of
     the flat listings, working out only the ``changed`` projects."""
-    flat = materialize(_of(store.read(star.FLAT_TABLE), changed, "left_semi"))
+    flat = materialize(match_rows(store.read(star.FLAT_TABLE), changed, "left_semi"))
     parts = bronze.bronze_tables(flat)
     parent = nested.bronze_parent(flat, star.SOURCE_COLUMNS)
 
     def properties() -> DataFrame:
-        cleaned = _replace(store, star.CLEANED_TABLE, changed, silver.latest_cleaned(parent))
+        cleaned = replace_rows(store, star.CLEANED_TABLE, changed, silver.latest_cleaned(parent))
         return store.overwrite("properties", silver.keep_and_fill(cleaned))
 
     children = {
@@ -65,9 +54,9 @@ def refresh_silver(store: TableStore, changed: DataFrame, replace_bronze: bool)
         "property_amenities": lambda: silver.silver_amenities(parts.amenities),
         "property_nearby_places": lambda: silver.silver_places(parts.places),
     }
-    tasks = {n: (lambda n=n, build=build: _replace(store, n, changed, build())) for n, build in children.items()}
+    tasks = {n: (lambda n=n, build=build: replace_rows(store, n, changed, build())) for n, build in children.items()}
     if replace_bronze:
-        tasks |= {n: (lambda n=n, df=df: _replace(store, n, changed, df)) for n, df in parts.by_name().items()}
+        tasks |= {n: (lambda n=n, df=df: replace_rows(store, n, changed, df)) for n, df in parts.by_name().items()}
     done = run_concurrently({"properties": properties, **tasks})
     return {n: done[n] for n in star.SILVER_TABLES}
 
@@ -91,8 +80,8 @@ def prune_dimensions(store: TableStore, silver_tables: dict[str, DataFrame], cat
     for name, supported in members.items():
         current, key = store.read(name), star.DIM_SCHEMAS[name].fieldNames()[0]
         seeds = F.col(key).isin(*SEED_KEYS.get(name, ()))
-        kept = current.filter(seeds).unionByName(_of(current.filter(~seeds), supported(), "left_semi"))
-        gone[name] = _of(current.select(key), store.overwrite(name, kept).select(key), "left_anti")
+        kept = current.filter(seeds).unionByName(match_rows(current.filter(~seeds), supported(), "left_semi"))
+        gone[name] = match_rows(current.select(key), store.overwrite(name, kept).select(key), "left_anti")
     return gone
 
 
@@ -106,17 +95,17 @@ def update_facts(store: TableStore, before: DataFrame, changed: DataFrame, silve
     moved = props.join(old, props["id"] == old["_id"]).filter(~F.struct(*[props[c] for c in props.columns]).eqNullSafe(F.col("_old")))
     unresolved = [F.col(k) == UNKNOWN_KEY for k in FACT_KEYS.values()]
     touched = [changed, moved.select("id"), facts.filter(F.greatest(*unresolved)).select(F.col("property_id").alias("id"))]
-    touched += [_of(facts, keys, "left_semi").select(F.col("property_id").alias("id"))
+    touched += [match_rows(facts, keys, "left_semi").select(F.col("property_id").alias("id"))
                 for name, keys in (gone or {}).items() if name in FACT_KEYS]
     ids = touched[0]
     for more in touched[1:]:
         ids = ids.unionByName(more)
     ids = materialize(ids.distinct())
-    fresh = gold.fact_rows(_of(props, ids, "left_semi"), silver_tables["property_configurations"],
+    fresh = gold.fact_rows(match_rows(props, ids, "left_semi"), silver_tables["property_configurations"],
                            silver_tables["property_status"], silver_tables["property_amenities"], dims, as_of)
     last = facts.agg(F.max("listing_key")).first()[0] or 0
     keyed = assign_keys(fresh, "listing_key", ["property_id", "config_type"], start_after=max(last, UNKNOWN_KEY))
-    kept = _of(facts, ids.withColumnRenamed("id", "property_id"), "left_anti")
+    kept = match_rows(facts, ids.withColumnRenamed("id", "property_id"), "left_anti")
     store.write_clustered("fact_property_listings", kept.unionByName(keyed.select(*kept.columns)), star.FACT_LAYOUT)
 
 
