@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.operators import nested
-from estateflow.operators.keys import UNKNOWN_KEY
+from estateflow.operators.keys import UNKNOWN_KEY, match_rows
 from estateflow.operators.quality import row_counts
 from estateflow.plans import bronze, gold, silver
 from estateflow.session import run_concurrently, spread
@@ -112,8 +112,9 @@ def load_dimensions(silver_tables: dict[str, DataFrame], catalog: DataFrame, sto
             silver_tables["property_amenities"], _current(store, "dim_amenities"))),
     }, hook)
     _step("dim_locality", hook)
-    add("dim_locality", lambda: gold.dim_locality(props, _current(store, "dim_city"),
-                                                  _current(store, "dim_locality")))()
+    # A city that no property supports any more keeps its row, but gets no new localities.
+    cities = match_rows(_current(store, "dim_city"), gold.city_members(props), "left_semi")
+    add("dim_locality", lambda: gold.dim_locality(props, cities, _current(store, "dim_locality")))()
     return {name: _current(store, name) for name in DIMENSIONS}
 
 

@@ -26,6 +26,8 @@ def _contents(store, names):
     found = {}
     for name in names:
         df = store.read(name)
+        if name == "dim_locality":
+            df = df.join(store.read("dim_city"), "city_key")
         cols = [c for c in sorted(df.columns) if not c.endswith("_key") or c in DATES]
         found[name] = Counter(tuple(map(_plain, r)) for r in df.select(*cols).collect())
     return found
@@ -46,7 +48,7 @@ def test_added_listings_equal_a_full_load(spark, tables, scratch):
     whole, grown = TableStore(spark, f"{scratch}/update-whole"), TableStore(spark, f"{scratch}/update-grown")
     star.listings_to_star(raw, catalog, whole, AS_OF)
     star.listings_to_star(old, catalog, grown, AS_OF)
-    members = _members(grown)
+    members, old_rows = _members(grown), _contents(grown, star.DIMENSIONS)
     star_updates.add_listings(new, catalog, grown, AS_OF, "july")
     facts = bronze.BRONZE_TABLES + star.SILVER_TABLES + star.FACTS
     after = _contents(grown, facts + star.DIMENSIONS)
@@ -54,7 +56,8 @@ def test_added_listings_equal_a_full_load(spark, tables, scratch):
     assert {n: after[n] for n in facts} == {n: expected[n] for n in facts}
     for name, rows in members.items():
         assert rows <= _members(grown)[name]
-        assert not expected[name] - after[name]
+        # The dimension gains what the full load has and nothing else.
+        assert after[name] == old_rows[name] | expected[name]
     keys = [r[0] for r in grown.read("fact_property_listings").select("listing_key").collect()]
     assert len(keys) == len(set(keys))
     before = _members(grown)
