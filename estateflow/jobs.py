@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from estateflow import schemas
 from estateflow.operators import nested
 from estateflow.plans import (
-    audits, bronze, gold, history, market_reports, reports, scrape, silver, star, star_reports, star_updates, upsert, versions)
+    audits, bronze, comparables, gold, history, market_reports, reports, scrape, silver, star, star_reports, star_updates, upsert, versions)
 from estateflow.sources import files
 from estateflow.streaming import ingest
 from estateflow.session import fresh_run_root, materialize, run_id, spread
@@ -335,6 +335,12 @@ def locality_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return market_reports.locality_price_growth(listing_history(spark, source_dir), current)
 
 
+def comparable_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's price per square foot against its ten nearest rated neighbours."""
+    return comparables.comparable_projects(
+        audits.kept_before_fill(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties))
+
+
 def market_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects and prices by city, tier, status and configuration, with every subtotal."""
     s = _silver_frames(spark, source_dir)
