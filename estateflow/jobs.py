@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from estateflow import schemas
 from estateflow.operators import nested
 from estateflow.plans import (
-    audits, bronze, comparables, gold, history, market_reports, reports, scrape, silver, star, star_reports, star_updates, upsert, versions)
+    audits, bronze, comparables, gold, history, market_reports, price_estimates, reports, scrape, silver, star,
+    star_reports, star_updates, upsert, versions)
 from estateflow.sources import files
 from estateflow.streaming import ingest
 from estateflow.session import fresh_run_root, materialize, run_id, spread
@@ -341,6 +342,13 @@ def comparable_projects(spark: SparkSession, source_dir: str) -> DataFrame:
         audits.kept_before_fill(bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS).properties))
 
 
+def estimate_project_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fair price for every project, learned from the other projects."""
+    b = bronze_frame(spark, source_dir, LISTING_SOURCE_COLUMNS)
+    return price_estimates.estimate_prices(silver.silver_properties(b.properties, lenient=True),
+                                           silver.silver_status(b.tags), silver.silver_amenities(b.amenities))
+
+
 def market_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Projects and prices by city, tier, status and configuration, with every subtotal."""
     s = _silver_frames(spark, source_dir)
