@@ -2,17 +2,15 @@
 
 The earth is laid in cubes of eleven sizes, each four times as wide as the last,
 so poles and the date line need no special care. A place searches cubes of the
-smallest size whose own cube holds enough rated projects: these lie within the
-cube's diagonal, so nothing farther away can be among the nearest. Dense cities
-therefore search metres and lone villages many kilometres. A rated project meets only
-places whose own smaller cube is nearly empty, or which are about as close as its
-own neighbours, so work grows with the rows.
+smallest size whose own cube holds enough rated projects: these lie no farther
+than its farthest corner, so nothing beyond that can be among the nearest. Dense
+cities therefore search metres and lone villages many kilometres. A rated project
+meets only places whose own smaller cube holds few rated ones, so work grows with
+the rows as long as projects without a rate lie among those with one.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ SMALLEST_CUBE_M = 25.0
 WIDEST = 10  # cubes of this level hold the whole earth
 # Few places search cubes this wide, but these may hold most projects: each is
 # dealt into parts, and the places visit all of them.
-DEALT_FROM, PARTS = 5, 32
+DEALT_FROM, PARTS = 7, 32
 _AXES = ("x", "y", "z")
 
 
@@ -93,8 +91,9 @@ def nearest_rated(projects: DataFrame, count: int) -> DataFrame:
               .join(full, "cube", "left").groupBy("latitude", "longitude")
               .agg(F.coalesce(F.min(F.when(F.col("held").isNotNull(), F.col("level"))), F.lit(WIDEST)).alias("level")))
     # Two metres more keep projects whose rounded distance ties with the last one's.
-    reach = F.least(_side() * math.sqrt(3), F.lit(2 * EARTH_M)) + 2
-    searched = _searched_cubes(places.withColumns({**_position(), "reach": reach}))
+    corner = F.sqrt(sum(F.pow(F.greatest(F.pmod(F.col(a), _side()), _side() - F.pmod(F.col(a), _side())), F.lit(2.0)) for a in _AXES))
+    reach = F.least(corner, F.lit(2 * EARTH_M)) + 2
+    searched = _searched_cubes(places.withColumns(_position()).withColumn("reach", reach))
     found = targets.select("cube", F.pmod(F.xxhash64("id"), _parts()).cast("int").alias("part"), "id", "rate",
                            *[F.col(c).alias(f"to_{c}") for c in ("latitude", "longitude", *_AXES)])
     met = (searched.join(found, ["cube", "part"])
