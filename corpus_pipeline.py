@@ -25,8 +25,9 @@ from estateflow.session import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is known with enough confidence, with their own
     columns whatever these are called."""
-    whole = docs.select("text", "lang", "source", F.struct("*").alias("document"))
-    return identify_languages(whole).filter("accepted").select("document.*")
+    whole = docs.select(F.struct("*").alias("document"))
+    return identify_languages(whole, text_col="document.text", declared_col="document.lang", host_col="document.source").filter(
+        "accepted").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

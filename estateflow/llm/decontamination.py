@@ -233,8 +233,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that share no window with the benchmark, with their own columns. Options: see ``benchmark_matches``."""
     text_col = options.pop("text_col", "text")
-    found = benchmark_matches(docs.select(F.struct("*").alias("_doc"), F.col(text_col).alias("_text")), benchmark,
-                              text_col="_text", **options)
+    found = benchmark_matches(docs.select(F.struct("*").alias("_doc")), benchmark, text_col=f"_doc.{text_col}", **options)
     return found.filter(~F.col("contaminated")).select("_doc.*")
 
 
