@@ -43,3 +43,8 @@ def test_latest_version_limit_runs_before_the_shuffle(spark, small_dir):
     parent = jobs.bronze_frame(spark, small_dir, jobs.LISTING_SOURCE_COLUMNS).properties
     plan = silver.dedupe_listings(parent)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2, plan[:3000]
+
+
+def test_seller_text_is_parsed_once(spark, small_dir):
+    plan = jobs.flat_listings(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("get_json_object") == 1, plan[:3000]
