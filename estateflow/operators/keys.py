@@ -59,14 +59,18 @@ def assign_keys(df: DataFrame, key: str, order: Sequence[str | Column] = (), sta
         (_skip_reserved(n, reserved) if reserved > start_after else n).alias(key), *df.columns)
 
 
-def clustered_keys(df: DataFrame, key: str, layout: Sequence[str], reserved: int = UNKNOWN_KEY) -> DataFrame:
+def clustered_keys(df: DataFrame, key: str, layout: Sequence[str], start_after: int = UNKNOWN_KEY) -> DataFrame:
     """``df`` laid out by ``layout`` for one write, with a unique bigint ``key`` that rises in that order.
 
     The keys have gaps between the files, which saves counting the rows of
-    each file before they are written. They start after ``reserved``.
+    each file before they are written. They start after ``start_after``; rows
+    that have a key already keep it.
     """
     laid_out = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return laid_out.select((F.monotonically_increasing_id() + (reserved + 1)).alias(key), *df.columns)
+    fresh = F.monotonically_increasing_id() + F.lit(start_after + 1).cast("bigint")
+    if key in df.columns:
+        fresh = F.coalesce(F.col(key), fresh)
+    return laid_out.select(fresh.alias(key), *[c for c in df.columns if c != key])
 
 
 def max_key(df: DataFrame, key: str) -> int:

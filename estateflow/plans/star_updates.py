@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from estateflow import schemas
 from estateflow.operators import nested
-from estateflow.operators.keys import UNKNOWN_KEY, assign_keys, match_rows
+from estateflow.operators.keys import UNKNOWN_KEY, clustered_keys, match_rows
 from estateflow.operators.quality import row_counts
 from estateflow.plans import bronze, gold, silver, star
 from estateflow.session import materialize, run_concurrently, spread
@@ -37,10 +37,11 @@ def replace_rows(store: TableStore, name: str, changed: DataFrame, fresh: DataFr
     return store.overwrite(name, kept.unionByName(fresh.select(*kept.columns)))
 
 
-def refresh_silver(store: TableStore, changed: DataFrame, replace_bronze: bool) -> dict[str, DataFrame]:
+def refresh_silver(store: TableStore, listings: DataFrame, changed: DataFrame,
+                   replace_bronze: bool) -> dict[str, DataFrame]:
     """Bring the silver tables (and the bronze ones, if asked) to the state of
-    the flat listings, working out only the ``changed`` projects."""
-    flat = materialize(match_rows(store.read(star.FLAT_TABLE), changed, "left_semi"))
+    the flat ``listings``, working out only the ``changed`` projects."""
+    flat = materialize(match_rows(listings, changed, "left_semi"))
     parts = bronze.bronze_tables(flat)
     parent = nested.bronze_parent(flat, star.SOURCE_COLUMNS)
 
@@ -76,13 +77,15 @@ def prune_dimensions(store: TableStore, silver_tables: dict[str, DataFrame], cat
         # Localities name the key of their city, so cities go first.
         "dim_locality": lambda: gold.locality_members(props, store.read("dim_city")),
     }
-    gone = {}
-    for name, supported in members.items():
+
+    def prune(name: str) -> DataFrame:
         current, key = store.read(name), star.DIM_SCHEMAS[name].fieldNames()[0]
         seeds = F.col(key).isin(*SEED_KEYS.get(name, ()))
-        kept = current.filter(seeds).unionByName(match_rows(current.filter(~seeds), supported(), "left_semi"))
-        gone[name] = match_rows(current.select(key), store.overwrite(name, kept).select(key), "left_anti")
-    return gone
+        kept = current.filter(seeds).unionByName(match_rows(current.filter(~seeds), members[name](), "left_semi"))
+        return match_rows(current.select(key), store.overwrite(name, kept).select(key), "left_anti")
+
+    gone = run_concurrently({n: (lambda n=n: prune(n)) for n in members if n != "dim_locality"})
+    return {**gone, "dim_locality": prune("dim_locality")}
 
 
 def update_facts(store: TableStore, before: DataFrame, changed: DataFrame, silver_tables: dict[str, DataFrame],
@@ -91,8 +94,10 @@ def update_facts(store: TableStore, before: DataFrame, changed: DataFrame, silve
     keep their rows and keys. ``before`` are the silver properties before the
     update and ``gone`` the dropped dimension keys."""
     facts, props = store.read("fact_property_listings"), silver_tables["properties"]
-    old = before.select(F.col("id").alias("_id"), F.struct(*props.columns).alias("_old"))
-    moved = props.join(old, props["id"] == old["_id"]).filter(~F.struct(*[props[c] for c in props.columns]).eqNullSafe(F.col("_old")))
+    # Projects that are not in ``changed`` can differ in their filled gaps alone.
+    filled = F.struct(*silver.MEDIAN_FILLED)
+    old = before.select("id", filled.alias("_old"))
+    moved = props.select("id", filled.alias("_new")).join(old, "id").filter(~F.col("_new").eqNullSafe(F.col("_old")))
     unresolved = [F.col(k) == UNKNOWN_KEY for k in FACT_KEYS.values()]
     touched = [changed, moved.select("id"), facts.filter(F.greatest(*unresolved)).select(F.col("property_id").alias("id"))]
     touched += [match_rows(facts, keys, "left_semi").select(F.col("property_id").alias("id"))
@@ -104,21 +109,29 @@ def update_facts(store: TableStore, before: DataFrame, changed: DataFrame, silve
     fresh = gold.fact_rows(match_rows(props, ids, "left_semi"), silver_tables["property_configurations"],
                            silver_tables["property_status"], silver_tables["property_amenities"], dims, as_of)
     last = facts.agg(F.max("listing_key")).first()[0] or 0
-    keyed = assign_keys(fresh, "listing_key", ["property_id", "config_type"], start_after=max(last, UNKNOWN_KEY))
     kept = match_rows(facts, ids.withColumnRenamed("id", "property_id"), "left_anti")
-    store.write_clustered("fact_property_listings", kept.unionByName(keyed.select(*kept.columns)), star.FACT_LAYOUT)
+    rows = kept.unionByName(fresh.withColumn("listing_key", F.lit(None).cast("bigint")).select(*kept.columns))
+    store.overwrite("fact_property_listings",
+                    clustered_keys(rows, "listing_key", star.FACT_LAYOUT, start_after=max(last, UNKNOWN_KEY)))
 
 
-def _refresh(store: TableStore, changed: DataFrame, catalog: DataFrame, as_of: dt.date, withdrawn: bool) -> None:
+def _refresh(store: TableStore, listings: DataFrame, changed: DataFrame, catalog: DataFrame, as_of: dt.date,
+             withdrawn: bool) -> None:
     before = store.read("properties")
-    silver_tables = refresh_silver(store, changed, replace_bronze=withdrawn)
+    silver_tables = refresh_silver(store, listings, changed, replace_bronze=withdrawn)
     dims, gone = star.load_dimensions(silver_tables, catalog, store), None
     if withdrawn:
         # New members come first, so that none takes over the key of one that goes.
         gone = prune_dimensions(store, silver_tables, catalog)
         dims = {name: store.read(name) for name in star.DIMENSIONS}
-    update_facts(store, before, changed, silver_tables, dims, as_of, gone)
-    store.overwrite("fact_property_nearby_places", gold.fact_nearby_places(silver_tables["property_nearby_places"]))
+    places = silver_tables["property_nearby_places"]
+    last = {
+        "fact_property_listings": lambda: update_facts(store, before, changed, silver_tables, dims, as_of, gone),
+        "fact_property_nearby_places": lambda: store.overwrite("fact_property_nearby_places", gold.fact_nearby_places(places)),
+    }
+    if withdrawn:
+        last[star.FLAT_TABLE] = lambda: store.overwrite(star.FLAT_TABLE, listings)
+    run_concurrently(last)
 
 
 def add_listings(raw: DataFrame, catalog: DataFrame, store: TableStore, as_of: dt.date, batch: str) -> None:
@@ -132,7 +145,7 @@ def add_listings(raw: DataFrame, catalog: DataFrame, store: TableStore, as_of: d
     store.append_once(star.FLAT_TABLE, fresh, batch)
     run_concurrently({name: (lambda name=name, df=df: store.append_once(name, df, batch))
                       for name, df in bronze.bronze_tables(fresh).by_name().items()})
-    _refresh(store, fresh.select("id").distinct(), catalog, as_of, withdrawn=False)
+    _refresh(store, store.read(star.FLAT_TABLE), fresh.select("id").distinct(), catalog, as_of, withdrawn=False)
 
 
 def withdraw_files(prefix: str, catalog: DataFrame, store: TableStore, as_of: dt.date) -> None:
@@ -148,8 +161,7 @@ def withdraw_files(prefix: str, catalog: DataFrame, store: TableStore, as_of: dt
     changed = materialize(flat.filter(bad).select("id").distinct())
     if changed.isEmpty():
         return
-    store.overwrite(star.FLAT_TABLE, flat.filter(~bad))
-    _refresh(store, changed, catalog, as_of, withdrawn=True)
+    _refresh(store, flat.filter(~bad), changed, catalog, as_of, withdrawn=True)
 
 
 def table_counts(store: TableStore, names: list[str]) -> dict[str, int]:

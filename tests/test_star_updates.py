@@ -8,6 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from estateflow.operators import nested
+from estateflow.operators.keys import clustered_keys
 from estateflow.plans import bronze, star, star_updates
 from estateflow.sources.tables import TableStore
 
@@ -95,3 +97,18 @@ def test_fact_files_hardly_overlap(spark, tables, scratch):
     files = store.read("fact_property_listings").groupBy(F.input_file_name()).agg(F.min("date_key").alias("a"), F.max("date_key").alias("b")).orderBy("a", "b").collect()
     assert len(files) > 2
     assert all(one["b"] <= next_["a"] for one, next_ in zip(files, files[1:]))
+
+
+def test_fresh_facts_are_numbered_as_they_are_written(spark):
+    """Facts that stay keep their keys; the others get new ones in the same write."""
+    rows = spark.createDataFrame([(2000, 3), (None, 1), (1500, 2), (None, 4)], "listing_key bigint, date_key int")
+    keyed = {r["date_key"]: r["listing_key"] for r in clustered_keys(rows, "listing_key", ["date_key"], start_after=2000).collect()}
+    assert (keyed[3], keyed[2]) == (2000, 1500)
+    assert 2000 < keyed[1] < keyed[4]
+
+
+def test_entry_labels_are_read_once_per_listing(spark, tables):
+    """Normalising a label costs the same however many entries a listing has."""
+    flat = nested.flatten_listings(tables[0]).select("configurations", "amenities")
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(") == 2
